@@ -18,7 +18,7 @@ from hearth.operators.search import (
     reciprocal_rank_fusion,
     top_k,
 )
-from hearth.operators.vectors import collect_queries, query_scores
+from hearth.operators.vectors import collect_queries, query_top_k
 from hearth.plans.catalog import catalog_documents, catalog_rows, document_text
 from hearth.sources.tables import read_table
 
@@ -62,8 +62,7 @@ def vector_search(doc_vectors: DataFrame, query_vectors: DataFrame, k: int) -> D
     against every query in one pass over the documents.
     """
     queries = collect_queries(query_vectors, "query_id", "embedding")
-    scored = query_scores(doc_vectors, queries, "asset_key", "embedding").where(F.col("score") > 0)
-    return top_k(scored, "query_id", "score", ["asset_key"], k)
+    return query_top_k(doc_vectors, queries, "asset_key", "embedding", k, exclude_self=False, positive_only=True)
 
 
 def hybrid_search(docs: DataFrame, queries: DataFrame, k: int = 10, depth: int = 50, c: int = 60) -> DataFrame:

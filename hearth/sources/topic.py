@@ -148,19 +148,20 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     )
 
 
-def dedup_events(valid: DataFrame) -> DataFrame:
+def dedup_events(valid: DataFrame, keep_coordinates: bool = False) -> DataFrame:
     """One row per event_id: the earliest copy's fields and its broker time.
 
     Re-reads and producer retries repeat an event; copies are reduced with a
-    map-side partial aggregate keyed by event_id, so no key is hot.
+    map-side partial aggregate keyed by event_id, so no key is hot.  Ties on
+    broker time break by (topic, partition, offset).  With
+    ``keep_coordinates`` the kept copy's partition and offset stay as columns,
+    so that the result can itself be merged with later copies.
     """
-    fields = [c for c in EVENT_COLUMNS if c != "event_id"]
+    fields = [c for c in EVENT_COLUMNS if c != "event_id"] + ["partition", "offset"]
     order = F.struct("record_ts", "topic", "partition", "offset")
-    return (
-        valid.groupBy("event_id")
-        .agg(F.min_by(F.struct(*fields), order).alias("e"), F.min("record_ts").alias("record_ts"))
-        .select("event_id", *[F.col(f"e.{c}").alias(c) for c in fields], "record_ts")
-    )
+    reduced = valid.groupBy("event_id").agg(F.min_by(F.struct(*fields), order).alias("e"), F.min("record_ts").alias("record_ts"))
+    keep = fields if keep_coordinates else fields[:-2]
+    return reduced.select("event_id", *[F.col(f"e.{c}").alias(c) for c in keep], "record_ts")
 
 
 def events_from_records(records: DataFrame) -> DataFrame:

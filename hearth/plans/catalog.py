@@ -247,3 +247,21 @@ def bookmarked_table_owners(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_load(catalog_rows(spark, folder))
     tables = latest.groupBy("asset_key").agg(F.max("owner").alias("owner"), F.min("schema_name").alias("schema_name"))
     return actions.join(tables, "asset_key").select("action_id", "user_id", "asset_key", "owner", "schema_name")
+
+
+QUEUE_BODY = "op string, asset string, status string, elapsed_ms bigint"
+
+
+def queue_body_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level fields of catalog queue message bodies; null where the body is not a JSON object."""
+    use_utc(spark)
+    msgs = read_table(spark, folder, "queue_messages")
+    keys = F.json_object_keys("body")
+    parsed = msgs.select("message_id", "queue", keys.alias("_keys"), F.from_json("body", QUEUE_BODY).alias("b"))
+    is_obj = F.col("_keys").isNotNull()
+    return parsed.select(
+        "message_id",
+        "queue",
+        *[F.when(is_obj, F.col(f"b.{c}")).alias(c) for c in ("op", "asset", "status", "elapsed_ms")],
+        F.when(is_obj, F.size("_keys")).cast("int").alias("n_keys"),
+    )

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
+from hearth.session import make_importable
+
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 Generator = Callable[[str], str]
 
 
 def model_embed(df: DataFrame, text_col: str, load_encoder: Callable[[], Encoder], out_col: str = "embedding") -> DataFrame:
     """`df` with `out_col` (array<float>): the encoder's vector of each text."""
+    make_importable(df.sparkSession)
 
     @pandas_udf("array<float>")
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -35,6 +38,7 @@ def model_embed(df: DataFrame, text_col: str, load_encoder: Callable[[], Encoder
 
 def model_generate(df: DataFrame, prompt_col: str, load_model: Callable[[], Generator]) -> DataFrame:
     """`df` with ``answer`` and ``error``: the model is called once per distinct prompt."""
+    make_importable(df.sparkSession)
     keyed = df.withColumn("_prompt_key", F.sha2(F.col(prompt_col), 256))
     prompts = keyed.select("_prompt_key", F.col(prompt_col).alias("_prompt")).dropDuplicates(["_prompt_key"])
 

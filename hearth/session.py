@@ -44,3 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job `name`."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver loaded it.
+
+    Jobs with pandas functions reference library helpers by module; on a
+    cluster the package is shipped with ``--py-files`` or installed, and here
+    the driver's copy is added to the workers' PYTHONPATH.
+    """
+    import os
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

@@ -54,3 +54,17 @@ def orders_line_totals_outer(spark: SparkSession, folder: str) -> DataFrame:
 def register_platform_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Register the twelve platform tables as views; return each one's row count."""
     return load_tables(spark, folder, PLATFORM_TABLES)
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+ORDERS_LINE_TOTALS_OUTER_DUCKDB = """
+WITH l AS (SELECT l_orderkey, count(*) AS n_lines, sum(l_extendedprice * (1 - l_discount)) AS revenue FROM lineitem GROUP BY 1)
+SELECT coalesce(o.o_orderkey, l.l_orderkey) AS orderkey, o.o_custkey, o.o_orderkey IS NOT NULL AS has_order,
+       coalesce(l.n_lines, 0) AS n_lines, l.revenue
+FROM orders o FULL JOIN l ON o.o_orderkey = l.l_orderkey
+"""
+
+ROLE_SCOPED_CUSTOMERS_DUCKDB = """
+WITH g AS (SELECT DISTINCT role, value FROM access_grants WHERE dataset = 'customer' AND column_name = 'c_mktsegment' AND value IS NOT NULL)
+SELECT DISTINCT g.role, c.c_custkey, c.c_name, c.c_mktsegment FROM customer c JOIN g ON g.value = c.c_mktsegment OR g.value = '*'
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.money import money_sum
 from hearth.functions.text import normalised
-from hearth.plans.events import topic_events
+from hearth.plans.events import EVENTS_DUCKDB, topic_events
 from hearth.plans.uploads import upload_csv_rows
 from hearth.session import use_utc
 from hearth.sources.tables import read_table
@@ -109,3 +109,46 @@ def upload_accounts_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     same = normalised(F.col("plan")).eqNullSafe(normalised(F.col("current_plan")))
     status = F.when(F.col("_known").isNull(), "unknown").when(~same, "plan_differs").otherwise("match")
     return joined.select("source_path", "record_no", "account_key", status.alias("status"), "current_plan")
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+CURRENT_ACCOUNTS_DUCKDB = """
+WITH cur AS (
+  SELECT source_table, row_key, after.account_key AS account_key, after.display_name AS display_name, after.email AS email,
+         after.plan AS plan, after.balance AS balance, after.updated_at AS updated_at, seq AS last_seq, commit_ts AS last_commit_ts
+  FROM (SELECT DISTINCT ON (source_table, row_key) * FROM change_feed ORDER BY source_table, row_key, seq DESC)
+  WHERE op <> 'd')
+"""
+
+ACCOUNT_CDC_APPLY_DUCKDB = CURRENT_ACCOUNTS_DUCKDB + "SELECT * FROM cur"
+
+_EVENTS_AND_ACCOUNTS = EVENTS_DUCKDB + CURRENT_ACCOUNTS_DUCKDB.replace("WITH cur AS", ", cur AS", 1)
+
+CDC_ACCOUNTS_SEEN_ON_TOPIC_DUCKDB = _EVENTS_AND_ACCOUNTS + """
+SELECT source_table, row_key, account_key FROM cur WHERE account_key IN (SELECT account FROM events)
+"""
+
+ACCOUNT_ACTIVITY_360_DUCKDB = _EVENTS_AND_ACCOUNTS + """
+, e AS (SELECT * FROM events WHERE event_time >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00')
+SELECT c.source_table, c.row_key, c.account_key, lower(trim(c.plan)) AS plan, c.balance,
+       count(e.event_id) AS n_events, count(e.event_id) FILTER (WHERE e.kind = 'order_placed') AS n_orders,
+       sum(e.amount) FILTER (WHERE e.kind = 'order_placed') AS order_value, max(e.event_time) AS last_event_time
+FROM cur c LEFT JOIN e ON e.account = c.account_key
+GROUP BY c.source_table, c.row_key, c.account_key, c.plan, c.balance
+"""
+
+ORDER_VALUE_BY_PLAN_DUCKDB = _EVENTS_AND_ACCOUNTS + """
+SELECT lower(trim(c.plan)) AS plan, count(DISTINCT e.account) AS n_accounts, count(*) AS n_orders, sum(e.amount) AS order_value
+FROM events e JOIN cur c ON e.account = c.account_key WHERE e.kind = 'order_placed' GROUP BY 1
+"""
+
+ACCOUNT_VERSION_EVENT_COUNTS_DUCKDB = EVENTS_DUCKDB + """
+, f AS (SELECT DISTINCT ON (seq) * FROM change_feed ORDER BY seq),
+v AS (SELECT seq, row_key, op, after.account_key AS account_key, commit_ts AS valid_from,
+             lead(commit_ts) OVER (PARTITION BY source_table, row_key ORDER BY seq) AS valid_to FROM f)
+SELECT v.seq, v.row_key, v.account_key, v.valid_from, v.valid_to, count(e.event_id) AS n_events, sum(e.amount) AS amount_sum
+FROM v LEFT JOIN events e ON e.account = v.account_key AND e.event_time >= v.valid_from
+                         AND (v.valid_to IS NULL OR e.event_time < v.valid_to)
+WHERE v.op <> 'd' AND v.account_key IS NOT NULL
+GROUP BY v.seq, v.row_key, v.account_key, v.valid_from, v.valid_to
+"""

@@ -265,3 +265,72 @@ def queue_body_fields(spark: SparkSession, folder: str) -> DataFrame:
         *[F.when(is_obj, F.col(f"b.{c}")).alias(c) for c in ("op", "asset", "status", "elapsed_ms")],
         F.when(is_obj, F.size("_keys")).cast("int").alias("n_keys"),
     )
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+_LATEST_DUCKDB = """
+WITH latest AS (
+  SELECT *, 'warehouse://' || cluster || '.' || schema_name || '/' || table_name AS asset_key
+  FROM catalog_columns WHERE load_id = (SELECT max(load_id) FROM catalog_columns))
+"""
+
+COLUMNS_IN_EITHER_LOAD_DUCKDB = """
+SELECT DISTINCT cluster, schema_name, table_name, column_name, data_type FROM catalog_columns WHERE load_id IN (1, 2)
+"""
+
+COLUMNS_IN_BOTH_LOADS_DUCKDB = """
+SELECT cluster, schema_name, table_name, column_name, data_type FROM catalog_columns WHERE load_id = 1
+INTERSECT
+SELECT cluster, schema_name, table_name, column_name, data_type FROM catalog_columns WHERE load_id = 2
+"""
+
+COLUMNS_DROPPED_SINCE_FIRST_LOAD_DUCKDB = """
+SELECT cluster, schema_name, table_name, column_name, data_type FROM catalog_columns WHERE load_id = 1
+EXCEPT
+SELECT cluster, schema_name, table_name, column_name, data_type FROM catalog_columns WHERE load_id = 2
+"""
+
+LINEAGE_ASSETS_MISSING_DUCKDB = _LATEST_DUCKDB + """
+, named AS (SELECT src_key AS asset_key FROM lineage_edges
+            UNION ALL SELECT dst_key FROM lineage_edges WHERE dst_key <> src_key)
+SELECT asset_key, count(*) AS n_edges FROM named
+WHERE asset_key NOT IN (SELECT asset_key FROM latest) GROUP BY asset_key
+"""
+
+ASSET_BOOKMARK_COUNTS_DUCKDB = """
+WITH a AS (SELECT DISTINCT ON (action_id) * FROM bookmark_actions ORDER BY action_id),
+last AS (SELECT DISTINCT ON (user_id, asset_key) user_id, asset_key, action FROM a
+         ORDER BY user_id, asset_key, action_ts DESC, action_id DESC)
+SELECT asset_key, (SELECT count(*) FROM last l WHERE l.asset_key = x.asset_key AND l.action = 'add') AS n_users, n_actions
+FROM (SELECT asset_key, count(*) AS n_actions FROM a GROUP BY asset_key) x
+"""
+
+BOOKMARKED_TABLE_OWNERS_DUCKDB = _LATEST_DUCKDB + """
+, t AS (SELECT asset_key, max(owner) AS owner, min(schema_name) AS schema_name FROM latest GROUP BY asset_key)
+SELECT DISTINCT ON (b.action_id) b.action_id, b.user_id, b.asset_key, t.owner, t.schema_name
+FROM bookmark_actions b JOIN t ON b.asset_key = t.asset_key WHERE b.action = 'add'
+ORDER BY b.action_id
+"""
+
+CATALOG_LOAD_CHANGES_DUCKDB = """
+WITH e AS (SELECT DISTINCT load_id, 'warehouse://' || cluster || '.' || schema_name || '/' || table_name AS asset_key,
+                  column_name, data_type, ordinal, is_nullable, column_description FROM catalog_columns),
+o AS (SELECT * FROM e WHERE load_id = 1), n AS (SELECT * FROM e WHERE load_id = 2)
+SELECT coalesce(o.asset_key, n.asset_key) AS asset_key, coalesce(o.column_name, n.column_name) AS column_name,
+       CASE WHEN o.asset_key IS NULL THEN 'added' WHEN n.asset_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.data_type AS old_type, n.data_type AS new_type
+FROM o FULL JOIN n ON o.asset_key = n.asset_key AND o.column_name = n.column_name
+WHERE o.asset_key IS NULL OR n.asset_key IS NULL
+   OR o.data_type IS DISTINCT FROM n.data_type OR o.ordinal IS DISTINCT FROM n.ordinal
+   OR o.is_nullable IS DISTINCT FROM n.is_nullable OR o.column_description IS DISTINCT FROM n.column_description
+"""
+
+QUEUE_BODY_FIELDS_DUCKDB = """
+SELECT message_id, queue,
+       CASE WHEN ok THEN json_extract_string(body, '$.op') END AS op,
+       CASE WHEN ok THEN json_extract_string(body, '$.asset') END AS asset,
+       CASE WHEN ok THEN json_extract_string(body, '$.status') END AS status,
+       CASE WHEN ok THEN TRY_CAST(json_extract_string(body, '$.elapsed_ms') AS BIGINT) END AS elapsed_ms,
+       CASE WHEN ok THEN CAST(len(json_keys(body)) AS INTEGER) END AS n_keys
+FROM (SELECT *, json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' AS ok FROM queue_messages)
+"""

@@ -234,3 +234,117 @@ def object_prefix_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.col("event_date").between(F.lit("2026-03-10").cast("date"), F.lit("2026-03-12").cast("date"))
         & (F.col("topic") == "app.commerce")
     ).select("event_id", "account", "kind", "amount", "event_time", "event_date", "topic")
+
+
+# DuckDB SQL stating the same results over the stored tables (registered as views under
+# their names), used as independent checks.  EVENTS_DUCKDB defines the clean events.
+EVENTS_DUCKDB = """
+WITH rec AS (
+  SELECT topic, "partition" AS part, "offset" AS off, "timestamp" AS record_ts, decode(value) AS v
+  FROM topic_records WHERE value IS NOT NULL
+), obj AS (
+  SELECT *, CAST(v AS JSON) AS j FROM rec WHERE json_valid(v) AND json_type(CAST(v AS JSON)) = 'OBJECT'
+), env AS (
+  SELECT topic, part, off, record_ts, TRY_CAST(json_extract_string(j, '$.schema_id') AS BIGINT) AS sid,
+         json_extract(j, '$.payload') AS p
+  FROM obj
+), copies AS (
+  SELECT topic, part, off, record_ts, CAST(sid AS INTEGER) AS schema_id,
+         TRY_CAST(json_extract_string(p, '$.event_id') AS BIGINT) AS event_id,
+         json_extract_string(p, '$.account') AS account,
+         json_extract_string(p, '$.kind') AS kind,
+         TRY_CAST(json_extract_string(p, '$.amount') AS DOUBLE) AS amount,
+         CASE WHEN sid = 2 THEN upper(trim(json_extract_string(p, '$.currency'))) END AS currency,
+         CASE WHEN sid = 2 THEN json_extract_string(p, '$.region') END AS region,
+         CASE WHEN sid = 2 THEN CAST(json_extract(p, '$.tags') AS VARCHAR[]) END AS tags,
+         TRY_CAST(json_extract_string(p, '$.event_time') AS TIMESTAMPTZ) AS event_time
+  FROM env WHERE sid IN (1, 2) AND json_type(p) = 'OBJECT'
+), events AS (
+  SELECT DISTINCT ON (event_id) event_id, schema_id, topic, account, kind, amount, currency, region, tags, event_time, record_ts
+  FROM copies
+  WHERE event_id IS NOT NULL AND account IS NOT NULL AND kind IS NOT NULL AND event_time IS NOT NULL
+  ORDER BY event_id, record_ts, topic, part, off
+)
+"""
+
+TOPIC_EVENTS_DUCKDB = EVENTS_DUCKDB + "SELECT * FROM events"
+
+EVENT_TIME_LATENESS_DUCKDB = EVENTS_DUCKDB + """
+SELECT event_id, CAST(event_time AS DATE) AS event_date, CAST(hour(event_time) AS INTEGER) AS hour_of_day,
+       CAST(isodow(event_time) AS INTEGER) AS iso_dow,
+       (epoch_us(record_ts) - epoch_us(event_time)) / 1000000.0 AS lateness_s,
+       (epoch_us(record_ts) - epoch_us(event_time)) / 1000000.0 > 600 AS is_late
+FROM events
+"""
+
+AMOUNT_MAGNITUDE_BUCKETS_DUCKDB = EVENTS_DUCKDB + """
+SELECT event_id, CAST(sign(amount) AS INTEGER) AS sign, abs(amount) AS abs_amount,
+       CASE WHEN amount <> 0 THEN CAST(floor(log10(abs(amount))) AS INTEGER) END AS magnitude,
+       round(amount) AS amount_rounded, CAST(round(amount * 100) AS BIGINT) AS cents
+FROM events WHERE amount IS NOT NULL
+"""
+
+EVENT_TAG_POSITIONS_DUCKDB = EVENTS_DUCKDB + """
+SELECT event_id, CAST(generate_subscripts(tags, 1) - 1 AS INTEGER) AS pos, unnest(tags) AS tag,
+       CAST(len(tags) AS INTEGER) AS n_tags, list_contains(tags, 'promo') AS has_promo
+FROM events WHERE len(tags) > 0
+"""
+
+LATE_EVENTS_PER_HOUR_DUCKDB = EVENTS_DUCKDB + """
+SELECT topic, date_trunc('hour', record_ts) AS arrival_hour, count(*) AS n_late,
+       max((epoch_us(record_ts) - epoch_us(event_time)) / 1000000.0) AS max_lateness_s
+FROM events WHERE event_time < record_ts - INTERVAL 10 MINUTE
+GROUP BY 1, 2
+"""
+
+DISTINCT_ACCOUNTS_PER_KIND_DUCKDB = EVENTS_DUCKDB + """
+SELECT topic, kind, count(*) AS n_events, count(DISTINCT account) AS n_accounts FROM events GROUP BY 1, 2
+"""
+
+EVENT_AMOUNT_ROLLUP_DUCKDB = EVENTS_DUCKDB + """
+SELECT region, currency, kind, grouping(region) = 1 AS g_region, grouping(currency) = 1 AS g_currency,
+       grouping(kind) = 1 AS g_kind, count(*) AS n_events, sum(amount) AS amount_sum
+FROM events WHERE amount IS NOT NULL
+GROUP BY ROLLUP (region, currency, kind)
+"""
+
+HOURLY_EVENT_METRICS_DUCKDB = EVENTS_DUCKDB + """
+SELECT date_trunc('hour', event_time) AS hour, topic, count(*) AS n_events, count(DISTINCT account) AS n_accounts,
+       sum(amount) AS amount_sum, count(*) FILTER (WHERE kind = 'refund_issued') AS n_refunds
+FROM events GROUP BY 1, 2
+"""
+
+ACCOUNT_SPEND_RANK_DUCKDB = EVENTS_DUCKDB + """
+SELECT region, account, total,
+       CAST(rank() OVER w AS INTEGER) AS rnk, CAST(dense_rank() OVER w AS INTEGER) AS dense_rnk,
+       CAST(row_number() OVER (PARTITION BY region ORDER BY total DESC, account) AS INTEGER) AS row_no,
+       percent_rank() OVER w AS pct_rank
+FROM (SELECT region, account, sum(amount) AS total FROM events
+      WHERE kind = 'order_placed' AND amount IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY region ORDER BY total DESC)
+"""
+
+ACCOUNT_RUNNING_AMOUNT_DUCKDB = EVENTS_DUCKDB + """
+SELECT event_id, account, event_time, amount,
+       sum(amount) OVER (PARTITION BY account ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS running_sum,
+       sum(amount) OVER (PARTITION BY account ORDER BY event_time RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW) AS moving_7d,
+       count(*) OVER (PARTITION BY account ORDER BY event_time RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW) AS n_7d
+FROM events WHERE amount IS NOT NULL
+"""
+
+TOP_ACCOUNTS_PER_DAY_DUCKDB = EVENTS_DUCKDB + """
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY spend DESC, account) AS INTEGER) AS pos, account, spend
+FROM (SELECT CAST(event_time AS DATE) AS day, account, sum(amount) AS spend FROM events
+      WHERE kind = 'order_placed' AND amount IS NOT NULL GROUP BY 1, 2)
+QUALIFY pos <= 3
+"""
+
+TOPIC_PARTITION_OFFSETS_DUCKDB = """
+SELECT topic, "partition", max("offset") AS max_offset, count(DISTINCT "offset") AS records,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records GROUP BY 1, 2
+"""
+
+DISTINCT_ACCOUNTS_APPROX_REFERENCE_DUCKDB = EVENTS_DUCKDB + """
+SELECT CAST(event_time AS DATE) AS day, count(*) AS n_events, count(DISTINCT account) AS approx_accounts FROM events GROUP BY 1
+"""

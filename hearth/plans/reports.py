@@ -100,3 +100,31 @@ def alert_check_run(
     )
     stored = spark.read.parquet(log).where(F.col("run_key") == stamp)
     return stored.select("rule_id", "as_of", "observed", "state")
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+REPORT_SLA_MISSES_DUCKDB = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM report_runs ORDER BY run_id)
+SELECT report_id, count(*) AS n_runs,
+       count(*) FILTER (WHERE epoch_us(started_at) - epoch_us(scheduled_at) > 15000000) AS n_late_start,
+       count(*) FILTER (WHERE state = 'error') AS n_error, count(*) FILTER (WHERE ended_at IS NULL) AS n_unfinished,
+       max((epoch_us(started_at) - epoch_us(scheduled_at)) / 1000000.0) AS max_start_delay_s
+FROM r GROUP BY report_id
+"""
+
+ALERT_FLAPPING_REPORTS_DUCKDB = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM report_runs WHERE kind = 'alert' AND state IN ('success', 'noop') ORDER BY run_id),
+t AS (SELECT report_id, state <> lag(state) OVER (PARTITION BY report_id ORDER BY scheduled_at, run_id) AS changed FROM r)
+SELECT report_id, count(*) AS n_runs, count(*) FILTER (WHERE changed) AS n_transitions,
+       count(*) FILTER (WHERE changed) / (count(*) - 1) AS flap_ratio
+FROM t GROUP BY report_id HAVING count(*) FILTER (WHERE changed) >= 10
+"""
+
+REPORT_RUN_DAILY_SNAPSHOT_DUCKDB = """
+SELECT CAST(scheduled_at AS DATE) AS run_date, report_id, state, count(DISTINCT run_id) AS n_runs
+FROM report_runs WHERE CAST(scheduled_at AS DATE) IN (DATE '2026-03-05', DATE '2026-03-06') GROUP BY 1, 2, 3
+"""
+
+REPORT_LOG_PRUNE_DUCKDB = """
+SELECT * FROM report_runs WHERE scheduled_at >= TIMESTAMPTZ '2026-04-01 00:10:00+00' - INTERVAL 14 DAY
+"""

@@ -306,3 +306,107 @@ def query_history_page(spark: SparkSession, folder: str, offset: int = 200, limi
     return page.select(
         (F.row_number().over(w) + offset).cast("int").alias("pos"), "query_id", "user_name", "ended_at", "status"
     )
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+_DUR = "(epoch_us(ended_at) - epoch_us(started_at)) / 1000.0"
+
+USER_QUERY_SUMMARY_DUCKDB = f"""
+SELECT user_name, count(*) AS n_queries, count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS n_failed,
+       CAST(sum(rows_returned) AS BIGINT) AS total_rows, avg({_DUR}) AS avg_duration_ms, max(submitted_at) AS last_submitted
+FROM query_history GROUP BY user_name HAVING count(*) >= 10
+"""
+
+FAILED_QUERY_ERROR_CLASSES_DUCKDB = """
+SELECT regexp_replace(lower(trim(error_message)), '[0-9]+', '#', 'g') AS error_class, count(*) AS n_queries,
+       count(DISTINCT user_name) AS n_users, min(submitted_at) AS first_at, max(submitted_at) AS last_at
+FROM query_history WHERE lower(trim(status)) = 'failed' AND error_message IS NOT NULL GROUP BY 1
+"""
+
+QUERY_DURATION_BANDS_DUCKDB = f"""
+WITH bands(band, lo, hi) AS (VALUES ('instant', 0, 1000), ('fast', 1000, 10000), ('slow', 10000, 60000), ('very_slow', 60000, NULL)),
+d AS (SELECT {_DUR} AS ms FROM query_history WHERE started_at IS NOT NULL AND ended_at IS NOT NULL)
+SELECT band, count(ms) AS n_queries, avg(ms) AS avg_ms
+FROM bands LEFT JOIN d ON d.ms >= bands.lo AND (bands.hi IS NULL OR d.ms < bands.hi) GROUP BY band
+"""
+
+QUERY_DURATION_PROJECTION_DUCKDB = """
+SELECT query_id, lower(trim(status)) AS status_norm,
+       CAST(floor((epoch_us(ended_at) - epoch_us(started_at)) / 1000) AS BIGINT) AS duration_ms,
+       CAST(floor((epoch_us(started_at) - epoch_us(submitted_at)) / 1000) AS BIGINT) AS queue_ms,
+       CASE lower(trim(status)) WHEN 'success' THEN 'ok' WHEN 'running' THEN 'open' ELSE 'not_ok' END AS outcome,
+       coalesce(rows_returned, 0) AS rows, rows_returned >= row_limit AS limit_hit
+FROM query_history
+"""
+
+FAILED_QUERY_FILTER_DUCKDB = """
+SELECT query_id, user_name, status, error_message FROM query_history
+WHERE submitted_at BETWEEN TIMESTAMPTZ '2026-03-08 00:00:00+00' AND TIMESTAMPTZ '2026-03-14 23:59:59.999999+00'
+  AND started_at IS NOT NULL
+  AND (lower(error_message) LIKE '%permission%' OR status IN ('timed_out', 'stopped'))
+"""
+
+USERS_ABOVE_ROLE_AVERAGE_DUCKDB = """
+WITH u AS (SELECT role, user_name, count(*) FILTER (WHERE lower(trim(status)) = 'success') AS n_success
+           FROM query_history GROUP BY 1, 2)
+SELECT role, user_name, n_success, role_avg FROM (SELECT *, avg(n_success) OVER (PARTITION BY role) AS role_avg FROM u)
+WHERE n_success > role_avg
+"""
+
+QUERY_LATENCY_STATISTICS_DUCKDB = f"""
+WITH d AS (SELECT role, {_DUR} AS d, rows_returned FROM query_history WHERE started_at IS NOT NULL AND ended_at IS NOT NULL)
+SELECT role, count(*) AS n, avg(d) AS mean_ms, stddev_samp(d) AS stddev_ms, var_samp(d) AS var_ms,
+       quantile_cont(d, 0.5) AS p50_ms, quantile_cont(d, 0.9) AS p90_ms, quantile_cont(d, 0.99) AS p99_ms,
+       corr(d, rows_returned) AS corr_rows
+FROM d GROUP BY role
+"""
+
+USER_DATABASE_LISTS_DUCKDB = """
+SELECT user_name, list_sort(list(DISTINCT database_name)) AS databases,
+       array_to_string(list_sort(list(DISTINCT database_name)), ',') AS database_list,
+       CAST(count(DISTINCT database_name) AS INTEGER) AS n_databases
+FROM query_history GROUP BY user_name
+"""
+
+QUERY_GAP_PREVIOUS_DUCKDB = """
+SELECT query_id, user_name, lag(query_id) OVER w AS prev_query_id, lead(query_id) OVER w AS next_query_id,
+       (epoch_us(submitted_at) - epoch_us(lag(submitted_at) OVER w)) / 1000000.0 AS gap_s,
+       first_value(query_id) OVER wall AS first_query_id, nth_value(query_id, 2) OVER wall AS second_query_id
+FROM query_history
+WINDOW w AS (PARTITION BY user_name ORDER BY submitted_at, query_id),
+       wall AS (PARTITION BY user_name ORDER BY submitted_at, query_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+QUERY_HISTORY_PAGE_DUCKDB = """
+SELECT CAST(200 + row_number() OVER (ORDER BY ended_at DESC NULLS LAST, query_id) AS INTEGER) AS pos, query_id, user_name, ended_at, status
+FROM (SELECT * FROM query_history ORDER BY ended_at DESC NULLS LAST, query_id LIMIT 50 OFFSET 200)
+"""
+
+COLUMN_TOP_VALUES_DUCKDB = """
+WITH long AS (UNPIVOT (SELECT user_name, role, database_name, status FROM query_history)
+              ON user_name, role, database_name, status INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS pos, value, n
+FROM c QUALIFY pos <= 5
+"""
+
+WORKBENCH_PREVIEW_QUERY_DUCKDB = """
+SELECT query_id, user_name, submitted_at FROM query_history
+WHERE database_name = 'analytics' AND submitted_at >= TIMESTAMPTZ '2026-03-15 00:00:00+00'
+ORDER BY submitted_at DESC, query_id DESC LIMIT 100
+"""
+
+SAVED_FAILED_QUERIES_DUCKDB = """
+SELECT query_id, user_name, database_name, submitted_at, error_message FROM query_history WHERE status = 'failed'
+"""
+
+TABLE_POPULARITY_DUCKDB = """
+WITH refs AS (
+  SELECT query_id, user_name, submitted_at,
+         unnest(regexp_extract_all(sql_text, '(?i)(?:^|[^[:alnum:]_])(?:from|join)\\s+([[:alnum:]_]+)\\.([[:alnum:]_]+)', 1)) AS db,
+         unnest(regexp_extract_all(sql_text, '(?i)(?:^|[^[:alnum:]_])(?:from|join)\\s+([[:alnum:]_]+)\\.([[:alnum:]_]+)', 2)) AS tbl
+  FROM query_history)
+SELECT lower(db) AS database_name, lower(tbl) AS table_name, count(DISTINCT query_id) AS n_queries,
+       count(DISTINCT user_name) AS n_users, max(submitted_at) AS last_used
+FROM refs GROUP BY 1, 2
+"""

@@ -1,13 +1,120 @@
+"""Each job compared with an independent DuckDB statement of the same result over the stored tables."""
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
 import duckdb
+import pytest
+
+from hearth.plans import access, accounts, catalog, events, reports, sales, streams, workbench
+
+PAIRS = {
+    "region_monthly_revenue": (sales.region_monthly_revenue, sales.REGION_MONTHLY_REVENUE_DUCKDB),
+    "topic_ingest_events": (streams.topic_ingest_events, events.TOPIC_EVENTS_DUCKDB),
+    "event_time_lateness": (events.event_time_lateness, events.EVENT_TIME_LATENESS_DUCKDB),
+    "amount_magnitude_buckets": (events.amount_magnitude_buckets, events.AMOUNT_MAGNITUDE_BUCKETS_DUCKDB),
+    "event_tag_positions": (events.event_tag_positions, events.EVENT_TAG_POSITIONS_DUCKDB),
+    "late_events_per_hour": (events.late_events_per_hour, events.LATE_EVENTS_PER_HOUR_DUCKDB),
+    "distinct_accounts_per_kind": (events.distinct_accounts_per_kind, events.DISTINCT_ACCOUNTS_PER_KIND_DUCKDB),
+    "event_amount_rollup": (events.event_amount_rollup, events.EVENT_AMOUNT_ROLLUP_DUCKDB),
+    "hourly_event_metrics": (events.hourly_event_metrics, events.HOURLY_EVENT_METRICS_DUCKDB),
+    "account_spend_rank": (events.account_spend_rank, events.ACCOUNT_SPEND_RANK_DUCKDB),
+    "account_running_amount": (events.account_running_amount, events.ACCOUNT_RUNNING_AMOUNT_DUCKDB),
+    "top_accounts_per_day": (events.top_accounts_per_day, events.TOP_ACCOUNTS_PER_DAY_DUCKDB),
+    "topic_partition_offsets": (events.topic_partition_offsets, events.TOPIC_PARTITION_OFFSETS_DUCKDB),
+    "user_query_summary": (workbench.user_query_summary, workbench.USER_QUERY_SUMMARY_DUCKDB),
+    "failed_query_error_classes": (workbench.failed_query_error_classes, workbench.FAILED_QUERY_ERROR_CLASSES_DUCKDB),
+    "query_duration_bands": (workbench.query_duration_bands, workbench.QUERY_DURATION_BANDS_DUCKDB),
+    "query_duration_projection": (workbench.query_duration_projection, workbench.QUERY_DURATION_PROJECTION_DUCKDB),
+    "failed_query_filter": (workbench.failed_query_filter, workbench.FAILED_QUERY_FILTER_DUCKDB),
+    "users_above_role_average": (workbench.users_above_role_average, workbench.USERS_ABOVE_ROLE_AVERAGE_DUCKDB),
+    "query_latency_statistics": (workbench.query_latency_statistics, workbench.QUERY_LATENCY_STATISTICS_DUCKDB),
+    "user_database_lists": (workbench.user_database_lists, workbench.USER_DATABASE_LISTS_DUCKDB),
+    "query_gap_previous": (workbench.query_gap_previous, workbench.QUERY_GAP_PREVIOUS_DUCKDB),
+    "query_history_page": (workbench.query_history_page, workbench.QUERY_HISTORY_PAGE_DUCKDB),
+    "column_top_values": (workbench.column_top_values, workbench.COLUMN_TOP_VALUES_DUCKDB),
+    "workbench_preview_query": (workbench.workbench_preview_query, workbench.WORKBENCH_PREVIEW_QUERY_DUCKDB),
+    "saved_query_ctas": (workbench.saved_query_ctas, workbench.SAVED_FAILED_QUERIES_DUCKDB),
+    "table_popularity_from_queries": (workbench.table_popularity_from_queries, workbench.TABLE_POPULARITY_DUCKDB),
+    "columns_in_either_load": (catalog.columns_in_either_load, catalog.COLUMNS_IN_EITHER_LOAD_DUCKDB),
+    "columns_in_both_loads": (catalog.columns_in_both_loads, catalog.COLUMNS_IN_BOTH_LOADS_DUCKDB),
+    "columns_dropped_since_first_load": (catalog.columns_dropped_since_first_load, catalog.COLUMNS_DROPPED_SINCE_FIRST_LOAD_DUCKDB),
+    "lineage_assets_missing_from_catalog": (catalog.lineage_assets_missing_from_catalog, catalog.LINEAGE_ASSETS_MISSING_DUCKDB),
+    "asset_bookmark_counts": (catalog.asset_bookmark_counts, catalog.ASSET_BOOKMARK_COUNTS_DUCKDB),
+    "bookmarked_table_owners": (catalog.bookmarked_table_owners, catalog.BOOKMARKED_TABLE_OWNERS_DUCKDB),
+    "catalog_load_changes": (catalog.catalog_load_changes, catalog.CATALOG_LOAD_CHANGES_DUCKDB),
+    "queue_body_fields": (catalog.queue_body_fields, catalog.QUEUE_BODY_FIELDS_DUCKDB),
+    "report_sla_misses": (reports.report_sla_misses, reports.REPORT_SLA_MISSES_DUCKDB),
+    "alert_flapping_reports": (reports.alert_flapping_reports, reports.ALERT_FLAPPING_REPORTS_DUCKDB),
+    "report_run_daily_snapshot": (reports.report_run_daily_snapshot, reports.REPORT_RUN_DAILY_SNAPSHOT_DUCKDB),
+    "report_log_prune": (reports.report_log_prune, reports.REPORT_LOG_PRUNE_DUCKDB),
+    "orders_line_totals_outer": (access.orders_line_totals_outer, access.ORDERS_LINE_TOTALS_OUTER_DUCKDB),
+    "role_scoped_customers": (access.role_scoped_customers, access.ROLE_SCOPED_CUSTOMERS_DUCKDB),
+    "account_cdc_apply": (streams.account_cdc_apply, accounts.ACCOUNT_CDC_APPLY_DUCKDB),
+    "cdc_accounts_seen_on_topic": (accounts.cdc_accounts_seen_on_topic, accounts.CDC_ACCOUNTS_SEEN_ON_TOPIC_DUCKDB),
+    "account_activity_360": (accounts.account_activity_360, accounts.ACCOUNT_ACTIVITY_360_DUCKDB),
+    "order_value_by_plan": (accounts.order_value_by_plan, accounts.ORDER_VALUE_BY_PLAN_DUCKDB),
+    "account_version_event_counts": (accounts.account_version_event_counts, accounts.ACCOUNT_VERSION_EVENT_COUNTS_DUCKDB),
+}
+
+
+def norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("num", v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return ("num", float(v))
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
 
-from hearth.plans.sales import REGION_MONTHLY_REVENUE_DUCKDB, region_monthly_revenue
+def coarse(v):
+    if isinstance(v, tuple) and v and v[0] == "num":
+        return ("num", float(f"{v[1]:.4g}"))
+    if isinstance(v, tuple):
+        return tuple(coarse(x) for x in v)
+    return v
 
 
-def test_region_monthly_revenue_matches_duckdb(spark, sf001):
+def rows_of(values):
+    return sorted((tuple(norm(x) for x in r) for r in values), key=lambda r: repr(coarse(r)))
+
+
+def same(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple) and a[:1] == b[:1] == ("num",):
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
     con = duckdb.connect()
-    for t in ("orders", "customer", "nation", "region"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
-    want = sorted((r[0], r[1].replace(tzinfo=None), int(r[2]), r[3]) for r in con.execute(REGION_MONTHLY_REVENUE_DUCKDB).fetchall())
-    got = sorted((r[0], r[1].replace(tzinfo=None), r[2], r[3]) for r in region_monthly_revenue(spark, sf001).collect())
-    assert len(got) == len(want) == 397
-    assert got == want
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(sf001, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_matches_duckdb(name, spark, sf001, duck):
+    job, sql = PAIRS[name]
+    df = job(spark, sf001)
+    got = rows_of(tuple(r) for r in df.collect())
+    want = rows_of(duck.execute(sql).fetchall())
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not same(g, w)]
+    assert not bad, bad[:3]

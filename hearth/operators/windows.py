@@ -89,3 +89,54 @@ def running_and_trailing_totals(
         (F.col("_upto_n") - F.col("_before_n")).cast("bigint").alias("n_7d"),
     )
     return df.join(totals, tiebreak)
+
+
+def neighbours_in_order(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket,
+    carry: list[str],
+    heads: int = 0,
+) -> DataFrame:
+    """Add the previous and next row of each key in `order`, without one window per key.
+
+    Adds ``_prev`` and ``_next`` (structs of the `carry` columns of the
+    neighbouring rows, null at the ends) and, with ``heads`` > 0, ``_heads``:
+    the key's first `heads` rows in order.  `bucket` is a Column that never
+    decreases along `order` (an hour of the ordering time, a range of a
+    sequence).  Rows are ordered within (key, bucket); a small per-bucket table
+    of first and last rows, windowed per key over buckets only, links each
+    bucket to its neighbours.  `order` is ascending and must be unique per key.
+    """
+    carried = F.struct(*[F.col(c) for c in carry])
+    rank_key = F.struct(*[F.col(c) for c in order])
+    inner = Window.partitionBy(*keys, "_b").orderBy(*order)
+    rows = df.withColumn("_b", bucket).select(
+        "*",
+        F.row_number().over(inner).alias("_rn"),
+        F.lag(carried).over(inner).alias("_prev_in"),
+        F.lead(carried).over(inner).alias("_next_in"),
+    )
+    per_bucket = rows.groupBy(*keys, "_b").agg(
+        F.min_by(carried, rank_key).alias("_first"), F.max_by(carried, rank_key).alias("_last")
+    )
+    across = Window.partitionBy(*keys).orderBy("_b")
+    links = per_bucket.select(
+        *keys, "_b", F.lag("_last").over(across).alias("_prev_b"), F.lead("_first").over(across).alias("_next_b")
+    )
+    out = rows.join(links, [*keys, "_b"]).select(
+        *df.columns,
+        "_b",
+        F.coalesce("_prev_in", "_prev_b").alias("_prev"),
+        F.coalesce("_next_in", "_next_b").alias("_next"),
+    )
+    if heads:
+        first_rows = rows.where(F.col("_rn") <= heads).select(*keys, "_b", "_rn", carried.alias("_c"))
+        w = Window.partitionBy(*keys).orderBy("_b", "_rn")
+        top = first_rows.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= heads)
+        per_key = top.groupBy(*keys).agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_c"))), lambda s: s["_c"]).alias("_heads")
+        )
+        out = out.join(per_key, keys)
+    return out.drop("_b")

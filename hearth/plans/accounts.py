@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.money import money_sum
+from hearth.operators.windows import neighbours_in_order
 from hearth.functions.text import normalised
 from hearth.plans.events import EVENTS_DUCKDB, topic_events
 from hearth.plans.uploads import upload_csv_rows
@@ -16,6 +17,8 @@ from hearth.sources.tables import read_table
 from hearth.streaming.cdc import current_rows, latest_changes
 
 UTC = dt.timezone.utc
+# Sequence ranges per key used to spread a hot key's changes over tasks.
+SEQ_BUCKETS = 4096
 
 
 def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +39,18 @@ def account_version_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events per account version, a version being valid from its commit to the key's next change."""
     use_utc(spark)
     feed = read_table(spark, folder, "change_feed").dropDuplicates(["seq"])
-    w = Window.partitionBy("source_table", "row_key").orderBy("seq")
-    versions = feed.select(
+    lo, hi = feed.agg(F.min("seq"), F.max("seq")).first()
+    width = max(1, ((hi or 0) - (lo or 0)) // SEQ_BUCKETS + 1)
+    linked = neighbours_in_order(
+        feed.select("source_table", "row_key", "seq", "op", "after", "commit_ts"),
+        ["source_table", "row_key"],
+        ["seq"],
+        F.floor((F.col("seq") - F.lit(lo or 0)) / F.lit(width)),
+        ["commit_ts"],
+    )
+    versions = linked.select(
         "seq", "row_key", "op", F.col("after.account_key").alias("account_key"), F.col("commit_ts").alias("valid_from"),
-        F.lead("commit_ts").over(w).alias("valid_to"),
+        F.col("_next.commit_ts").alias("valid_to"),
     ).where((F.col("op") != "d") & F.col("account_key").isNotNull()).drop("op")
     ev = topic_events(spark, folder).select(F.col("account").alias("account_key"), "event_time", "amount")
     cond = (

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.times import seconds_between
 from hearth.operators.alerts import alert_evaluate
 from hearth.operators.snapshots import log_prune, report_snapshot, write_run
+from hearth.operators.windows import neighbours_in_order
 from hearth.plans.events import topic_events
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import read_table
@@ -57,8 +58,14 @@ def report_log_prune(
 def alert_flapping_reports(spark: SparkSession, folder: str, min_transitions: int = 10) -> DataFrame:
     """Alerts whose successive outcomes switch between triggered and not at least `min_transitions` times."""
     runs = distinct_runs(spark, folder).where((F.col("kind") == "alert") & F.col("state").isin("success", "noop"))
-    w = Window.partitionBy("report_id").orderBy("scheduled_at", "run_id")
-    changed = runs.select("report_id", (F.lag("state").over(w) != F.col("state")).alias("changed"))
+    linked = neighbours_in_order(
+        runs.select("report_id", "scheduled_at", "run_id", "state"),
+        ["report_id"],
+        ["scheduled_at", "run_id"],
+        F.date_trunc("day", "scheduled_at"),
+        ["state"],
+    )
+    changed = linked.select("report_id", (F.col("_prev.state") != F.col("state")).alias("changed"))
     per_report = changed.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("n_runs"), F.count_if(F.col("changed")).alias("n_transitions")
     )

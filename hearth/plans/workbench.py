@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearth.functions.text import normalised, sql_fingerprint, table_references
 from hearth.functions.times import millis_between, seconds_between, utc_instant, whole_millis_between
 from hearth.operators.aggregates import exact_percentiles
+from hearth.operators.windows import neighbours_in_order
 from hearth.session import use_utc, work_dir
 from hearth.sources.ingest import ingest_incremental
 from hearth.sources.jdbc import key_bounds, read_jdbc, write_jdbc
@@ -282,19 +283,23 @@ def user_database_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_gap_previous(spark: SparkSession, folder: str) -> DataFrame:
-    """Per query: the user's previous and next query, the idle gap before it, and the user's first two."""
+    """Per query: the user's previous and next query, the idle gap before it, and the user's first two.
+
+    Neighbours are found per (user, hour) with a small per-hour link table, so a
+    very active user is spread over many tasks.
+    """
     q = query_log(spark, folder).select("query_id", "user_name", "submitted_at")
-    w = Window.partitionBy("user_name").orderBy("submitted_at", "query_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    prev_ts = F.lag("submitted_at").over(w)
-    return q.select(
+    linked = neighbours_in_order(
+        q, ["user_name"], ["submitted_at", "query_id"], F.date_trunc("hour", "submitted_at"), ["query_id", "submitted_at"], heads=2
+    )
+    return linked.select(
         "query_id",
         "user_name",
-        F.lag("query_id").over(w).alias("prev_query_id"),
-        F.lead("query_id").over(w).alias("next_query_id"),
-        seconds_between(prev_ts, F.col("submitted_at")).alias("gap_s"),
-        F.first_value("query_id").over(whole).alias("first_query_id"),
-        F.nth_value("query_id", 2).over(whole).alias("second_query_id"),
+        F.col("_prev.query_id").alias("prev_query_id"),
+        F.col("_next.query_id").alias("next_query_id"),
+        seconds_between(F.col("_prev.submitted_at"), F.col("submitted_at")).alias("gap_s"),
+        F.col("_heads")[0]["query_id"].alias("first_query_id"),
+        F.try_element_at("_heads", F.lit(2))["query_id"].alias("second_query_id"),
     )
 
 

@@ -33,3 +33,23 @@ def test_running_and_trailing_match_brute_force(spark):
             assert abs(g["running_sum"] - run) < 1e-6
             assert abs(g["moving_7d"] - sum(x[3] for x in window)) < 1e-6
             assert g["n_7d"] == len(window)
+
+
+def test_neighbours_in_order_match_lag_lead(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from hearth.operators.windows import neighbours_in_order
+
+    rnd = random.Random(11)
+    rows = [(i, "hot" if i % 4 else f"u{i % 3}", rnd.randrange(0, 500)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k string, t long")
+    got = neighbours_in_order(df, ["k"], ["t", "id"], F.floor(F.col("t") / 37), ["id"], heads=2).select(
+        "id", F.col("_prev.id").alias("p"), F.col("_next.id").alias("n"), F.col("_heads")[0]["id"].alias("h1"), F.col("_heads")[1]["id"].alias("h2")
+    )
+    w = Window.partitionBy("k").orderBy("t", "id")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    want = df.select(
+        "id", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n"), F.first_value("id").over(whole).alias("h1"), F.nth_value("id", 2).over(whole).alias("h2")
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

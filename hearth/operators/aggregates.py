@@ -7,27 +7,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SKETCH_ACCURACY = 10_000
+# Groups up to this size are bracketed by their whole range (they are small enough to sort).
+SMALL_GROUP = 4 * SKETCH_ACCURACY
+
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact percentiles per group, interpolating linearly at position p * (n - 1).
 
-    Works on a sorted window (spillable) instead of holding a group's values in
-    one aggregation buffer, so a large group is sorted on disk, not in memory.
+    A group's values are never gathered in one place.  A quantile sketch
+    (rank error at most n / SKETCH_ACCURACY) brackets each wanted position
+    between two values; one aggregate counts the rows below each bracket, and
+    only the rows inside a bracket (about 4n / SKETCH_ACCURACY of them, or a
+    whole group of at most SMALL_GROUP rows) are sorted to read off the exact
+    order statistics.
     """
-    keyed = df.where(F.col(value).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = keyed.select(
+    keys = list(keys)
+    eps = 2.0 / SKETCH_ACCURACY
+    data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    probes = []
+    for p in ps:
+        probes += [max(0.0, p - eps), min(1.0, p + eps)]
+    sketch = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+        F.percentile_approx("_v", probes, SKETCH_ACCURACY).alias("_q"),
+    )
+    small = F.col("_n") <= SMALL_GROUP
+    brackets = sketch.select(
         *keys,
-        F.col(value).alias("_v"),
-        (F.row_number().over(w) - 1).alias("_i"),
-        F.lead(value, 1).over(w).alias("_next"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("_n"),
+        "_n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_p"),
+                        F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias("_lo"),
+                        F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias("_hi"),
+                    )
+                    for i in range(len(ps))
+                ]
+            )
+        ).alias("_b"),
+    ).select(*keys, "_n", "_b._p", "_b._lo", "_b._hi")
+    tagged = data.join(brackets, keys)
+    below = tagged.groupBy(*keys, "_p").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    w = Window.partitionBy(*keys, "_p").orderBy("_v")
+    ranked = inside.select(
+        *keys, "_p", "_n", "_v", (F.row_number().over(w) - 1).alias("_i"), F.lead("_v").over(w).alias("_next")
+    ).join(below, [*keys, "_p"])
+    target = F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_p") + 1) * (F.col("_n") - 1)
+    lo = F.floor(target)
+    frac = target - lo
+    at = ranked.where(F.col("_below") + F.col("_i") == lo).select(
+        *keys, "_p", (F.col("_v") + frac * (F.coalesce(F.col("_next"), F.col("_v")) - F.col("_v"))).alias("_x")
+    )
+    return at.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_p") == i, F.col("_x"))).alias(name) for i, name in enumerate(names)]
     )
-    aggs = []
-    for p, name in zip(ps, names):
-        k = F.lit(p) * (F.col("_n") - 1)
-        lo = F.floor(k)
-        frac = k - lo
-        interp = F.col("_v") + frac * (F.coalesce(F.col("_next"), F.col("_v")) - F.col("_v"))
-        aggs.append(F.max(F.when(F.col("_i") == lo, interp)).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)

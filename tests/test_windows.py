@@ -53,3 +53,18 @@ def test_neighbours_in_order_match_lag_lead(spark):
         "id", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n"), F.first_value("id").over(whole).alias("h1"), F.nth_value("id", 2).over(whole).alias("h2")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from hearth.operators.aggregates import exact_percentiles
+
+    rnd = random.Random(5)
+    rows = [("big" if i % 5 else "small", float(rnd.randrange(0, 3000))) for i in range(120000)] + [("one", 7.0), ("two", 1.0), ("two", 4.0)]
+    df = spark.createDataFrame(rows, "k string, d double")
+    got = {r["k"]: r for r in exact_percentiles(df, ["k"], "d", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]).collect()}
+    for k in {r[0] for r in rows}:
+        vals = np.array([v for kk, v in rows if kk == k])
+        for p, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            assert abs(got[k][name] - float(np.quantile(vals, p))) < 1e-9

@@ -140,3 +140,54 @@ def neighbours_in_order(
         )
         out = out.join(per_key, keys)
     return out.drop("_b")
+
+
+def group_ranks(df: DataFrame, group: str, score: str, tiebreak: str, partitions: int | None = None) -> DataFrame:
+    """Add rnk, dense_rnk, row_no and pct_rank of `score` (descending) within `group`.
+
+    No group is ranked inside one task.  Rows are range-partitioned and sorted
+    by (group, score desc, tiebreak); a row's position is its index within its
+    sorted partition plus the rows of its group in earlier partitions, taken
+    from a small per-partition count table.  rank and dense rank come the same
+    way from the distinct (group, score) values, which are unique keys, so ties
+    across partition boundaries need no special case.  `tiebreak` must be
+    unique within a group.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def positions(frame: DataFrame, order: list, weight: str | None) -> DataFrame:
+        ordered = frame.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        ids = ordered.withColumn("_id", F.monotonically_increasing_id())
+        ids = ids.withColumn("_pid", F.shiftright("_id", 33)).withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+        w = F.col(weight) if weight else F.lit(1)
+        parts = ids.groupBy(group, "_pid").agg(F.min("_local").alias("_start"), F.sum(w).alias("_weight"), F.count(F.lit(1)).alias("_rows"))
+        before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = parts.select(
+            group,
+            "_pid",
+            "_start",
+            F.coalesce(F.sum("_weight").over(before), F.lit(0)).alias("_w_before"),
+            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_r_before"),
+        )
+        return ids.join(F.broadcast(offsets), [group, "_pid"]).withColumn(
+            "_index", F.col("_r_before") + F.col("_local") - F.col("_start")
+        )
+
+    rows = positions(df, [F.col(group), F.desc(score), F.asc(tiebreak)], None).select(
+        *df.columns, (F.col("_index") + 1).cast("int").alias("row_no")
+    )
+    values = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("_c"))
+    ranked_values = positions(values, [F.col(group), F.desc(score)], "_c")
+    # Rows with a greater score: the weights of earlier distinct values of the group.
+    local_before = Window.partitionBy(group, "_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    ranked_values = ranked_values.select(
+        group,
+        score,
+        (F.col("_w_before") + F.coalesce(F.sum("_c").over(local_before), F.lit(0)) + 1).cast("int").alias("rnk"),
+        (F.col("_index") + 1).cast("int").alias("dense_rnk"),
+    )
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    out = rows.join(ranked_values, [group, score]).join(sizes, group)
+    pct = F.when(F.col("_n") > 1, (F.col("rnk") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return out.withColumn("pct_rank", pct.cast("double")).drop("_n")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.money import money_sum
 from hearth.functions.times import iso_day_of_week, seconds_between
-from hearth.operators.windows import running_and_trailing_totals
+from hearth.operators.windows import group_ranks, running_and_trailing_totals
 from hearth.session import use_utc, work_dir
 from hearth.sources.objects import read_object_prefix, write_partitioned
 from hearth.sources.tables import read_table
@@ -133,17 +133,8 @@ def account_spend_rank(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("kind") == "order_placed") & F.col("amount").isNotNull() & F.col("region").isNotNull()
     )
     totals = ev.groupBy("region", "account").agg(money_sum("amount").alias("total"))
-    by_total = Window.partitionBy("region").orderBy(F.desc("total"))
-    by_total_then_account = Window.partitionBy("region").orderBy(F.desc("total"), F.asc("account"))
-    return totals.select(
-        "region",
-        "account",
-        "total",
-        F.rank().over(by_total).cast("int").alias("rnk"),
-        F.dense_rank().over(by_total).cast("int").alias("dense_rnk"),
-        F.row_number().over(by_total_then_account).cast("int").alias("row_no"),
-        F.percent_rank().over(by_total).alias("pct_rank"),
-    )
+    ranked = group_ranks(totals, "region", "total", "account")
+    return ranked.select("region", "account", "total", "rnk", "dense_rnk", "row_no", "pct_rank")
 
 
 def account_running_amount(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,23 @@ def test_exact_percentiles_match_numpy(spark):
         vals = np.array([v for kk, v in rows if kk == k])
         for p, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             assert abs(got[k][name] - float(np.quantile(vals, p))) < 1e-9
+
+
+def test_group_ranks_match_window_functions(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from hearth.operators.windows import group_ranks
+
+    rnd = random.Random(3)
+    rows = [("big" if i % 4 else f"r{i % 3}", f"a{i:04d}", float(rnd.randrange(0, 60))) for i in range(2000)] + [("solo", "x", 1.0)]
+    df = spark.createDataFrame(rows, "region string, account string, total double")
+    got = group_ranks(df, "region", "total", "account", partitions=7).select("region", "account", "rnk", "dense_rnk", "row_no", "pct_rank")
+    w = Window.partitionBy("region").orderBy(F.desc("total"))
+    want = df.select(
+        "region", "account",
+        F.rank().over(w).cast("int"), F.dense_rank().over(w).cast("int"),
+        F.row_number().over(Window.partitionBy("region").orderBy(F.desc("total"), "account")).cast("int"),
+        F.percent_rank().over(w),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -133,7 +133,11 @@ def decode_records(records: DataFrame) -> DataFrame:
             F.lit("bad_payload"),
         )
     )
-    return df.withColumn("error", error)
+    out = df.withColumn("error", error)
+    # Pass the decoded row through a one-element generator: its output is computed once
+    # per record, so later filters on these columns do not re-run the JSON parse (the
+    # optimizer would otherwise inline the parse into every predicate that uses it).
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Breadth-first, level by level, from many sources at once: the frontier of
 (source, node) pairs first found at depth d is joined to the edges, pairs
 already found are removed with an anti join, and the rest become the next
-frontier.  Each level is checkpointed to the cluster's checkpoint folder, so
-the plan stays short and a lost executor recomputes one level only.  The
+frontier.  Each level's frontier is checkpointed to the cluster's checkpoint
+folder, so the pairs found so far are a union of stored levels: the plan stays
+short and a lost executor recomputes one level only.  The
 number of driver-side steps is the graph's depth, not its size.
 """
 
@@ -60,7 +61,7 @@ def reachable_pairs(
             .join(found.select("source", "node"), ["source", "node"], "left_anti")
         )
         frontier = nxt.withColumn("depth", F.lit(depth)).checkpoint()
-        found = found.unionByName(frontier).checkpoint()
+        found = found.unionByName(frontier)
     return found
 
 

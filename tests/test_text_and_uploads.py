@@ -38,7 +38,7 @@ def test_glob_regex():
 
 def test_csv_parsing_quarantines_bad_rows(spark):
     # Made-up uploads: a BOM, CRLF, quoted commas, doubled quotes, line breaks, bad rows, a missing region column.
-    a = "﻿account_key,display_name,plan,balance,signup_date,notes,region\r\nk1,\"Doe, Jane\",free,1.5,2025-01-02,\"say \"\"hi\"\"\nthere\",emea\r\nk2,x,team,n/a,2025-01-02,,amer\r\nk3,y,team,2,05/03/2025,,\r\nk4,z\r\n"
+    a = "\ufeffaccount_key,display_name,plan,balance,signup_date,notes,region\r\nk1,\"Doe, Jane\",free,1.5,2025-01-02,\"say \"\"hi\"\"\nthere\",emea\r\nk2,x,team,n/a,2025-01-02,,amer\r\nk3,y,team,2,05/03/2025,,\r\nk4,z\r\n"
     b = "account_key,display_name,plan,balance,signup_date,notes\nk5,,free,,,\n"
     t = dt.datetime(2026, 3, 1)
     files = spark.createDataFrame(

@@ -8,6 +8,8 @@ a delete cannot revive the row.  The current rows are the non-delete ones.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 from hearth.streaming.sources import file_stream, merge_into_buckets, run_until_caught_up, try_read_parquet
 
 KEYS = ["source_table", "row_key"]
+TOPIC = "accounts.changes"
 AFTER_FIELDS = ["account_key", "display_name", "email", "plan", "balance", "updated_at"]
 
 
@@ -60,9 +63,11 @@ def change_records(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("row_key").cast("string").alias("key"), value.alias("value"), "seq")
 
 
-def publish_batch(batch: DataFrame, batch_id: int, sink: str, index: str) -> None:
+def publish_batch(batch: DataFrame, batch_id: int, sink: str | Mapping[str, str], index: str) -> None:
     """Publish each not-yet-published seq of one micro-batch, at least once.
 
+    `sink` is a folder of Kafka-shaped files, or Kafka producer options
+    (``kafka.bootstrap.servers``, ...) when the connector is installed.
     The seq index records the first batch that published each seq; it is
     updated before the records are written, so a failure between the two
     republishes on replay (at least once) and never loses a record.
@@ -78,8 +83,14 @@ def publish_batch(batch: DataFrame, batch_id: int, sink: str, index: str) -> Non
     if not touched:
         return
     mine = spark.read.parquet(index).where(F.col("bucket").isin(touched) & (F.col("first_batch") == batch_id)).select("seq")
-    records = change_records(fresh.join(mine, "seq", "left_semi"))
-    records.withColumn("topic", F.lit("accounts.changes")).write.mode("append").parquet(sink)
+    records = change_records(fresh.join(mine, "seq", "left_semi")).withColumn("topic", F.lit(TOPIC))
+    if isinstance(sink, Mapping):
+        writer = records.select("key", "value", "topic").write.format("kafka")
+        for k, v in sink.items():
+            writer = writer.option(k, v)
+        writer.save()
+    else:
+        records.write.mode("append").parquet(sink)
 
 
 def publish_changes(spark: SparkSession, source: str, schema: T.StructType, sink: str, index: str, checkpoint: str, max_files_per_trigger: int | None = None) -> dict | None:

@@ -62,3 +62,19 @@ def test_current_files_and_lines(spark):
     assert files.count() == 1
     lines = [(r["line_no"], r["line"]) for r in jsonl_lines(files).orderBy("line_no").collect()]
     assert lines == [(1, '{"a":1}'), (3, "not json")]
+
+
+def test_path_readers_keep_bad_rows(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from hearth.sources.uploads import read_upload_csv, read_upload_json
+
+    # Made-up upload files with one unparsable value each.
+    (tmp_path / "a.csv").write_text('account_key,balance\nk1,"1,5"\nk2,2.5\n', encoding="utf-8")
+    (tmp_path / "b.jsonl").write_text('{"account":{"key":"k","address":{"city":"c"}}}\nnot json\n', encoding="utf-8")
+    schema = T.StructType([T.StructField("account_key", T.StringType()), T.StructField("balance", T.DoubleType())])
+    rows = {r["account_key"]: r for r in read_upload_csv(spark, str(tmp_path / "a.csv"), schema).collect()}
+    assert rows["k2"]["balance"] == 2.5 and rows["k1"]["_corrupt_record"] == 'k1,"1,5"'
+    js = read_upload_json(spark, str(tmp_path / "b.jsonl")).collect()
+    assert {r["account_key"] for r in js} == {"k", None}
+    assert {r["account_address_city"] for r in js} == {"c", None}

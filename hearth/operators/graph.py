@@ -79,3 +79,29 @@ def strongly_connected_members(pairs: DataFrame) -> DataFrame:
     return members.groupBy(F.col("u").alias("asset_key")).agg(
         F.count_distinct("v").alias("component_size"), F.min("v").alias("component_key")
     )
+
+
+def all_pairs_shortest(edges: DataFrame) -> DataFrame:
+    """(source, node, depth) for every reachable pair, by repeated squaring of the pair table.
+
+    Each round joins the pairs found so far with themselves (min-plus product),
+    so round k knows every shortest path of up to 2^k edges: the number of
+    rounds grows with the log of the graph's depth, not with its depth.  The
+    table is checkpointed each round; it stops when a round adds no pair and
+    shortens no path.  Same result as `reachable_pairs(edges)`.
+    """
+    pairs = edges.select(F.col("src").alias("source"), F.col("dst").alias("node")).distinct().withColumn("depth", F.lit(1))
+    pairs = pairs.checkpoint()
+    size, total = pairs.agg(F.count(F.lit(1)), F.coalesce(F.sum("depth"), F.lit(0))).first()
+    while True:
+        left = pairs.alias("l")
+        right = pairs.alias("r")
+        longer = left.join(right, F.col("l.node") == F.col("r.source")).select(
+            F.col("l.source").alias("source"), F.col("r.node").alias("node"), (F.col("l.depth") + F.col("r.depth")).alias("depth")
+        )
+        merged = pairs.unionByName(longer).groupBy("source", "node").agg(F.min("depth").cast("int").alias("depth")).checkpoint()
+        new_size, new_total = merged.agg(F.count(F.lit(1)), F.coalesce(F.sum("depth"), F.lit(0))).first()
+        pairs = merged
+        if new_size == size and new_total == total:
+            return pairs
+        size, total = new_size, new_total

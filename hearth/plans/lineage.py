@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators.graph import distinct_edges, reachable_pairs, strongly_connected_members
+from hearth.operators.graph import all_pairs_shortest, distinct_edges, reachable_pairs, strongly_connected_members
 from hearth.session import checkpoint_root
 from hearth.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def lineage_upstream_reach(spark: SparkSession, folder: str, max_depth: int = 3)
 def lineage_impact_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset: direct dependants, all dependants, and the deepest shortest path to one."""
     edges = lineage_graph(spark, folder)
-    pairs = reachable_pairs(edges).where(F.col("node") != F.col("source"))
+    pairs = all_pairs_shortest(edges).where(F.col("node") != F.col("source"))
     per_source = pairs.groupBy(F.col("source").alias("asset_key")).agg(
         F.count_if(F.col("depth") == 1).alias("n_direct"),
         F.count(F.lit(1)).alias("n_downstream"),
@@ -57,4 +57,4 @@ def lineage_impact_counts(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_cycle_members(spark: SparkSession, folder: str) -> DataFrame:
     """Assets on a lineage cycle with the size and smallest key of their strongly connected group."""
     edges = lineage_graph(spark, folder)
-    return strongly_connected_members(reachable_pairs(edges))
+    return strongly_connected_members(all_pairs_shortest(edges))

@@ -14,7 +14,7 @@ def write_partitioned(
     uri: str,
     partition_by: list[str],
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     files_per_partition: int = 4,
     max_records_per_file: int = 5_000_000,
 ) -> None:

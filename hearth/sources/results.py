@@ -26,24 +26,26 @@ class ResultNotFound(LookupError):
 
 
 def _write_manifest(spark: SparkSession, folder: str, entry: Mapping[str, Any]) -> None:
-    spark.createDataFrame([(json.dumps(entry, sort_keys=True),)], "entry string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{folder}/{MANIFEST}")
+    """Add a manifest version; earlier versions stay, the newest by write time wins."""
+    stamped = dict(entry, written_at=dt.datetime.now(dt.timezone.utc).isoformat())
+    name = f"{MANIFEST}-{uuid.uuid4().hex}"
+    spark.createDataFrame([(json.dumps(stamped, sort_keys=True),)], "entry string").coalesce(1).write.text(f"{folder}/{name}")
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     try:
-        rows = spark.read.text(f"{folder}/{MANIFEST}").collect()
+        rows = spark.read.text(f"{folder}/{MANIFEST}-*").collect()
     except AnalysisException:
         return None
-    return json.loads(rows[0][0]) if rows else None
+    entries = [json.loads(r[0]) for r in rows]
+    return max(entries, key=lambda e: e.get("written_at", "")) if entries else None
 
 
 def store_result(df: DataFrame, root: str, result_id: str) -> str:
     """Write `df` under ``root/result_id`` with a manifest of its schema; return the folder."""
     folder = f"{root.rstrip('/')}/{result_id}"
     data = f"{folder}/data-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(data)
+    df.write.parquet(data)
     _write_manifest(df.sparkSession, folder, {"data": data, "schema": df.schema.json()})
     return folder
 
@@ -59,11 +61,20 @@ def fetch_result(spark: SparkSession, root: str, result_id: str) -> DataFrame:
 
 
 def create_table_as(spark: SparkSession, name: str, sql: str, location: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Save the full result of `sql` as table `name` at `location`, replacing any earlier one.
+    """Save the full result of `sql` as table `name`, replacing any earlier table of that name.
 
     A workbench preview limit never applies here: the statement runs unlimited.
+    Each run writes a new folder under `location` and the table is re-pointed
+    to it; earlier folders are left in place, never deleted.
     """
-    spark.sql(sql, args=dict(args or {})).write.mode("overwrite").option("path", location).saveAsTable(name)
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    result = spark.sql(sql, args=dict(args or {}))
+    result.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; it is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 
@@ -93,6 +104,6 @@ def cached_query(
             return spark.read.schema(schema).parquet(entry["data"])
     result = spark.sql(sql, args=dict(args or {}))
     data = f"{folder}/data-{uuid.uuid4().hex[:8]}"
-    result.write.mode("overwrite").parquet(data)
+    result.write.parquet(data)
     _write_manifest(spark, folder, {"data": data, "schema": result.schema.json(), "stored_at": now.isoformat()})
     return spark.read.schema(result.schema).parquet(data)

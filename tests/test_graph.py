@@ -42,3 +42,13 @@ def test_seeded_reverse_reach(spark):
     seeds = spark.createDataFrame([("g",)], "source string")
     up = {r["node"]: r["depth"] for r in reachable_pairs(edges, seeds, reverse=True).where(F.col("node") != "g").collect()}
     assert up == {"e": 1, "f": 1, "d": 2, "c": 3, "b": 4, "a": 5}
+
+
+def test_squaring_closure_equals_bfs(spark):
+    from hearth.operators.graph import all_pairs_shortest
+
+    chain = [(f"n{i}", f"n{i + 1}") for i in range(20)] + [("n20", "n5"), ("n3", "n3")] + EDGES
+    edges = spark.createDataFrame(chain, "src string, dst string").distinct()
+    bfs_pairs = {(r["source"], r["node"], r["depth"]) for r in reachable_pairs(edges).collect()}
+    sq_pairs = {(r["source"], r["node"], r["depth"]) for r in all_pairs_shortest(edges).collect()}
+    assert sq_pairs == bfs_pairs

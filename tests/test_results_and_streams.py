@@ -93,3 +93,13 @@ def test_change_apply_reapply_and_tombstones(spark, tmp_path):
     late = spark.createDataFrame([("s", 1, 25, "u", t, ("a1", "x", "e", "team", 9.0, t))], batch.schema)
     apply_batch(late, target)
     assert read_current(spark, target).count() == 1
+
+
+def test_create_table_as_is_unlimited_and_replaceable(spark, tmp_path):
+    from hearth.sources.results import create_table_as
+
+    spark.range(250).createOrReplaceTempView("ctas_src")
+    first = create_table_as(spark, "ctas_t", "SELECT id FROM ctas_src WHERE id >= :lo", str(tmp_path), {"lo": 0})
+    assert first.count() == 250
+    again = create_table_as(spark, "ctas_t", "SELECT id FROM ctas_src WHERE id >= :lo", str(tmp_path), {"lo": 200})
+    assert again.count() == 50 and spark.table("ctas_t").count() == 50

@@ -68,3 +68,5 @@ ROLE_SCOPED_CUSTOMERS_DUCKDB = """
 WITH g AS (SELECT DISTINCT role, value FROM access_grants WHERE dataset = 'customer' AND column_name = 'c_mktsegment' AND value IS NOT NULL)
 SELECT DISTINCT g.role, c.c_custkey, c.c_name, c.c_mktsegment FROM customer c JOIN g ON g.value = c.c_mktsegment OR g.value = '*'
 """
+
+REGISTER_PLATFORM_TABLES_DUCKDB = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in PLATFORM_TABLES)

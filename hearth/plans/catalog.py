@@ -334,3 +334,28 @@ SELECT message_id, queue,
        CASE WHEN ok THEN CAST(len(json_keys(body)) AS INTEGER) END AS n_keys
 FROM (SELECT *, json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' AS ok FROM queue_messages)
 """
+
+CATALOG_REFRESH_DUCKDB = _LATEST_DUCKDB + """
+, cols AS (SELECT asset_key, trim(column_name) AS name, min(ordinal) AS ordinal FROM latest GROUP BY 1, 2),
+e AS (SELECT DISTINCT src_key, dst_key FROM lineage_edges WHERE src_key <> dst_key),
+up AS (SELECT dst_key AS asset_key, list_sort(list(src_key)) AS upstream FROM e GROUP BY 1),
+down AS (SELECT src_key AS asset_key, list_sort(list(dst_key)) AS downstream FROM e GROUP BY 1),
+t AS (SELECT asset_key, min(table_name) AS table_name,
+             max(CASE WHEN trim(table_description) <> '' THEN trim(table_description) END) AS table_description,
+             max(CASE WHEN trim(owner) <> '' THEN trim(owner) END) AS owner,
+             list_sort(list_distinct(flatten(list(tags)))) AS tags
+      FROM latest GROUP BY 1)
+SELECT t.asset_key, t.table_name, t.table_description, t.owner,
+       (SELECT list(name ORDER BY ordinal, name) FROM cols c WHERE c.asset_key = t.asset_key) AS columns,
+       t.tags, coalesce(up.upstream, []) AS upstream, coalesce(down.downstream, []) AS downstream
+FROM t LEFT JOIN up ON up.asset_key = t.asset_key LEFT JOIN down ON down.asset_key = t.asset_key
+"""
+
+CATALOG_GRAPH_EDGES_DUCKDB = _LATEST_DUCKDB + """
+SELECT DISTINCT * FROM (
+  SELECT 'warehouse://' || cluster || '.' || schema_name AS src, asset_key AS dst, 'has_table' AS rel FROM latest
+  UNION ALL SELECT asset_key, asset_key || '/' || trim(column_name), 'has_column' FROM latest
+  UNION ALL SELECT 'owner://' || trim(owner), asset_key, 'owns' FROM latest WHERE trim(owner) <> ''
+  UNION ALL SELECT asset_key, 'tag://' || unnest(tags), 'tagged' FROM latest
+  UNION ALL SELECT src_key, dst_key, rel FROM lineage_edges)
+"""

@@ -339,3 +339,22 @@ FROM topic_records GROUP BY 1, 2
 DISTINCT_ACCOUNTS_APPROX_REFERENCE_DUCKDB = EVENTS_DUCKDB + """
 SELECT CAST(event_time AS DATE) AS day, count(*) AS n_events, count(DISTINCT account) AS approx_accounts FROM events GROUP BY 1
 """
+
+TOPIC_PAYLOAD_VERSIONS_UNION_DUCKDB = EVENTS_DUCKDB.split("), events AS (")[0] + """)
+, raw_copies AS (
+  SELECT CAST(sid AS INTEGER) AS schema_id, TRY_CAST(json_extract_string(p, '$.event_id') AS BIGINT) AS event_id,
+         json_extract_string(p, '$.account') AS account, json_extract_string(p, '$.kind') AS kind,
+         TRY_CAST(json_extract_string(p, '$.amount') AS DOUBLE) AS amount,
+         CASE WHEN sid = 2 THEN json_extract_string(p, '$.currency') END AS currency,
+         CASE WHEN sid = 2 THEN json_extract_string(p, '$.region') END AS region,
+         CASE WHEN sid = 2 THEN CAST(json_extract(p, '$.tags') AS VARCHAR[]) END AS tags,
+         TRY_CAST(json_extract_string(p, '$.event_time') AS TIMESTAMPTZ) AS event_time
+  FROM env WHERE sid IN (1, 2) AND json_type(p) = 'OBJECT')
+SELECT * FROM raw_copies
+WHERE event_id IS NOT NULL AND account IS NOT NULL AND kind IS NOT NULL AND event_time IS NOT NULL
+"""
+
+OBJECT_PREFIX_SCAN_DUCKDB = EVENTS_DUCKDB + """
+SELECT event_id, account, kind, amount, event_time, CAST(event_time AS DATE) AS event_date, topic FROM events
+WHERE CAST(event_time AS DATE) BETWEEN DATE '2026-03-10' AND DATE '2026-03-12' AND topic = 'app.commerce'
+"""

@@ -72,3 +72,19 @@ def catalog_request_latency(spark: SparkSession, folder: str) -> DataFrame:
     return match_requests(
         spark, table_path(folder, "queue_messages"), _schema(spark, folder, "queue_messages"), f"{out}/pairs", f"{out}/_checkpoint"
     )
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+CATALOG_REQUEST_LATENCY_DUCKDB = """
+WITH req AS (SELECT correlation_id, sent_at FROM queue_messages WHERE queue = 'catalog_requests'),
+resp AS (SELECT correlation_id, sent_at, message_id, json_extract_string(body, '$.status') AS status
+         FROM queue_messages WHERE queue = 'catalog_responses'),
+m AS (SELECT req.correlation_id, req.sent_at AS requested_at, resp.sent_at AS responded_at, resp.status,
+             row_number() OVER (PARTITION BY req.correlation_id ORDER BY resp.sent_at, resp.message_id) AS k
+      FROM req LEFT JOIN resp ON resp.correlation_id = req.correlation_id
+           AND resp.sent_at >= req.sent_at AND resp.sent_at <= req.sent_at + INTERVAL 300 SECOND)
+SELECT correlation_id, requested_at, responded_at,
+       CAST(floor((epoch_us(responded_at) - epoch_us(requested_at)) / 1000) AS BIGINT) AS latency_ms,
+       CASE WHEN responded_at IS NULL THEN 'timeout' ELSE status END AS outcome
+FROM m WHERE k = 1
+"""

@@ -415,3 +415,15 @@ SELECT lower(db) AS database_name, lower(tbl) AS table_name, count(DISTINCT quer
        count(DISTINCT user_name) AS n_users, max(submitted_at) AS last_used
 FROM refs GROUP BY 1, 2
 """
+
+JDBC_FAILED_QUERIES_DUCKDB = """
+SELECT query_id, user_name, status, submitted_at, rows_returned, error_message FROM query_history WHERE status = 'failed'
+"""
+
+QUERY_LOG_COPY_DUCKDB = "SELECT * FROM query_history"
+
+STORED_USER_COUNTS_DUCKDB = "SELECT user_name, count(*) AS n_queries, max(submitted_at) AS last_submitted FROM query_history GROUP BY 1"
+
+QUERIES_PER_STATUS_DUCKDB = """
+SELECT database_name, status, count(*) AS n FROM query_history WHERE database_name = 'analytics' GROUP BY 1, 2
+"""

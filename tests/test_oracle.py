@@ -58,6 +58,16 @@ PAIRS = {
     "account_activity_360": (accounts.account_activity_360, accounts.ACCOUNT_ACTIVITY_360_DUCKDB),
     "order_value_by_plan": (accounts.order_value_by_plan, accounts.ORDER_VALUE_BY_PLAN_DUCKDB),
     "account_version_event_counts": (accounts.account_version_event_counts, accounts.ACCOUNT_VERSION_EVENT_COUNTS_DUCKDB),
+    "catalog_refresh": (catalog.catalog_refresh, catalog.CATALOG_REFRESH_DUCKDB),
+    "catalog_graph_edges": (catalog.catalog_graph_edges, catalog.CATALOG_GRAPH_EDGES_DUCKDB),
+    "catalog_request_latency": (streams.catalog_request_latency, streams.CATALOG_REQUEST_LATENCY_DUCKDB),
+    "topic_payload_versions_union": (events.topic_payload_versions_union, events.TOPIC_PAYLOAD_VERSIONS_UNION_DUCKDB),
+    "object_prefix_scan": (events.object_prefix_scan, events.OBJECT_PREFIX_SCAN_DUCKDB),
+    "jdbc_query_log_roundtrip": (workbench.jdbc_query_log_roundtrip, workbench.JDBC_FAILED_QUERIES_DUCKDB),
+    "query_log_incremental_sync": (workbench.query_log_incremental_sync, workbench.QUERY_LOG_COPY_DUCKDB),
+    "stored_result_fetch": (workbench.stored_result_fetch, workbench.STORED_USER_COUNTS_DUCKDB),
+    "cached_query_result": (workbench.cached_query_result, workbench.QUERIES_PER_STATUS_DUCKDB),
+    "register_platform_tables": (access.register_platform_tables, access.REGISTER_PLATFORM_TABLES_DUCKDB),
 }
 
 

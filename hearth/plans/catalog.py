@@ -359,3 +359,16 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT asset_key, 'tag://' || unnest(tags), 'tagged' FROM latest
   UNION ALL SELECT src_key, dst_key, rel FROM lineage_edges)
 """
+
+CATALOG_GRAPH_NODES_DUCKDB = _LATEST_DUCKDB + """
+, n AS (
+  SELECT 'warehouse://' || cluster || '.' || schema_name AS node_key, 'schema' AS label, schema_name AS name, 0 AS p FROM latest
+  UNION ALL SELECT asset_key, 'table', table_name, 1 FROM latest
+  UNION ALL SELECT asset_key || '/' || trim(column_name), 'column', trim(column_name), 2 FROM latest
+  UNION ALL SELECT 'owner://' || trim(owner), 'owner', trim(owner), 3 FROM latest WHERE trim(owner) <> ''
+  UNION ALL SELECT 'tag://' || t, 'tag', t, 4 FROM (SELECT unnest(tags) AS t FROM latest)),
+lk AS (SELECT src_key AS k FROM lineage_edges UNION SELECT dst_key FROM lineage_edges),
+allnodes AS (SELECT * FROM n UNION ALL
+             SELECT k, 'table', regexp_extract(k, '([^/]*)$', 1), 5 FROM lk WHERE k NOT IN (SELECT asset_key FROM latest))
+SELECT DISTINCT ON (node_key) node_key, label, name FROM allnodes ORDER BY node_key, p, name
+"""

@@ -11,7 +11,7 @@ from hearth.functions.times import seconds_between
 from hearth.operators.alerts import alert_evaluate
 from hearth.operators.snapshots import log_prune, report_snapshot, write_run
 from hearth.operators.windows import neighbours_in_order
-from hearth.plans.events import topic_events
+from hearth.plans.events import EVENTS_DUCKDB, topic_events
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import read_table
 
@@ -135,3 +135,30 @@ FROM report_runs WHERE CAST(scheduled_at AS DATE) IN (DATE '2026-03-05', DATE '2
 REPORT_LOG_PRUNE_DUCKDB = """
 SELECT * FROM report_runs WHERE scheduled_at >= TIMESTAMPTZ '2026-04-01 00:10:00+00' - INTERVAL 14 DAY
 """
+
+ALERT_CHECK_RUN_DUCKDB = EVENTS_DUCKDB + """
+, r AS (SELECT * FROM alert_rules WHERE active),
+m AS (
+  SELECT r.rule_id, r.metric, r.value_field, r.comparator, r.threshold, e.event_id, e.amount,
+         CASE r.value_field WHEN 'account' THEN e.account WHEN 'kind' THEN e.kind WHEN 'region' THEN e.region
+                            WHEN 'currency' THEN e.currency WHEN 'amount' THEN CAST(e.amount AS VARCHAR) END AS v
+  FROM r LEFT JOIN events e
+    ON e.topic = r.topic
+   AND e.event_time >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - to_seconds(r.lookback_s)
+   AND e.event_time < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+   AND (r.filter_field IS NULL OR
+        CASE r.filter_field WHEN 'kind' THEN e.kind WHEN 'region' THEN e.region WHEN 'currency' THEN e.currency END = r.filter_value)),
+o AS (
+  SELECT rule_id, any_value(comparator) AS cmp, any_value(threshold) AS thr,
+         CASE any_value(metric)
+           WHEN 'count' THEN CAST(count(event_id) AS DOUBLE)
+           WHEN 'sum' THEN sum(amount) WHEN 'avg' THEN avg(amount) WHEN 'min' THEN min(amount) WHEN 'max' THEN max(amount)
+           WHEN 'count_distinct' THEN CAST(count(DISTINCT v) AS DOUBLE) END AS observed
+  FROM m GROUP BY rule_id)
+SELECT rule_id, TIMESTAMPTZ '2026-04-01 00:00:00+00' AS as_of, observed,
+       CASE WHEN observed IS NULL THEN 'no_data'
+            WHEN (cmp = '>' AND observed > thr) OR (cmp = '>=' AND observed >= thr) OR (cmp = '<' AND observed < thr)
+              OR (cmp = '<=' AND observed <= thr) OR (cmp = '==' AND observed = thr) OR (cmp = '!=' AND observed <> thr) THEN 'firing'
+            ELSE 'ok' END AS state
+FROM o
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from hearth.plans import access, accounts, catalog, events, reports, sales, streams, workbench
+from hearth.plans import access, accounts, catalog, embeddings, events, reports, sales, streams, uploads, workbench
 
 PAIRS = {
     "region_monthly_revenue": (sales.region_monthly_revenue, sales.REGION_MONTHLY_REVENUE_DUCKDB),
@@ -68,6 +68,11 @@ PAIRS = {
     "stored_result_fetch": (workbench.stored_result_fetch, workbench.STORED_USER_COUNTS_DUCKDB),
     "cached_query_result": (workbench.cached_query_result, workbench.QUERIES_PER_STATUS_DUCKDB),
     "register_platform_tables": (access.register_platform_tables, access.REGISTER_PLATFORM_TABLES_DUCKDB),
+    "alert_check_run": (reports.alert_check_run, reports.ALERT_CHECK_RUN_DUCKDB),
+    "upload_doc_chunks": (uploads.upload_doc_chunks, uploads.UPLOAD_DOC_CHUNKS_DUCKDB),
+    "upload_doc_postings": (uploads.upload_doc_postings, uploads.UPLOAD_DOC_POSTINGS_DUCKDB),
+    "embedding_exact_neighbors": (embeddings.embedding_exact_neighbors, embeddings.EMBEDDING_EXACT_NEIGHBORS_DUCKDB),
+    "catalog_graph_nodes": (catalog.catalog_graph_nodes, catalog.CATALOG_GRAPH_NODES_DUCKDB),
 }
 
 

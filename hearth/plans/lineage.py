@@ -58,3 +58,41 @@ def lineage_cycle_members(spark: SparkSession, folder: str) -> DataFrame:
     """Assets on a lineage cycle with the size and smallest key of their strongly connected group."""
     edges = lineage_graph(spark, folder)
     return strongly_connected_members(all_pairs_shortest(edges))
+
+
+# DuckDB SQL stating the same results over the stored tables, used as independent checks.
+LINEAGE_DOWNSTREAM_REACH_DUCKDB = """
+WITH RECURSIVE e AS (SELECT DISTINCT src_key AS s, dst_key AS d FROM lineage_edges),
+r(node, depth) AS (SELECT d, 1 FROM e WHERE s = 'warehouse://prod.raw/app_events_landing'
+                   UNION SELECT e.d, r.depth + 1 FROM r JOIN e ON e.s = r.node WHERE r.depth < 10)
+SELECT node AS asset_key, CAST(min(depth) AS INTEGER) AS depth FROM r
+WHERE node <> 'warehouse://prod.raw/app_events_landing' GROUP BY node
+"""
+
+LINEAGE_UPSTREAM_REACH_DUCKDB = """
+WITH RECURSIVE e AS (SELECT DISTINCT src_key AS s, dst_key AS d FROM lineage_edges),
+r(asset, anc, depth) AS (SELECT d, s, 1 FROM e
+                         UNION SELECT r.asset, e.s, r.depth + 1 FROM r JOIN e ON e.d = r.anc WHERE r.depth < 3)
+SELECT asset AS asset_key, anc AS ancestor, CAST(min(depth) AS INTEGER) AS depth FROM r WHERE asset <> anc GROUP BY 1, 2
+"""
+
+_CLOSURE_DUCKDB = """
+WITH RECURSIVE e AS (SELECT DISTINCT src_key AS s, dst_key AS d FROM lineage_edges),
+nodes AS (SELECT s AS k FROM e UNION SELECT d FROM e),
+r(src, node, depth) AS (SELECT s, d, 1 FROM e
+                        UNION SELECT r.src, e.d, r.depth + 1 FROM r JOIN e ON e.s = r.node
+                        WHERE r.depth < (SELECT count(*) FROM nodes)),
+c AS (SELECT src, node, min(depth) AS depth FROM r GROUP BY 1, 2)
+"""
+
+LINEAGE_IMPACT_COUNTS_DUCKDB = _CLOSURE_DUCKDB + """
+SELECT k AS asset_key, count(c.node) FILTER (WHERE c.depth = 1) AS n_direct, count(c.node) AS n_downstream,
+       CAST(coalesce(max(c.depth), 0) AS INTEGER) AS max_depth
+FROM nodes LEFT JOIN c ON c.src = nodes.k AND c.node <> c.src GROUP BY k
+"""
+
+LINEAGE_CYCLE_MEMBERS_DUCKDB = _CLOSURE_DUCKDB + """
+, m AS (SELECT a.src AS u, a.node AS v FROM c a JOIN c b ON a.src = b.node AND a.node = b.src)
+SELECT u AS asset_key, count(DISTINCT v) AS component_size, min(v) AS component_key FROM m
+WHERE u IN (SELECT src FROM c WHERE src = node) GROUP BY u
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.plans.events import EVENTS_DUCKDB
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import table_path
 from hearth.streaming.alerts import commerce_windows, refund_windows, run_window_alert
@@ -88,3 +89,19 @@ SELECT correlation_id, requested_at, responded_at,
        CASE WHEN responded_at IS NULL THEN 'timeout' ELSE status END AS outcome
 FROM m WHERE k = 1
 """
+
+COMMERCE_MINUTE_ALERTS_DUCKDB = EVENTS_DUCKDB + """
+, counted AS (SELECT * FROM events WHERE topic = 'app.commerce' AND event_time >= record_ts - INTERVAL 10 MINUTE)
+SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start, time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS n_events, sum(amount) AS amount_sum, CASE WHEN sum(amount) > 10000 THEN 'firing' ELSE 'ok' END AS state
+FROM counted GROUP BY 1, 2
+"""
+
+REFUND_SLIDING_ALERTS_DUCKDB = EVENTS_DUCKDB + """
+, counted AS (SELECT * FROM events WHERE kind = 'refund_issued' AND event_time >= record_ts - INTERVAL 10 MINUTE),
+w AS (SELECT time_bucket(INTERVAL 1 MINUTE, event_time) - to_minutes(k) AS window_start, amount
+      FROM counted, range(10) AS t(k))
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS n_refunds, sum(amount) AS refund_sum,
+       CASE WHEN count(*) >= 5 THEN 'firing' ELSE 'ok' END AS state
+FROM w GROUP BY 1, 2
+"""

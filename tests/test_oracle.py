@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from hearth.plans import access, accounts, catalog, embeddings, events, reports, sales, streams, uploads, workbench
+from hearth.plans import access, accounts, catalog, embeddings, events, lineage, reports, sales, streams, uploads, workbench
 
 PAIRS = {
     "region_monthly_revenue": (sales.region_monthly_revenue, sales.REGION_MONTHLY_REVENUE_DUCKDB),
@@ -73,6 +73,12 @@ PAIRS = {
     "upload_doc_postings": (uploads.upload_doc_postings, uploads.UPLOAD_DOC_POSTINGS_DUCKDB),
     "embedding_exact_neighbors": (embeddings.embedding_exact_neighbors, embeddings.EMBEDDING_EXACT_NEIGHBORS_DUCKDB),
     "catalog_graph_nodes": (catalog.catalog_graph_nodes, catalog.CATALOG_GRAPH_NODES_DUCKDB),
+    "commerce_minute_alerts": (streams.commerce_minute_alerts, streams.COMMERCE_MINUTE_ALERTS_DUCKDB),
+    "refund_sliding_alerts": (streams.refund_sliding_alerts, streams.REFUND_SLIDING_ALERTS_DUCKDB),
+    "lineage_downstream_reach": (lineage.lineage_downstream_reach, lineage.LINEAGE_DOWNSTREAM_REACH_DUCKDB),
+    "lineage_upstream_reach": (lineage.lineage_upstream_reach, lineage.LINEAGE_UPSTREAM_REACH_DUCKDB),
+    "lineage_impact_counts": (lineage.lineage_impact_counts, lineage.LINEAGE_IMPACT_COUNTS_DUCKDB),
+    "lineage_cycle_members": (lineage.lineage_cycle_members, lineage.LINEAGE_CYCLE_MEMBERS_DUCKDB),
 }
 
 

@@ -358,3 +358,22 @@ OBJECT_PREFIX_SCAN_DUCKDB = EVENTS_DUCKDB + """
 SELECT event_id, account, kind, amount, event_time, CAST(event_time AS DATE) AS event_date, topic FROM events
 WHERE CAST(event_time AS DATE) BETWEEN DATE '2026-03-10' AND DATE '2026-03-12' AND topic = 'app.commerce'
 """
+
+TOPIC_SCHEMA_VERSION_MIX_DUCKDB = """
+WITH rec AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records ORDER BY topic, "partition", "offset"),
+t AS (SELECT topic, CAST("timestamp" AS DATE) AS day, decode(value) AS v FROM rec),
+o AS (SELECT *, coalesce(CASE WHEN json_valid(v) THEN json_type(v) END = 'OBJECT', false) AS is_obj FROM t),
+c AS (SELECT *,
+        CASE WHEN is_obj THEN TRY_CAST(json_extract_string(v, '$.schema_id') AS BIGINT) END AS sid,
+        CASE WHEN is_obj THEN json_extract(v, '$.payload') END AS p FROM o),
+k AS (SELECT day, topic, is_obj, sid,
+        sid IN (1, 2) AND json_type(p) = 'OBJECT'
+        AND TRY_CAST(json_extract_string(p, '$.event_id') AS BIGINT) IS NOT NULL
+        AND json_extract_string(p, '$.account') IS NOT NULL AND json_extract_string(p, '$.kind') IS NOT NULL
+        AND TRY_CAST(json_extract_string(p, '$.event_time') AS TIMESTAMPTZ) IS NOT NULL AS ok
+      FROM c)
+SELECT day, topic, count(*) AS n_records,
+       count(*) FILTER (WHERE ok AND sid = 1) AS n_v1, count(*) FILTER (WHERE ok AND sid = 2) AS n_v2,
+       count(*) FILTER (WHERE is_obj AND NOT coalesce(ok, false)) AS n_unknown, count(*) FILTER (WHERE NOT is_obj) AS n_unreadable
+FROM k GROUP BY 1, 2
+"""

@@ -79,6 +79,10 @@ PAIRS = {
     "lineage_upstream_reach": (lineage.lineage_upstream_reach, lineage.LINEAGE_UPSTREAM_REACH_DUCKDB),
     "lineage_impact_counts": (lineage.lineage_impact_counts, lineage.LINEAGE_IMPACT_COUNTS_DUCKDB),
     "lineage_cycle_members": (lineage.lineage_cycle_members, lineage.LINEAGE_CYCLE_MEMBERS_DUCKDB),
+    "upload_file_listing": (uploads.upload_file_listing, uploads.UPLOAD_FILE_LISTING_DUCKDB),
+    "upload_duplicate_files": (uploads.upload_duplicate_files, uploads.UPLOAD_DUPLICATE_FILES_DUCKDB),
+    "jsonl_upload_load": (uploads.jsonl_upload_load, uploads.JSONL_UPLOAD_LOAD_DUCKDB),
+    "topic_schema_version_mix": (events.topic_schema_version_mix, events.TOPIC_SCHEMA_VERSION_MIX_DUCKDB),
 }
 
 

@@ -75,3 +75,29 @@ def hybrid_search(docs: DataFrame, queries: DataFrame, k: int = 10, depth: int =
     return top_k(fused, "query_id", "fused", ["asset_key"], k).select(
         F.col("query_id").cast("bigint"), "rank", "asset_key", "fused"
     )
+
+
+def _hash_embeddings_duckdb() -> str:
+    from hearth.plans.catalog import CATALOG_REFRESH_DUCKDB
+
+    return (
+        "WITH docs AS (" + CATALOG_REFRESH_DUCKDB + "), "
+        + r"""
+d AS (SELECT asset_key, regexp_extract_all(lower(concat_ws(' ', table_name, coalesce(table_description, ''),
+             array_to_string(columns, ' '), array_to_string(tags, ' '))), '[\p{L}\p{N}]+') AS t FROM docs),
+tok AS (SELECT asset_key, md5(unnest(t)) AS h FROM d),
+c AS (SELECT asset_key, CAST(CAST('0x' || substr(h, 1, 8) AS UBIGINT) % 64 AS INTEGER) AS i,
+             CASE WHEN substr(h, 9, 1) IN ('0', '1', '2', '3', '4', '5', '6', '7') THEN 1.0 ELSE -1.0 END AS s FROM tok),
+v AS (SELECT asset_key, i, sum(s) AS v FROM c GROUP BY 1, 2),
+n AS (SELECT asset_key, sqrt(sum(v * v)) AS nrm FROM v GROUP BY 1),
+grid AS (SELECT d.asset_key, r.i FROM d CROSS JOIN range(64) AS r(i))
+SELECT g.asset_key,
+       CAST(list(CASE WHEN n.nrm > 0 THEN coalesce(v.v, 0) / n.nrm ELSE 0 END ORDER BY g.i) AS FLOAT[]) AS embedding
+FROM grid g LEFT JOIN v ON v.asset_key = g.asset_key AND v.i = g.i LEFT JOIN n ON n.asset_key = g.asset_key
+GROUP BY g.asset_key
+"""
+    )
+
+
+# DuckDB SQL stating the same result over the stored tables, used as an independent check.
+CATALOG_HASH_EMBEDDINGS_DUCKDB = _hash_embeddings_duckdb()

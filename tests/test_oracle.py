@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from hearth.plans import access, accounts, catalog, embeddings, events, lineage, reports, sales, streams, uploads, workbench
+from hearth.plans import access, accounts, catalog, embeddings, events, lineage, reports, sales, search, streams, uploads, workbench
 
 PAIRS = {
     "region_monthly_revenue": (sales.region_monthly_revenue, sales.REGION_MONTHLY_REVENUE_DUCKDB),
@@ -83,6 +83,7 @@ PAIRS = {
     "upload_duplicate_files": (uploads.upload_duplicate_files, uploads.UPLOAD_DUPLICATE_FILES_DUCKDB),
     "jsonl_upload_load": (uploads.jsonl_upload_load, uploads.JSONL_UPLOAD_LOAD_DUCKDB),
     "topic_schema_version_mix": (events.topic_schema_version_mix, events.TOPIC_SCHEMA_VERSION_MIX_DUCKDB),
+    "catalog_hash_embeddings": (search.catalog_hash_embeddings, search.CATALOG_HASH_EMBEDDINGS_DUCKDB),
 }
 
 

@@ -59,3 +59,33 @@ def query_history_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_top_values_of(df: DataFrame, columns: list[str], k: int = 5) -> DataFrame:
     return top_values(df, columns, k)
+
+
+# DuckDB SQL stating the same profile over the stored tables, used as an independent check.
+PROFILED_COLUMNS = {
+    "query_history": [
+        ("query_id", "bigint"), ("user_name", "string"), ("role", "string"), ("database_name", "string"),
+        ("sql_text", "string"), ("submitted_at", "timestamp"), ("started_at", "timestamp"), ("ended_at", "timestamp"),
+        ("status", "string"), ("rows_returned", "bigint"), ("row_limit", "int"), ("error_message", "string"),
+    ],
+    "report_runs": [
+        ("run_id", "bigint"), ("report_id", "string"), ("kind", "string"), ("scheduled_at", "timestamp"),
+        ("started_at", "timestamp"), ("ended_at", "timestamp"), ("state", "string"), ("observed", "double"),
+        ("error_message", "string"),
+    ],
+}
+
+
+def _duck_text(expr: str, dtype: str) -> str:
+    if dtype == "timestamp":
+        return rf"regexp_replace(strftime({expr}, '%Y-%m-%d %H:%M:%S.%f'), '\.?0+$', '')"
+    return f"CAST({expr} AS VARCHAR)"
+
+
+TABLE_PROFILE_EXACT_DUCKDB = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, {pos} AS position, '{dtype}' AS data_type, "
+    f"count(*) AS n_rows, count(*) - count({col}) AS n_nulls, count(DISTINCT {col}) AS n_distinct, "
+    f"{_duck_text(f'min({col})', dtype)} AS min_value, {_duck_text(f'max({col})', dtype)} AS max_value FROM {table}"
+    for table, cols in PROFILED_COLUMNS.items()
+    for pos, (col, dtype) in enumerate(cols, start=1)
+)

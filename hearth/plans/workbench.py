@@ -427,3 +427,14 @@ STORED_USER_COUNTS_DUCKDB = "SELECT user_name, count(*) AS n_queries, max(submit
 QUERIES_PER_STATUS_DUCKDB = """
 SELECT database_name, status, count(*) AS n FROM query_history WHERE database_name = 'analytics' GROUP BY 1, 2
 """
+
+# RE2 has no look-around, so the bare-number rule runs twice with its boundary characters
+# captured and put back (a match consumes at most one boundary shared with the next number).
+_BARE = r"(^|[^\p{L}\p{N}_])[0-9]+($|[^\p{L}\p{N}_])"
+SQL_TEXT_FINGERPRINT_DUCKDB = rf"""
+WITH a AS (SELECT query_id, regexp_replace(sql_text, '''(?:[^'']|'''')*''', '?', 'g') AS s FROM query_history),
+b AS (SELECT query_id, regexp_replace(s, '--[^\r\n]*', '', 'g') AS s FROM a),
+c AS (SELECT query_id, regexp_replace(regexp_replace(s, '{_BARE}', '\1?\2', 'g'), '{_BARE}', '\1?\2', 'g') AS s FROM b),
+d AS (SELECT query_id, lower(trim(regexp_replace(s, '\s+', ' ', 'g'))) AS fingerprint FROM c)
+SELECT query_id, fingerprint, CAST(length(fingerprint) AS INTEGER) AS n_chars FROM d
+"""

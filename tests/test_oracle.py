@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from hearth.plans import access, accounts, catalog, embeddings, events, lineage, reports, sales, search, streams, uploads, workbench
+from hearth.plans import access, accounts, catalog, embeddings, events, lineage, quality, reports, sales, search, streams, uploads, workbench
 
 PAIRS = {
     "region_monthly_revenue": (sales.region_monthly_revenue, sales.REGION_MONTHLY_REVENUE_DUCKDB),
@@ -84,6 +84,8 @@ PAIRS = {
     "jsonl_upload_load": (uploads.jsonl_upload_load, uploads.JSONL_UPLOAD_LOAD_DUCKDB),
     "topic_schema_version_mix": (events.topic_schema_version_mix, events.TOPIC_SCHEMA_VERSION_MIX_DUCKDB),
     "catalog_hash_embeddings": (search.catalog_hash_embeddings, search.CATALOG_HASH_EMBEDDINGS_DUCKDB),
+    "sql_text_fingerprint": (workbench.sql_text_fingerprint, workbench.SQL_TEXT_FINGERPRINT_DUCKDB),
+    "table_profile_exact": (quality.table_profile_exact, quality.TABLE_PROFILE_EXACT_DUCKDB),
 }
 
 

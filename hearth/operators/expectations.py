@@ -123,7 +123,8 @@ def scan_rules(df: DataFrame, rules: list[Rule], as_of: dt.datetime) -> DataFram
                 elif r.kind == "max":
                     aggs.append(F.max(c).cast("double").alias(f"o{i}"))
                 else:
-                    aggs.append((F.lit(as_of).cast("long") - F.max(c).cast("long")).cast("double").alias(f"o{i}"))
+                    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.max(c))) / F.lit(1_000_000.0)
+                    aggs.append(age.alias(f"o{i}"))
                 obs = F.col(f"o{i}")
             if r.kind == "newest":
                 ok = obs.isNotNull() & (obs <= F.lit(r.params.get("max_age_s")))

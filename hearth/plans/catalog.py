@@ -102,7 +102,7 @@ def graph_nodes(columns: DataFrame, lineage: DataFrame) -> DataFrame:
             F.concat(F.lit("tag://"), F.col("tag")).alias("node_key"), F.lit("tag").alias("label"), F.col("tag").alias("name"), F.lit(4).alias("p")
         ),
     ]
-    known = functools_reduce(parts)
+    known = union_all(parts)
     lineage_keys = lineage.select(F.col("src_key").alias("node_key")).union(lineage.select(F.col("dst_key").alias("node_key"))).distinct()
     tables = latest.select(F.col("asset_key").alias("node_key")).distinct()
     extra = lineage_keys.join(tables, "node_key", "left_anti").select(
@@ -113,7 +113,7 @@ def graph_nodes(columns: DataFrame, lineage: DataFrame) -> DataFrame:
     return picked.select("node_key", F.col("n.label").alias("label"), F.col("n.name").alias("name"))
 
 
-def functools_reduce(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -140,7 +140,7 @@ def graph_edges(columns: DataFrame, lineage: DataFrame) -> DataFrame:
         ),
         lineage.select(F.col("src_key").alias("src"), F.col("dst_key").alias("dst"), "rel"),
     ]
-    return functools_reduce(parts).distinct()
+    return union_all(parts).distinct()
 
 
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:

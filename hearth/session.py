@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -53,8 +54,6 @@ def make_importable(spark: SparkSession) -> None:
     cluster the package is shipped with ``--py-files`` or installed, and here
     the driver's copy is added to the workers' PYTHONPATH.
     """
-    import os
-
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = spark.sparkContext.environment
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]

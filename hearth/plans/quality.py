@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators.expectations import expect_quarantine, expect_suite, load_rules
-from hearth.operators.profile import profile_table, top_values
+from hearth.operators.profile import profile_table
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import read_table
 
@@ -57,10 +57,6 @@ def query_history_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return clean.unionByName(bad).select("query_id", "broken", "ok")
 
 
-def column_top_values_of(df: DataFrame, columns: list[str], k: int = 5) -> DataFrame:
-    return top_values(df, columns, k)
-
-
 # DuckDB SQL stating the same profile over the stored tables, used as an independent check.
 PROFILED_COLUMNS = {
     "query_history": [

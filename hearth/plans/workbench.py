@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearth.functions.text import normalised, sql_fingerprint, table_references
 from hearth.functions.times import millis_between, seconds_between, utc_instant, whole_millis_between
 from hearth.operators.aggregates import exact_percentiles
+from hearth.operators.profile import top_values
 from hearth.operators.windows import neighbours_in_order
 from hearth.session import use_utc, work_dir
 from hearth.sources.ingest import ingest_incremental
@@ -116,14 +117,7 @@ def failed_query_error_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_top_values(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k commonest values of the log's categorical columns, ties by value."""
-    cols = ["user_name", "role", "database_name", "status"]
-    q = query_log(spark, folder).select(*cols)
-    long = q.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("pos", F.row_number().over(w).cast("int")).where(F.col("pos") <= k).select(
-        "column_name", "pos", "value", "n"
-    )
+    return top_values(query_log(spark, folder), ["user_name", "role", "database_name", "status"], k)
 
 
 SAVED_FAILED_QUERIES_SQL = (

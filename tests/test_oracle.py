@@ -146,3 +146,22 @@ def test_matches_duckdb(name, spark, sf001, duck):
     assert len(got) == len(want)
     bad = [(g, w) for g, w in zip(got, want) if not same(g, w)]
     assert not bad, bad[:3]
+
+
+SUBQUERY_SQL = """
+WITH per_user AS (
+  SELECT role, user_name, count(*) AS n FROM query_history GROUP BY role, user_name)
+SELECT p.role, p.user_name, p.n FROM per_user p
+WHERE p.n > (SELECT avg(q.n) FROM per_user q WHERE q.role = p.role)
+  AND p.user_name IN (SELECT user_name FROM query_history WHERE status = 'failed')
+"""
+
+
+def test_correlated_and_in_subqueries_match_duckdb(spark, sf001, duck):
+    from hearth.plans.workbench import sql_query
+    from hearth.sources.tables import load_tables
+
+    load_tables(spark, sf001, ["query_history"])
+    got = rows_of(tuple(r) for r in sql_query(spark, SUBQUERY_SQL).collect())
+    want = rows_of(duck.execute(SUBQUERY_SQL).fetchall())
+    assert got == want and got

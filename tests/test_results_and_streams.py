@@ -103,3 +103,34 @@ def test_create_table_as_is_unlimited_and_replaceable(spark, tmp_path):
     assert first.count() == 250
     again = create_table_as(spark, "ctas_t", "SELECT id FROM ctas_src WHERE id >= :lo", str(tmp_path), {"lo": 200})
     assert again.count() == 50 and spark.table("ctas_t").count() == 50
+
+
+def _land(spark, df, src, tmp_path, name):
+    staged = tmp_path / f"staged-{name}"
+    df.coalesce(1).write.parquet(str(staged))
+    for f in os.listdir(staged):
+        if f.endswith(".parquet"):
+            shutil.copy(staged / f, src / f"{name}-{f}")
+
+
+def test_change_streams_resume_after_stop(spark, sf001, tmp_path):
+    from hearth.streaming.cdc import apply_changes, latest_changes, current_rows, publish_changes
+
+    feed = spark.read.parquet(f"{sf001}/change_feed.parquet")
+    src = tmp_path / "feed"
+    src.mkdir()
+    first, second = feed.randomSplit([0.6, 0.4], seed=3)
+    _land(spark, first, src, tmp_path, "a")
+    out = tmp_path / "out"
+    apply_changes(spark, str(src), feed.schema, str(out / "state"), str(out / "ck"))
+    publish_changes(spark, str(src), feed.schema, str(out / "topic"), str(out / "index"), str(out / "ck2"))
+    _land(spark, second, src, tmp_path, "b")
+    apply_changes(spark, str(src), feed.schema, str(out / "state"), str(out / "ck"))
+    publish_changes(spark, str(src), feed.schema, str(out / "topic"), str(out / "index"), str(out / "ck2"))
+    want = current_rows(latest_changes(feed.select("source_table", "row_key", "seq", "op", "commit_ts", "after")))
+    got = read_current(spark, str(out / "state"))
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    published = spark.read.parquet(str(out / "topic"))
+    seqs = published.select(F.get_json_object("value", "$.seq").cast("long").alias("seq"))
+    assert seqs.distinct().count() == feed.select("seq").distinct().count()
+    assert seqs.count() == seqs.distinct().count()

@@ -170,7 +170,7 @@ def group_ranks(df: DataFrame, group: str, score: str, tiebreak: str, partitions
             F.coalesce(F.sum("_weight").over(before), F.lit(0)).alias("_w_before"),
             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_r_before"),
         )
-        return ids.join(F.broadcast(offsets), [group, "_pid"]).withColumn(
+        return ids.join(offsets, [group, "_pid"]).withColumn(
             "_index", F.col("_r_before") + F.col("_local") - F.col("_start")
         )
 

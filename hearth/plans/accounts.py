@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.money import money_sum
+from hearth.operators.joins import range_join
 from hearth.operators.windows import neighbours_in_order
 from hearth.functions.text import normalised
 from hearth.plans.events import EVENTS_DUCKDB, topic_events
@@ -52,16 +53,25 @@ def account_version_event_counts(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "row_key", "op", F.col("after.account_key").alias("account_key"), F.col("commit_ts").alias("valid_from"),
         F.col("_next.commit_ts").alias("valid_to"),
     ).where((F.col("op") != "d") & F.col("account_key").isNotNull()).drop("op")
-    ev = topic_events(spark, folder).select(F.col("account").alias("account_key"), "event_time", "amount")
-    cond = (
-        (versions["account_key"] == ev["account_key"])
-        & (ev["event_time"] >= versions["valid_from"])
-        & (versions["valid_to"].isNull() | (ev["event_time"] < versions["valid_to"]))
+    ev = topic_events(spark, folder).select(F.col("account").alias("ev_account"), "event_time", "amount")
+    matched = range_join(
+        ev.withColumnRenamed("ev_account", "account_key"),
+        versions.select("seq", "account_key", "valid_from", "valid_to"),
+        "account_key",
+        "event_time",
+        "valid_from",
+        "valid_to",
     )
-    matched = versions.join(ev, cond, "left").groupBy(versions["seq"]).agg(
-        F.count(ev["event_time"]).alias("n_events"), money_sum(ev["amount"]).alias("amount_sum")
+    per_version = matched.groupBy("seq").agg(F.count(F.lit(1)).alias("n_events"), money_sum("amount").alias("amount_sum"))
+    return versions.join(per_version, "seq", "left").select(
+        "seq",
+        "row_key",
+        "account_key",
+        "valid_from",
+        "valid_to",
+        F.coalesce("n_events", F.lit(0)).alias("n_events"),
+        "amount_sum",
     )
-    return versions.join(matched, "seq").select("seq", "row_key", "account_key", "valid_from", "valid_to", "n_events", "amount_sum")
 
 
 def account_activity_360(

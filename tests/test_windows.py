@@ -88,3 +88,27 @@ def test_group_ranks_match_window_functions(spark):
         F.percent_rank().over(w),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_range_join_matches_brute_force(spark):
+    from hearth.operators.joins import range_join
+
+    base = dt.datetime(2026, 3, 1)
+    rnd = random.Random(9)
+    points = [(i, "hot" if i % 3 else "k", base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 5))) for i in range(500)]
+    points.append((999, "hot", base))
+    spans = []
+    t = base
+    for j in range(40):
+        nxt = t + dt.timedelta(minutes=rnd.randrange(30, 400))
+        spans.append((j, "hot", t, nxt if j < 39 else None))
+        t = nxt
+    spans.append((100, "k", base + dt.timedelta(days=1), base + dt.timedelta(days=1)))
+    spans.append((101, "k", base + dt.timedelta(days=2), base + dt.timedelta(days=3)))
+    p = spark.createDataFrame(points, "pid int, key string, t timestamp")
+    s = spark.createDataFrame(spans, "sid int, key string, lo timestamp, hi timestamp")
+    got = sorted((r["pid"], r["sid"]) for r in range_join(p, s, "key", "t", "lo", "hi").select("pid", "sid").collect())
+    want = sorted(
+        (pid, sid) for pid, pk, pt in points for sid, sk, lo, hi in spans if pk == sk and lo <= pt and (hi is None or pt < hi)
+    )
+    assert got == want and want

@@ -372,3 +372,46 @@ allnodes AS (SELECT * FROM n UNION ALL
              SELECT k, 'table', regexp_extract(k, '([^/]*)$', 1), 5 FROM lk WHERE k NOT IN (SELECT asset_key FROM latest))
 SELECT DISTINCT ON (node_key) node_key, label, name FROM allnodes ORDER BY node_key, p, name
 """
+
+
+# Families of column types across source spellings, tried in order on the trimmed,
+# lower-cased type: (family, regular expression).
+TYPE_FAMILIES = [
+    ("integer", r"^(bigint|int8|integer|int|int4|smallint|int2|tinyint|long)$"),
+    ("decimal", r"^(numeric|decimal)(\s*\(.*\))?$"),
+    ("float", r"^(double precision|double|float8|float4|float|real)$"),
+    ("text", r"^(text|string|varchar|character varying|char|character|nvarchar|bpchar)(\s*\(.*\))?$"),
+    ("timestamp", r"^(timestamp|timestamptz|datetime)(\s*\(\d+\))?(\s+with(out)?\s+time\s+zone)?$"),
+    ("date", r"^date$"),
+    ("boolean", r"^(boolean|bool)$"),
+    ("json", r"^(json|jsonb)$"),
+]
+
+
+def type_family(data_type: Column) -> Column:
+    """The normalised family of a raw column type spelling; 'other' when none applies."""
+    t = F.lower(F.trim(data_type))
+    out = F.lit("other")
+    for family, pattern in reversed(TYPE_FAMILIES):
+        out = F.when(t.rlike(pattern), F.lit(family)).otherwise(out)
+    return F.when(data_type.isNotNull(), out)
+
+
+def catalog_type_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extraction and type family: the raw spellings seen and the column entries using them."""
+    rows = catalog_rows(spark, folder).where(F.col("data_type").isNotNull())
+    rows = rows.select("load_id", "data_type", type_family(F.col("data_type")).alias("family"))
+    return rows.groupBy("load_id", "family").agg(
+        F.array_sort(F.collect_set("data_type")).alias("spellings"), F.count(F.lit(1)).alias("n_columns")
+    )
+
+
+CATALOG_TYPE_FAMILIES_DUCKDB = (
+    "WITH t AS (SELECT load_id, data_type, CASE "
+    + " ".join(
+        "WHEN regexp_matches(lower(trim(data_type)), '{}') THEN '{}'".format(pattern.replace("'", "''"), family)
+        for family, pattern in TYPE_FAMILIES
+    )
+    + " ELSE 'other' END AS family FROM catalog_columns WHERE data_type IS NOT NULL) "
+    + "SELECT load_id, family, list_sort(list(DISTINCT data_type)) AS spellings, count(*) AS n_columns FROM t GROUP BY 1, 2"
+)

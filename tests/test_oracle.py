@@ -86,6 +86,7 @@ PAIRS = {
     "catalog_hash_embeddings": (search.catalog_hash_embeddings, search.CATALOG_HASH_EMBEDDINGS_DUCKDB),
     "sql_text_fingerprint": (workbench.sql_text_fingerprint, workbench.SQL_TEXT_FINGERPRINT_DUCKDB),
     "table_profile_exact": (quality.table_profile_exact, quality.TABLE_PROFILE_EXACT_DUCKDB),
+    "catalog_type_families": (catalog.catalog_type_families, catalog.CATALOG_TYPE_FAMILIES_DUCKDB),
 }
 
 

@@ -78,3 +78,14 @@ def test_path_readers_keep_bad_rows(spark, tmp_path):
     js = read_upload_json(spark, str(tmp_path / "b.jsonl")).collect()
     assert {r["account_key"] for r in js} == {"k", None}
     assert {r["account_address_city"] for r in js} == {"c", None}
+
+
+def test_type_families(spark):
+    from hearth.plans.catalog import type_family
+
+    spellings = ["BIGINT", " int8", "numeric(18,2)", "double precision", "varchar(255)", "character varying", "TEXT",
+                 "timestamp without time zone", "timestamptz", "date", "boolean", "jsonb", "uuid", None]
+    df = spark.createDataFrame([(s,) for s in spellings], "t string")
+    got = [r[0] for r in df.select(type_family(F.col("t"))).collect()]
+    assert got == ["integer", "integer", "decimal", "float", "text", "text", "text", "timestamp", "timestamp", "date",
+                   "boolean", "json", "other", None]

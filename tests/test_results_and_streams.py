@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.sources.ingest import ingest_incremental, ingest_upsert
 from hearth.sources.results import ResultNotFound, cached_query, fetch_result, store_result
-from hearth.sources.topic import RECORD_SCHEMA, events_from_records
+from hearth.sources.topic import events_from_records
 from hearth.streaming.cdc import apply_batch, read_current
 from hearth.streaming.ingest import ingest_topic, read_events
 

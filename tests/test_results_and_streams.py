@@ -134,3 +134,21 @@ def test_change_streams_resume_after_stop(spark, sf001, tmp_path):
     seqs = published.select(F.get_json_object("value", "$.seq").cast("long").alias("seq"))
     assert seqs.distinct().count() == feed.select("seq").distinct().count()
     assert seqs.count() == seqs.distinct().count()
+
+
+def test_window_alerts_resume_after_stop(spark, sf001, tmp_path):
+    from hearth.streaming.alerts import commerce_windows, counted_copies, run_window_alert
+
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    cut = records.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
+    src = tmp_path / "in"
+    src.mkdir()
+    _land(spark, records.where(F.col("timestamp") < F.lit(cut)), src, tmp_path, "a")
+    run_window_alert(spark, str(src), commerce_windows, str(tmp_path / "sink"), str(tmp_path / "ck"))
+    _land(spark, records.where(F.col("timestamp") >= F.lit(cut)), src, tmp_path, "b")
+    final = run_window_alert(spark, str(src), commerce_windows, str(tmp_path / "sink"), str(tmp_path / "ck"))
+    batch = commerce_windows(counted_copies(records).dropDuplicates(["event_id"]))
+    assert final.count() == batch.count()
+    assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+    emitted = spark.read.parquet(str(tmp_path / "sink"))
+    assert emitted.count() == emitted.select("window_start").distinct().count()

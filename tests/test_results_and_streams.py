@@ -152,3 +152,22 @@ def test_window_alerts_resume_after_stop(spark, sf001, tmp_path):
     assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
     emitted = spark.read.parquet(str(tmp_path / "sink"))
     assert emitted.count() == emitted.select("window_start").distinct().count()
+
+
+def test_published_changes_round_trip(spark, sf001):
+    import json
+
+    from hearth.plans.streams import account_changes_publish
+
+    feed = {r["seq"]: r for r in spark.read.parquet(f"{sf001}/change_feed.parquet").collect()}
+    out = account_changes_publish(spark, sf001).collect()
+    assert len(out) == len(feed) == len({r["seq"] for r in out})
+    for r in out:
+        src = feed[r["seq"]]
+        value = json.loads(r["value"])
+        assert r["key"] == str(src["row_key"]) and value["op"] == src["op"] and value["seq"] == src["seq"]
+        if src["op"] == "d":
+            assert value["after"] is None
+        else:
+            assert value["after"]["account_key"] == src["after"]["account_key"]
+            assert value["after"]["balance"] == src["after"]["balance"]

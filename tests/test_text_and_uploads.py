@@ -89,3 +89,39 @@ def test_type_families(spark):
     got = [r[0] for r in df.select(type_family(F.col("t"))).collect()]
     assert got == ["integer", "integer", "decimal", "float", "text", "text", "text", "timestamp", "timestamp", "date",
                    "boolean", "json", "other", None]
+
+
+def test_upsert_and_reconcile_match_pandas(spark, sf001):
+    import datetime as dt
+
+    from hearth.plans.accounts import current_accounts, upload_accounts_reconcile
+    from hearth.plans.uploads import upload_csv_rows, uploaded_accounts_upsert, uploads
+
+    rows = upload_csv_rows(spark, sf001).toPandas()
+    files = uploads(spark, sf001).select("path", "modified_at").toPandas()
+    rows = rows.merge(files.rename(columns={"path": "source_path", "modified_at": "version"}), on="source_path")
+    rows = rows[rows["account_key"].notna()]
+    cutoff = dt.datetime(2026, 3, 16)
+    rows["from_batch"] = (rows["version"] >= cutoff).astype(int)
+    rows = rows.sort_values(["account_key", "version", "from_batch", "source_path", "record_no"])
+    want = rows.groupby("account_key").tail(1).set_index("account_key")
+    got = uploaded_accounts_upsert(spark, sf001).toPandas().set_index("account_key")
+    assert sorted(got.index) == sorted(want.index)
+    assert (got.loc[want.index, "source_path"] == want["source_path"]).all()
+    assert (got.loc[want.index, "record_no"] == want["record_no"]).all()
+
+    cur = current_accounts(spark, sf001).toPandas()
+    cur = cur[cur["account_key"].notna()].sort_values("row_key").groupby("account_key").head(1).set_index("account_key")
+
+    def norm(v):
+        return v.strip(" ").lower() if isinstance(v, str) else None
+
+    got_r = {(r["source_path"], r["record_no"]): (r["status"], r["current_plan"]) for r in upload_accounts_reconcile(spark, sf001).collect()}
+    for r in upload_csv_rows(spark, sf001).collect():
+        k = r["account_key"]
+        if k is None or k not in cur.index:
+            expected = ("unknown", None)
+        else:
+            plan = cur.loc[k, "plan"]
+            expected = ("plan_differs" if norm(r["plan"]) != norm(plan) else "match", plan)
+        assert got_r[(r["source_path"], r["record_no"])] == expected

@@ -125,3 +125,47 @@ def test_upsert_and_reconcile_match_pandas(spark, sf001):
             plan = cur.loc[k, "plan"]
             expected = ("plan_differs" if norm(r["plan"]) != norm(plan) else "match", plan)
         assert got_r[(r["source_path"], r["record_no"])] == expected
+
+
+def test_csv_load_matches_python_csv(spark, sf001):
+    import csv
+    import datetime as dt
+    import decimal
+    import io
+
+    import pandas as pd
+
+    files = pd.read_parquet(f"{sf001}/upload_files.parquet")
+    files = files.sort_values("modified_at").groupby("path").tail(1)
+    files = files[files["path"].str.match(r"^uploads/[^/]*/tables/[^/]*\.csv$")]
+    want_good, want_bad = {}, set()
+    for path, content in zip(files["path"], files["content"]):
+        text = bytes(content).decode("utf-8")
+        if text.startswith("\ufeff"):
+            text = text[1:]
+        records = [r for r in csv.reader(io.StringIO(text, newline=""))]
+        header, body = records[0], [r for r in records[1:] if r]
+        for no, rec in enumerate(body, start=1):
+            val = dict(zip(header, rec))
+            ok = len(rec) == len(header)
+            bal, day = val.get("balance", ""), val.get("signup_date", "")
+            if ok and bal:
+                try:
+                    decimal.Decimal(bal)
+                    ok = bal.strip(" ") == bal and not any(c in bal.lower() for c in "einfa")
+                except decimal.InvalidOperation:
+                    ok = False
+            if ok and day:
+                try:
+                    ok = len(day) == 10 and dt.datetime.strptime(day, "%Y-%m-%d") is not None
+                except ValueError:
+                    ok = False
+            if not ok:
+                want_bad.add((path, no))
+                continue
+            want_good[(path, no)] = (val.get("account_key") or None, float(bal) if bal else None, val.get("region") or None)
+    from hearth.plans.uploads import upload_csv_rows
+
+    got = {(r["source_path"], r["record_no"]): (r["account_key"], r["balance"], r["region"]) for r in upload_csv_rows(spark, sf001).collect()}
+    assert got == want_good
+    assert want_bad

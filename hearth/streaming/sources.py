@@ -65,6 +65,15 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> dict | Non
     return query.lastProgress
 
 
+def run_continuously(writer: DataStreamWriter, checkpoint: str, every: str = "1 minute"):
+    """Start a stream that processes new input every `every`; returns the running query.
+
+    Offsets and state live in `checkpoint`, so a restarted query continues
+    after its last committed batch.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
 def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.streaming.sources import file_stream, merge_into_buckets, run_until_caught_up, try_read_parquet
+from hearth.streaming.sources import file_stream, merge_into_buckets, run_continuously, run_until_caught_up, try_read_parquet
 
 KEYS = ["source_table", "row_key"]
 TOPIC = "accounts.changes"
@@ -43,10 +43,20 @@ def apply_batch(batch: DataFrame, target: str) -> None:
     merge_into_buckets(batch.select(*KEYS, "seq", "op", "commit_ts", "after"), target, KEYS, latest_changes)
 
 
-def apply_changes(spark: SparkSession, source: str, schema: T.StructType, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> dict | None:
-    """Run the apply stream until caught up; each micro-batch is merged into `target`."""
+def apply_changes(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
+    """Run the apply stream until caught up (or, with `every`, keep it running); each micro-batch is merged into `target`."""
     changes = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     writer = changes.writeStream.foreachBatch(lambda df, bid: apply_batch(df, target))
+    if every:
+        return run_continuously(writer, checkpoint, every)
     return run_until_caught_up(writer, checkpoint)
 
 
@@ -93,9 +103,21 @@ def publish_batch(batch: DataFrame, batch_id: int, sink: str | Mapping[str, str]
         records.write.mode("append").parquet(sink)
 
 
-def publish_changes(spark: SparkSession, source: str, schema: T.StructType, sink: str, index: str, checkpoint: str, max_files_per_trigger: int | None = None) -> dict | None:
+def publish_changes(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    sink,
+    index: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+):
+    """Run the publishing stream until caught up (or, with `every`, keep it running)."""
     changes = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     writer = changes.writeStream.foreachBatch(lambda df, bid: publish_batch(df, bid, sink, index))
+    if every:
+        return run_continuously(writer, checkpoint, every)
     return run_until_caught_up(writer, checkpoint)
 
 

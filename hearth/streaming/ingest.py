@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.sources.topic import RECORD_SCHEMA, decode_records, dedup_events, quarantined, valid_events
-from hearth.streaming.sources import merge_into_buckets, run_until_caught_up, topic_stream
+from hearth.streaming.sources import merge_into_buckets, run_continuously, run_until_caught_up, topic_stream
 
 EVENT_OUTPUT = [
     "event_id",
@@ -57,10 +57,13 @@ def ingest_topic(
     quarantine_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> dict | None:
-    """Run the ingest stream until it has caught up with `source`."""
+    every: str | None = None,
+):
+    """Run the ingest stream until it has caught up with `source` (or, with `every`, keep it running)."""
     records = topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     writer = records.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, events_path, quarantine_path))
+    if every:
+        return run_continuously(writer, checkpoint, every)
     return run_until_caught_up(writer, checkpoint)
 
 

@@ -171,3 +171,17 @@ def test_published_changes_round_trip(spark, sf001):
         else:
             assert value["after"]["account_key"] == src["after"]["account_key"]
             assert value["after"]["balance"] == src["after"]["balance"]
+
+
+def test_continuous_ingest_processes_new_files(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    src = tmp_path / "live"
+    src.mkdir()
+    _land(spark, records, src, tmp_path, "all")
+    out = tmp_path / "out"
+    query = ingest_topic(spark, str(src), str(out / "events"), str(out / "q"), str(out / "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_events(spark, str(out / "events")).count() == events_from_records(records).count()

@@ -47,3 +47,12 @@ def test_events_match_topic_table(spark, sf001):
     ev = events_from_records(records)
     assert ev.count() == ev.select("event_id").distinct().count()
     assert ev.where(F.col("event_time").isNull() | F.col("account").isNull()).count() == 0
+
+
+def test_valid_plus_quarantined_is_every_record(spark, data_root):
+    from hearth.sources.topic import valid_events
+
+    for which in ("sf0.01", "odd"):
+        records = spark.read.parquet(f"{data_root}/{which}/topic_records.parquet")
+        dec = decode_records(records)
+        assert valid_events(dec).count() + quarantined(dec).count() == records.count()

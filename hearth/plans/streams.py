@@ -27,7 +27,14 @@ def topic_ingest_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic records into the clean events table (bad records quarantined)."""
     use_utc(spark)
     out = work_dir(spark, "topic_ingest")
-    ingest_topic(spark, table_path(folder, "topic_records"), f"{out}/events", f"{out}/quarantine", f"{out}/_checkpoint")
+    ingest_topic(
+        spark,
+        table_path(folder, "topic_records"),
+        f"{out}/events",
+        f"{out}/quarantine",
+        f"{out}/_checkpoint",
+        progress_path=f"{out}/progress",
+    )
     return read_events(spark, f"{out}/events")
 
 

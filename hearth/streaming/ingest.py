@@ -36,9 +36,27 @@ def _reduce_events(df: DataFrame) -> DataFrame:
     return dedup_events(df, keep_coordinates=True)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, events_path: str, quarantine_path: str) -> None:
-    """Apply one micro-batch of raw records to the events and quarantine tables."""
+def _reduce_progress(df: DataFrame) -> DataFrame:
+    return df.groupBy("topic", "partition").agg(
+        F.max("max_offset").alias("max_offset"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+
+
+def ingest_batch(
+    batch: DataFrame, batch_id: int, events_path: str, quarantine_path: str, progress_path: str | None = None
+) -> None:
+    """Apply one micro-batch of raw records to the events, quarantine and progress tables.
+
+    The progress table keeps, per topic partition, the highest offset and the
+    broker time span read so far (merged idempotently, so a replayed batch
+    changes nothing); a consumer that restarts elsewhere resumes after it.
+    """
     decoded = decode_records(batch).checkpoint()
+    if progress_path:
+        seen = decoded.groupBy("topic", "partition").agg(
+            F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+        )
+        merge_into_buckets(seen, progress_path, ["topic", "partition"], _reduce_progress, buckets=8)
     (
         quarantined(decoded)
         .withColumn("batch_id", F.lit(batch_id))
@@ -58,10 +76,13 @@ def ingest_topic(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
+    progress_path: str | None = None,
 ):
     """Run the ingest stream until it has caught up with `source` (or, with `every`, keep it running)."""
     records = topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
-    writer = records.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, events_path, quarantine_path))
+    writer = records.writeStream.foreachBatch(
+        lambda df, bid: ingest_batch(df, bid, events_path, quarantine_path, progress_path)
+    )
     if every:
         return run_continuously(writer, checkpoint, every)
     return run_until_caught_up(writer, checkpoint)
@@ -70,3 +91,8 @@ def ingest_topic(
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
     """The clean events table written by the ingest stream."""
     return spark.read.parquet(events_path).select(*EVENT_OUTPUT)
+
+
+def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
+    """Per topic partition: highest offset and broker time span ingested so far."""
+    return spark.read.parquet(progress_path).select("topic", "partition", "max_offset", "first_ts", "last_ts")

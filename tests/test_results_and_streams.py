@@ -66,13 +66,19 @@ def test_topic_ingest_resumes_after_stop(spark, sf001, tmp_path):
 
     land(first, "part1")
     out = tmp_path / "out"
-    ingest_topic(spark, str(src), str(out / "events"), str(out / "q"), str(out / "ck"))
+    ingest_topic(spark, str(src), str(out / "events"), str(out / "q"), str(out / "ck"), progress_path=str(out / "p"))
     land(second, "part2")
-    ingest_topic(spark, str(src), str(out / "events"), str(out / "q"), str(out / "ck"))
+    ingest_topic(spark, str(src), str(out / "events"), str(out / "q"), str(out / "ck"), progress_path=str(out / "p"))
     got = read_events(spark, str(out / "events"))
     want = events_from_records(records)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+    from hearth.plans.events import topic_partition_offsets
+    from hearth.streaming.ingest import read_progress
+
+    progress = read_progress(spark, str(out / "p"))
+    expected = topic_partition_offsets(spark, sf001).select("topic", "partition", "max_offset", "first_ts", "last_ts")
+    assert progress.exceptAll(expected).count() == 0 and expected.exceptAll(progress).count() == 0
 
 
 def test_change_apply_reapply_and_tombstones(spark, tmp_path):

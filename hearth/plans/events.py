@@ -172,7 +172,12 @@ def event_distinct_accounts_approx(spark: SparkSession, folder: str) -> DataFram
 
 
 def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic partition: highest offset, distinct offsets read and broker time span."""
+    """Per topic partition: highest offset, distinct offsets read and broker time span.
+
+    The ingest stream keeps its source offsets in its checkpoint and the same
+    highest offsets and time spans in its progress table, so a restart resumes
+    after `max_offset` of each partition.
+    """
     use_utc(spark)
     rec = read_table(spark, folder, "topic_records")
     return rec.groupBy("topic", "partition").agg(

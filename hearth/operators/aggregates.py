@@ -35,25 +35,24 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequen
         F.percentile_approx("_v", probes, SKETCH_ACCURACY).alias("_q"),
     )
     small = F.col("_n") <= SMALL_GROUP
-    brackets = sketch.select(
+    k = len(ps)
+    bounds = sketch.select(
         *keys,
         "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_p"),
-                        F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias("_lo"),
-                        F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias("_hi"),
-                    )
-                    for i in range(len(ps))
-                ]
-            )
-        ).alias("_b"),
-    ).select(*keys, "_n", "_b._p", "_b._lo", "_b._hi")
-    tagged = data.join(brackets, keys)
-    below = tagged.groupBy(*keys, "_p").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        F.array(*[F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]) for i in range(k)]).alias("_los"),
+        F.array(*[F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]) for i in range(k)]).alias("_his"),
+    )
+    # One bounds row per group: every value meets its group's brackets once.
+    tagged = data.join(bounds, keys)
+    below = tagged.groupBy(*keys).agg(
+        F.array(*[F.count_if(F.col("_v") < F.col("_los")[i]) for i in range(k)]).alias("_below_all")
+    )
+    hits = F.filter(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: (F.col("_v") >= F.element_at("_los", i + 1)) & (F.col("_v") <= F.element_at("_his", i + 1)),
+    )
+    inside = tagged.select(*keys, "_n", "_v", F.explode(hits).alias("_p"))
+    below = below.select(*keys, F.posexplode("_below_all").alias("_p", "_below"))
     w = Window.partitionBy(*keys, "_p").orderBy("_v")
     ranked = inside.select(
         *keys, "_p", "_n", "_v", (F.row_number().over(w) - 1).alias("_i"), F.lead("_v").over(w).alias("_next")

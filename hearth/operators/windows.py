@@ -155,6 +155,9 @@ def group_ranks(df: DataFrame, group: str, score: str, tiebreak: str, partitions
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read several times (rows, distinct values, group sizes, range
+    # sampling): store it once in the checkpoint folder instead of recomputing it.
+    df = df.checkpoint()
 
     def positions(frame: DataFrame, order: list, weight: str | None) -> DataFrame:
         ordered = frame.repartitionByRange(n, *order).sortWithinPartitions(*order)

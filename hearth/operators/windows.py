@@ -32,6 +32,8 @@ def running_and_trailing_totals(
     time in [time - trailing_seconds, time], rows at the same instant included.
     `tiebreak` must be unique per row.
     """
+    # The input feeds the rows, their probes and the final join: store it once.
+    df = df.checkpoint()
     v = F.col(value).cast(SUM_TYPE)
     rows = df.select(
         F.col(key).alias("_k"),

@@ -25,6 +25,8 @@ def range_join(
     (key, bucket), so a point meets only the intervals of its own bucket.
     `how` is the join type with the points on the left.
     """
+    # The points are read twice (their last time, then the join): store them once.
+    points = points.checkpoint()
     horizon = points.agg(F.max(time).alias("_hi")).first()["_hi"]
     hi = F.lit(horizon).cast("timestamp")
     last = F.least(F.coalesce(F.col(end), hi), hi)

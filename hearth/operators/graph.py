@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.session import stored
+
 
 def distinct_edges(edges: DataFrame, src: str = "src_key", dst: str = "dst_key") -> DataFrame:
     """(src, dst) pairs, repeats ignored."""
@@ -50,7 +52,7 @@ def reachable_pairs(
             .distinct()
         )
     depth = 1
-    frontier = frontier.withColumn("depth", F.lit(depth)).checkpoint()
+    frontier = stored(frontier.withColumn("depth", F.lit(depth)))
     found = frontier
     while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
         depth += 1
@@ -60,7 +62,7 @@ def reachable_pairs(
             .distinct()
             .join(found.select("source", "node"), ["source", "node"], "left_anti")
         )
-        frontier = nxt.withColumn("depth", F.lit(depth)).checkpoint()
+        frontier = stored(nxt.withColumn("depth", F.lit(depth)))
         found = found.unionByName(frontier)
     return found
 
@@ -91,7 +93,7 @@ def all_pairs_shortest(edges: DataFrame) -> DataFrame:
     shortens no path.  Same result as `reachable_pairs(edges)`.
     """
     pairs = edges.select(F.col("src").alias("source"), F.col("dst").alias("node")).distinct().withColumn("depth", F.lit(1))
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     size, total = pairs.agg(F.count(F.lit(1)), F.coalesce(F.sum("depth"), F.lit(0))).first()
     while True:
         left = pairs.alias("l")
@@ -99,7 +101,7 @@ def all_pairs_shortest(edges: DataFrame) -> DataFrame:
         longer = left.join(right, F.col("l.node") == F.col("r.source")).select(
             F.col("l.source").alias("source"), F.col("r.node").alias("node"), (F.col("l.depth") + F.col("r.depth")).alias("depth")
         )
-        merged = pairs.unionByName(longer).groupBy("source", "node").agg(F.min("depth").cast("int").alias("depth")).checkpoint()
+        merged = stored(pairs.unionByName(longer).groupBy("source", "node").agg(F.min("depth").cast("int").alias("depth")))
         new_size, new_total = merged.agg(F.count(F.lit(1)), F.coalesce(F.sum("depth"), F.lit(0))).first()
         pairs = merged
         if new_size == size and new_total == total:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.session import stored
+
 
 def range_join(
     points: DataFrame,
@@ -26,7 +28,7 @@ def range_join(
     `how` is the join type with the points on the left.
     """
     # The points are read twice (their last time, then the join): store them once.
-    points = points.checkpoint()
+    points = stored(points)
     horizon = points.agg(F.max(time).alias("_hi")).first()["_hi"]
     hi = F.lit(horizon).cast("timestamp")
     last = F.least(F.coalesce(F.col(end), hi), hi)

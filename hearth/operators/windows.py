@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.session import stored
+
 SUM_TYPE = "decimal(38,10)"
 
 
@@ -33,7 +35,7 @@ def running_and_trailing_totals(
     `tiebreak` must be unique per row.
     """
     # The input feeds the rows, their probes and the final join: store it once.
-    df = df.checkpoint()
+    df = stored(df)
     v = F.col(value).cast(SUM_TYPE)
     rows = df.select(
         F.col(key).alias("_k"),
@@ -159,7 +161,7 @@ def group_ranks(df: DataFrame, group: str, score: str, tiebreak: str, partitions
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The input is read several times (rows, distinct values, group sizes, range
     # sampling): store it once in the checkpoint folder instead of recomputing it.
-    df = df.checkpoint()
+    df = stored(df)
 
     def positions(frame: DataFrame, order: list, weight: str | None) -> DataFrame:
         ordered = frame.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_session(master: str = "local[8]", partitions: int = 8, app: str = "hearth") -> SparkSession:
@@ -59,3 +59,9 @@ def make_importable(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written to the cluster's checkpoint folder (reliable checkpoint), cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

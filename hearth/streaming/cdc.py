@@ -12,6 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from hearth.session import stored
 from pyspark.sql import types as T
 
 from hearth.streaming.sources import file_stream, merge_into_buckets, run_continuously, run_until_caught_up, try_read_parquet
@@ -83,7 +85,7 @@ def publish_batch(batch: DataFrame, batch_id: int, sink: str | Mapping[str, str]
     republishes on replay (at least once) and never loses a record.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["seq"]).checkpoint()
+    fresh = stored(batch.dropDuplicates(["seq"]))
     touched = merge_into_buckets(
         fresh.select("seq", F.lit(batch_id).alias("first_batch")),
         index,

@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.session import stored
+
 from hearth.sources.topic import RECORD_SCHEMA, decode_records, dedup_events, quarantined, valid_events
 from hearth.streaming.sources import merge_into_buckets, run_continuously, run_until_caught_up, topic_stream
 
@@ -51,7 +53,7 @@ def ingest_batch(
     broker time span read so far (merged idempotently, so a replayed batch
     changes nothing); a consumer that restarts elsewhere resumes after it.
     """
-    decoded = decode_records(batch).checkpoint()
+    decoded = stored(decode_records(batch))
     if progress_path:
         seen = decoded.groupBy("topic", "partition").agg(
             F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")

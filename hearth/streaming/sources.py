@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearth.session import stored
+
 
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -95,7 +97,7 @@ def merge_into_buckets(updates: DataFrame, target: str, keys: list[str], reduce,
     reapplying a batch after a failure changes nothing.
     """
     spark = updates.sparkSession
-    upd = updates.withColumn("bucket", bucket_of(keys, buckets)).checkpoint()
+    upd = stored(updates.withColumn("bucket", bucket_of(keys, buckets)))
     touched = sorted(r["bucket"] for r in upd.select("bucket").distinct().collect())
     if not touched:
         return []
@@ -103,7 +105,7 @@ def merge_into_buckets(updates: DataFrame, target: str, keys: list[str], reduce,
     combined = upd.drop("bucket")
     if existing is not None:
         combined = existing.where(F.col("bucket").isin(touched)).drop("bucket").unionByName(combined)
-    merged = reduce(combined).withColumn("bucket", bucket_of(keys, buckets)).checkpoint()
+    merged = stored(reduce(combined).withColumn("bucket", bucket_of(keys, buckets)))
     (
         merged.repartition("bucket")
         .write.mode("overwrite")

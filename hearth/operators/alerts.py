@@ -43,11 +43,9 @@ def alert_evaluate(events: DataFrame, rules: DataFrame, as_of: dt.datetime) -> D
     ``observed <comparator> threshold`` holds, else ``ok``.
     """
     spark = events.sparkSession
-    active = rules.where(F.col("active"))
-    n_rules = active.count()
-    if n_rules > MAX_RULES:
-        raise ValueError(f"{n_rules} active rules; at most {MAX_RULES} are evaluated in one scan")
-    rule_rows = active.collect()
+    rule_rows = rules.where(F.col("active")).limit(MAX_RULES + 1).collect()
+    if len(rule_rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} active rules; at most {MAX_RULES} are evaluated in one scan")
     fields = set(events.columns)
     matches = F.array_compact(
         F.array(*[F.when(_rule_condition(r, as_of, fields), F.lit(r["rule_id"])) for r in rule_rows])

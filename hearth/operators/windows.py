@@ -167,6 +167,7 @@ def group_ranks(df: DataFrame, group: str, score: str, tiebreak: str, partitions
         ordered = frame.repartitionByRange(n, *order).sortWithinPartitions(*order)
         ids = ordered.withColumn("_id", F.monotonically_increasing_id())
         ids = ids.withColumn("_pid", F.shiftright("_id", 33)).withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+        ids = stored(ids)  # both uses below must see one and the same dealing of rows to partitions
         w = F.col(weight) if weight else F.lit(1)
         parts = ids.groupBy(group, "_pid").agg(F.min("_local").alias("_start"), F.sum(w).alias("_weight"), F.count(F.lit(1)).alias("_rows"))
         before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

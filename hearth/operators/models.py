@@ -37,10 +37,10 @@ def model_embed(df: DataFrame, text_col: str, load_encoder: Callable[[], Encoder
 
 
 def model_generate(df: DataFrame, prompt_col: str, load_model: Callable[[], Generator]) -> DataFrame:
-    """`df` with ``answer`` and ``error``: the model is called once per distinct prompt."""
+    """`df` with ``answer`` and ``error``: the model is called once per distinct prompt; a null prompt is an error."""
     make_importable(df.sparkSession)
     keyed = df.withColumn("_prompt_key", F.sha2(F.col(prompt_col), 256))
-    prompts = keyed.select("_prompt_key", F.col(prompt_col).alias("_prompt")).dropDuplicates(["_prompt_key"])
+    prompts = keyed.select("_prompt_key", F.col(prompt_col).alias("_prompt")).where("_prompt_key is not null").dropDuplicates(["_prompt_key"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load_model()
@@ -56,4 +56,5 @@ def model_generate(df: DataFrame, prompt_col: str, load_model: Callable[[], Gene
             yield pd.DataFrame({"_prompt_key": pdf["_prompt_key"], "answer": answers, "error": errors})
 
     answered = prompts.mapInPandas(run, "_prompt_key string, answer string, error string")
-    return keyed.join(answered, "_prompt_key").drop("_prompt_key")
+    out = keyed.join(answered, "_prompt_key", "left")
+    return out.withColumn("error", F.when(F.col("_prompt_key").isNull(), F.lit("null prompt")).otherwise(F.col("error"))).drop("_prompt_key")

@@ -12,9 +12,11 @@ PLAIN_DECIMAL = "decimal(38,18)"
 def as_text(c: Column, dtype: T.DataType) -> Column:
     """A value as text: numbers in plain decimal, timestamps as yyyy-MM-dd HH:mm:ss[.fraction] (UTC)."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        plain = F.regexp_replace(F.regexp_replace(c.cast(PLAIN_DECIMAL).cast("string"), r"0+$", ""), r"\.$", ".0")
+        plain = F.regexp_replace(F.regexp_replace(c.try_cast(PLAIN_DECIMAL).cast("string"), r"0+$", ""), r"\.$", ".0")
         scientific = (F.abs(c) >= 1e7) | ((F.abs(c) < 1e-3) & (c != 0))
-        return F.when(scientific, plain).otherwise(c.cast("string"))
+        large = F.format_string("%.0f.0", c.cast("double"))
+        finite = F.abs(c) < float("inf")  # not so for infinities and NaN
+        return F.when(finite & (F.abs(c) >= 1e19), large).when(finite & scientific, plain).otherwise(c.cast("string"))
     if isinstance(dtype, (T.DecimalType,)):
         return c.cast("string")
     return c.cast("string")

@@ -242,12 +242,14 @@ def _durations(spark: SparkSession, folder: str) -> DataFrame:
 def query_latency_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per role: mean, sample deviation and variance, exact percentiles, correlation with rows."""
     d = _durations(spark, folder)
+    rows = F.col("rows_returned").cast("double")
+    both = F.when(rows.isNotNull(), F.col("d"))  # durations with a row count
     moments = d.groupBy("role").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("d").alias("mean_ms"),
         F.stddev_samp("d").alias("stddev_ms"),
         F.var_samp("d").alias("var_ms"),
-        F.corr("d", F.col("rows_returned").cast("double")).alias("corr_rows"),
+        F.try_divide(F.covar_pop(both, rows), F.stddev_pop(both) * F.stddev_pop(rows)).alias("corr_rows"),
     )
     pct = exact_percentiles(d, ["role"], "d", [0.5, 0.9, 0.99], ["p50_ms", "p90_ms", "p99_ms"])
     return moments.join(pct, "role").select(

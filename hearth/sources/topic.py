@@ -108,7 +108,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         "timestamp",
         "_text",
         "_is_object",
-        F.col("_sid").cast("int").alias("schema_id"),
+        F.col("_sid").try_cast("int").alias("schema_id"),
         pick("event_id").alias("event_id"),
         pick("account").alias("account"),
         pick("kind").alias("kind"),

@@ -1,6 +1,6 @@
 """Threshold alert rules evaluated together in one scan of the events.
 
-Rules are a small table brought to the driver (their number is checked); each
+Rules are brought to the driver and evaluated in blocks, one scan for each; each
 becomes a boolean Column.  Every event is tagged with the rules it matches and
 exploded only over those, then one grouped aggregate per rule_id gives all
 metrics at once.  No notification is ever sent: the result is the outcome log.
@@ -9,11 +9,13 @@ metrics at once.  No notification is ever sent: the result is the outcome log.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 10_000
+#: Rules evaluated in one scan of the events.
+RULES_PER_SCAN = 500
 METRICS = ("count", "sum", "avg", "min", "max", "count_distinct")
 COMPARATORS = {
     ">": lambda o, t: o > t,
@@ -42,10 +44,14 @@ def alert_evaluate(events: DataFrame, rules: DataFrame, as_of: dt.datetime) -> D
     state is ``no_data`` when the metric is null, ``firing`` when
     ``observed <comparator> threshold`` holds, else ``ok``.
     """
+    active = rules.where(F.col("active")).collect()
+    blocks = [active[at : at + RULES_PER_SCAN] for at in range(0, len(active), RULES_PER_SCAN)] or [[]]
+    return functools.reduce(DataFrame.unionByName, [_evaluate(events, block, as_of) for block in blocks])
+
+
+def _evaluate(events: DataFrame, rule_rows: list, as_of: dt.datetime) -> DataFrame:
+    """The outcomes of one block of rules, from one scan of the events."""
     spark = events.sparkSession
-    rule_rows = rules.where(F.col("active")).limit(MAX_RULES + 1).collect()
-    if len(rule_rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} active rules; at most {MAX_RULES} are evaluated in one scan")
     fields = set(events.columns)
     matches = F.array_compact(
         F.array(*[F.when(_rule_condition(r, as_of, fields), F.lit(r["rule_id"])) for r in rule_rows])

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 ROW_KINDS = ("not_null", "range", "in_set", "pattern", "length", "pair_le")
 AGG_KINDS = ("row_count", "mean", "max", "newest")
-MAX_RULES = 10_000
+#: Value and aggregate rules of one table evaluated in one scan.
+RULES_PER_SCAN = 50
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,8 @@ class Rule:
 
 
 def load_rules(template: DataFrame) -> list[Rule]:
-    """The rule template (small, checked) as Rule objects."""
-    rows = template.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules")
+    """The rule template as Rule objects."""
+    rows = template.collect()
     return [
         Rule(r["rule_id"], r["dataset"], r["kind"], tuple(r["columns"] or ()), json.loads(r["params_json"] or "{}"), float(r["tolerance"]))
         for r in rows
@@ -168,9 +167,8 @@ def expect_suite(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date
         by_table.setdefault(r.dataset, []).append(r)
     for name, rs in by_table.items():
         df = tables[name]
-        scanned = scan_rules(df, [r for r in rs if r.kind in ROW_KINDS + AGG_KINDS], as_of)
-        if scanned is not None:
-            parts.append(scanned)
+        simple = [r for r in rs if r.kind in ROW_KINDS + AGG_KINDS]
+        parts += [scan_rules(df, simple[at : at + RULES_PER_SCAN], as_of) for at in range(0, len(simple), RULES_PER_SCAN)]
         for r in rs:
             if r.kind == "unique":
                 parts.append(unique_rule(df, r))

@@ -8,25 +8,19 @@ from pyspark.sql import functions as F
 from hearth.functions.money import money_sum
 from hearth.sources.tables import PLATFORM_TABLES, load_tables, read_table
 
-MAX_WILDCARD_ROLES = 10_000
-
 
 def role_view(df: DataFrame, grants: DataFrame, column: str, visible: list[str]) -> DataFrame:
     """(role, *visible) rows each role may see: a grant's value equals `column` exactly, or is '*'.
 
-    Exact grants are an equi-join on the value; roles holding '*' (a bounded
-    list, checked) are attached to every row as a literal array, so there is
-    no cross join.  A null value grants nothing; repeated grants add nothing.
+    Exact grants are an equi-join on the value; roles holding '*' are
+    one array from a scalar subquery, added to every row, so there is no cross join.  A null value grants nothing; repeated grants add nothing.
     Not a security boundary for anyone who can read the files.
     """
     g = grants.where(F.col("value").isNotNull()).select("role", "value").distinct()
-    wildcard = [r["role"] for r in g.where(F.col("value") == "*").select("role").distinct().limit(MAX_WILDCARD_ROLES + 1).collect()]
-    if len(wildcard) > MAX_WILDCARD_ROLES:
-        raise ValueError("too many roles with an all-rows grant")
+    wildcard = g.where(F.col("value") == "*").agg(F.sort_array(F.collect_set("role")).alias("roles"))
     by_value = g.where(F.col("value") != "*").groupBy("value").agg(F.collect_set("role").alias("_roles"))
     rows = df.join(by_value, df[column] == by_value["value"], "left")
-    everyone = F.array(*[F.lit(r) for r in sorted(wildcard)]) if wildcard else F.array().cast("array<string>")
-    roles = F.array_distinct(F.concat(F.coalesce(F.col("_roles"), F.array().cast("array<string>")), everyone))
+    roles = F.array_distinct(F.concat(F.coalesce(F.col("_roles"), F.array().cast("array<string>")), wildcard.scalar()))
     return rows.select(F.explode(roles).alias("role"), *[df[c] for c in visible])
 
 

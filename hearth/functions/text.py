@@ -38,7 +38,7 @@ def table_references(sql: Column) -> Column:
 
 def tokens(text: Column) -> Column:
     """Lower-cased maximal runs of Unicode letters and digits, in order."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0), F.lower)
 
 
 def normalised(col: Column) -> Column:

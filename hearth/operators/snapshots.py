@@ -24,8 +24,8 @@ def write_run(df: DataFrame, target: str, partition_by: list[str]) -> None:
 
 
 def report_snapshot(df: DataFrame, target: str, run_date: dt.date) -> None:
-    """Store one day's run of a report under ``run_date``; a rerun replaces only that day."""
-    write_run(df.withColumn("run_date", F.lit(run_date)), target, ["run_date"])
+    """Store one day's run of a report under ``run_date``; a rerun, even one without rows, replaces only that day."""
+    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/run_date={run_date.isoformat()}")
 
 
 def log_prune(log: DataFrame, time_col: str, as_of: dt.datetime, keep_days: int, snapshots: str) -> str:

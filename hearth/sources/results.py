@@ -80,7 +80,7 @@ def create_table_as(spark: SparkSession, name: str, sql: str, location: str, arg
 
 def cache_key(sql: str, args: Mapping[str, Any] | None, role: str) -> str:
     """Digest of the statement, its bound arguments and the caller's role."""
-    payload = json.dumps({"sql": sql, "args": {k: str(v) for k, v in (args or {}).items()}, "role": role}, sort_keys=True)
+    payload = json.dumps({"sql": sql, "args": {k: [type(v).__name__, str(v)] for k, v in (args or {}).items()}, "role": role}, sort_keys=True)
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()
 
 

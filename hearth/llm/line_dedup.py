@@ -17,6 +17,8 @@ MIN_CHARS = 40
 LENGTH_STEP = 16
 #: Candidate lines are sent to all tasks only up to this number; a row takes under 100 bytes.
 BROADCAST_ROWS = 500_000
+#: Characters after which the comparison of two lines is given up if they are too far apart by then.
+OPENING = 12
 _BITS = 62
 
 
@@ -47,24 +49,24 @@ def _let(value: Column, body) -> Column:
 
 def _unlike(a: Column, b: Column) -> Column:
     """Both strings from their first different character on."""
-    steps = F.array(*[F.lit(1 << p) for p in range(20, -1, -1)])
-    same = F.aggregate(steps, F.lit(0), lambda n, s: F.when(F.substring(a, n + 1, s) == F.substring(b, n + 1, s), n + s).otherwise(n))
+    steps = lambda top: F.array(*[F.lit(1 << p) for p in range(top, -1, -1)])
+    scale = F.when(F.length(a) < 1 << 10, steps(9)).otherwise(steps(30))
+    same = F.aggregate(scale, F.lit(0), lambda n, s: F.when(F.substring(a, n + 1, s) == F.substring(b, n + 1, s), n + s).otherwise(n))
     return _let(same, lambda n: F.struct(F.substring(a, n + 1, F.length(a)).alias("a"), F.substring(b, n + 1, F.length(b)).alias("b")))
 
 
-def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
-    """Whether two strings lie within `edits` edits, by a banded bit-parallel pass over what differs.
+def _reached(a: Column, b: Column, edits: int) -> Column:
+    """Diagonals of the band that are reached at the end of `b` with `edits` edits, as bits.
 
-    Common beginnings and endings are cut off first.  Then one number per count of edits holds a bit for
-    each diagonal of the band (2 * edits + 1) that can be reached with that many edits, and each character
-    moves all diagonals at once.
+    One number per count of edits has a bit for each diagonal (2 * edits + 1 of them), and each character of
+    `b` moves all diagonals at once.
     """
     width = 2 * edits + 1
     full = (1 << width) - 1
 
-    def banded(x: Column) -> Column:
+    def banded(chars: Column) -> Column:
         def matches(char: Column, at: Column) -> Column:
-            hits = [F.when(F.get(x["a"], at + (d - edits)) == char, F.lit(1 << d)).otherwise(F.lit(0)) for d in range(width)]
+            hits = [F.when(F.get(chars["a"], at + (d - edits)) == char, F.lit(1 << d)).otherwise(F.lit(0)) for d in range(width)]
             return sum(hits[1:], hits[0])
 
         def advance(state: Column, match: Column) -> Column:
@@ -76,14 +78,26 @@ def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
             return F.struct(*[m.alias(f"e{e}") for e, m in enumerate(moved)])
 
         start = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits & full).alias(f"e{e}") for e in range(edits + 1)])
-        end = F.size(x["a"]) - F.size(x["b"]) + edits
-        last = F.aggregate(F.transform(x["b"], matches), start, advance, lambda s: s[f"e{edits}"])
-        return _let(last, lambda bits: F.call_function("shiftright", bits, end).bitwiseAND(F.lit(1)) == 1)
+        return F.aggregate(F.transform(chars["b"], matches), start, advance, lambda s: s[f"e{edits}"])
 
     chars = lambda s: F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0))
+    return _let(F.struct(chars(a).alias("a"), chars(b).alias("b")), banded)
+
+
+def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
+    """Whether two strings lie within `edits` edits, by a banded bit-parallel pass over what differs.
+
+    Common beginnings and endings are cut off first.  Unlike strings leave the band after a few characters, so
+    the pass goes over the first ones alone before it goes over all.
+    """
+    def differing(t: Column) -> Column:
+        opening = _reached(F.substring(t["a"], 1, OPENING + edits), F.substring(t["b"], 1, OPENING), edits)
+        end = F.length(t["a"]) - F.length(t["b"]) + edits
+        whole = F.call_function("shiftright", _reached(t["a"], t["b"], edits), end).bitwiseAND(F.lit(1)) == 1
+        return F.when(opening == 0, F.lit(False)).otherwise(whole)
+
     tails = _let(_unlike(a, b), lambda t: _unlike(F.reverse(t["a"]), F.reverse(t["b"])))
-    differing = _let(tails, lambda t: F.struct(chars(t["a"]).alias("a"), chars(t["b"]).alias("b")))
-    return F.when(F.abs(F.length(a) - F.length(b)) > edits, F.lit(False)).otherwise(_let(differing, banded))
+    return F.when(F.abs(F.length(a) - F.length(b)) > edits, F.lit(False)).otherwise(_let(tails, differing))
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -122,9 +136,8 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     stays null with no lines; rows that share a doc_id count as one document; an empty table gives an empty
     result.
     """
-    distinct = stored(
-        _lines(docs, min_chars).groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("at"), F.first(segment_keys(F.col("line"), edits)).alias("keys"))
-    )
+    filed = _lines(docs, min_chars).select("id", "doc", "pos", segment_keys(F.col("line"), edits).alias("keys"))
+    distinct = stored(filed.groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("at"), F.first("keys").alias("keys")))
     groups = components(_similar(docs, distinct, edits, min_chars))
     places = groups.join(distinct.select("id", "at"), F.col("node") == F.col("id"))
     later = places.withColumn("first", F.min("at").over(Window.partitionBy("component"))).where("at != first")

@@ -7,62 +7,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
-# Groups up to this size are bracketed by their whole range (they are small enough to sort).
-SMALL_GROUP = 4 * SKETCH_ACCURACY
+from hearth.session import stored
+
+# Parts that each group's values are dealt over, in order; each is sorted by a task of its own.
+PARTS = 128
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact percentiles per group, interpolating linearly at position p * (n - 1).
 
-    A group's values are never gathered in one place.  A quantile sketch
-    (rank error at most n / SKETCH_ACCURACY) brackets each wanted position
-    between two values; one aggregate counts the rows below each bracket, and
-    only the rows inside a bracket (about 4n / SKETCH_ACCURACY of them, or a
-    whole group of at most SMALL_GROUP rows) are sorted to read off the exact
-    order statistics.
+    Equal values are counted first.  A quantile sketch cuts each group's
+    different values into PARTS ranges of about equal size, so no task sorts a
+    whole group; running counts within a range, moved on by the rows of the
+    ranges before it, give every value its exact positions.  The sketch only
+    balances the work: the result does not depend on its error.
     """
     keys = list(keys)
-    eps = 2.0 / SKETCH_ACCURACY
     data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    probes = []
-    for p in ps:
-        probes += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", probes, SKETCH_ACCURACY).alias("_q"),
-    )
-    small = F.col("_n") <= SMALL_GROUP
-    k = len(ps)
-    bounds = sketch.select(
-        *keys,
-        "_n",
-        F.array(*[F.when(small, F.col("_min")).otherwise(F.col("_q")[2 * i]) for i in range(k)]).alias("_los"),
-        F.array(*[F.when(small, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]) for i in range(k)]).alias("_his"),
-    )
-    # One bounds row per group: every value meets its group's brackets once.
-    tagged = data.join(bounds, keys)
-    below = tagged.groupBy(*keys).agg(
-        F.array(*[F.count_if(F.col("_v") < F.col("_los")[i]) for i in range(k)]).alias("_below_all")
+    counted = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Stored, because both uses below must see the same cuts and a sketch may differ when computed again.
+    cuts = stored(
+        counted.groupBy(*keys).agg(
+            F.sum("_c").alias("_n"), F.percentile_approx("_v", [i / PARTS for i in range(1, PARTS)]).alias("_cuts")
+        )
     )
-    hits = F.filter(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: (F.col("_v") >= F.element_at("_los", i + 1)) & (F.col("_v") <= F.element_at("_his", i + 1)),
+    dealt = counted.join(cuts, keys).select(
+        *keys, "_n", "_v", "_c", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))).alias("_part")
     )
-    inside = tagged.select(*keys, "_n", "_v", F.explode(hits).alias("_p"))
-    below = below.select(*keys, F.posexplode("_below_all").alias("_p", "_below"))
-    w = Window.partitionBy(*keys, "_p").orderBy("_v")
-    ranked = inside.select(
-        *keys, "_p", "_n", "_v", (F.row_number().over(w) - 1).alias("_i"), F.lead("_v").over(w).alias("_next")
-    ).join(below, [*keys, "_p"])
-    target = F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_p") + 1) * (F.col("_n") - 1)
-    lo = F.floor(target)
-    frac = target - lo
-    at = ranked.where(F.col("_below") + F.col("_i") == lo).select(
-        *keys, "_p", (F.col("_v") + frac * (F.coalesce(F.col("_next"), F.col("_v")) - F.col("_v"))).alias("_x")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        dealt.groupBy(*keys, "_part")
+        .agg(F.sum("_c").alias("_rows"))
+        .select(*keys, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
-    return at.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_p") == i, F.col("_x"))).alias(name) for i, name in enumerate(names)]
+    upto = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = dealt.withColumn("_upto", F.sum("_c").over(upto)).join(before, [*keys, "_part"])
+    end = F.col("_before") + F.col("_upto")
+
+    def value_at(position):
+        return F.max(F.when((position >= end - F.col("_c")) & (position < end), F.col("_v")))
+
+    found = []
+    for i, p in enumerate(ps):
+        target = F.lit(float(p)) * (F.col("_n") - 1)
+        low = F.floor(target)
+        found += [
+            value_at(low).alias(f"_low{i}"),
+            value_at(F.least(low + 1, F.col("_n") - 1)).alias(f"_high{i}"),
+            F.max(target - low).alias(f"_part{i}"),
+        ]
+    return placed.groupBy(*keys).agg(*found).select(
+        *keys,
+        *[
+            (F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
+            for i, name in enumerate(names)
+        ],
     )

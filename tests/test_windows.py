@@ -70,6 +70,24 @@ def test_exact_percentiles_match_numpy(spark):
             assert abs(got[k][name] - float(np.quantile(vals, p))) < 1e-9
 
 
+def test_exact_percentiles_of_different_values(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from hearth.operators.aggregates import exact_percentiles
+
+    # 200,000 values in one group, nearly all different, beside groups of 1 to 40 values.
+    df = spark.range(201_000).select(
+        F.when(F.col("id") < 200_000, F.lit(0)).otherwise(F.floor(F.sqrt(F.col("id") - 200_000.0)) + 1).alias("k"),
+        F.when(F.col("id") % 50 != 7, F.xxhash64("id") % 1_000_003 / 7.0).alias("d"),
+    )
+    ps = [0.0, 0.25, 0.5, 0.999, 1.0]
+    got = {r["k"]: list(r)[1:] for r in exact_percentiles(df, ["k"], "d", ps, ["a", "b", "c", "d", "e"]).collect()}
+    for k, values in df.dropna().toPandas().groupby("k")["d"]:
+        assert np.allclose(got.pop(k), np.quantile(values, ps), rtol=1e-12, atol=1e-6)
+    assert not got
+
+
 def test_group_ranks_match_window_functions(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

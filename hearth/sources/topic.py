@@ -50,8 +50,8 @@ SCHEMAS = {1: PAYLOAD_V1, 2: PAYLOAD_V2}
 # The envelope; the payload object is kept as JSON text for the versioned parse.
 ENVELOPE = T.StructType([T.StructField("schema_id", T.LongType()), T.StructField("payload", T.StringType())])
 
-# An ISO-8601 instant in UTC: date, 'T', time with optional fraction, then Z or a zero offset.
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]00:?00)$"
+# An ISO-8601 instant in UTC: date, 'T', time with optional seconds and fraction, then Z or a zero offset.
+ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]00:?00)$"
 
 EVENT_COLUMNS = [
     "event_id",
@@ -69,7 +69,8 @@ EVENT_COLUMNS = [
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 UTC text to a timestamp; null when it does not parse."""
-    return F.when(text.rlike(ISO_UTC), text.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")  # the cast needs them
+    return F.when(text.rlike(ISO_UTC), with_seconds.try_cast("timestamp"))
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from hearth.sources.topic import RECORD_SCHEMA, decode_records, events_from_records, quarantined
+from hearth.sources.topic import RECORD_SCHEMA, decode_records, events_from_records, parse_instant, quarantined
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 5, 12, 0, tzinfo=UTC)
@@ -56,3 +56,11 @@ def test_valid_plus_quarantined_is_every_record(spark, data_root):
         records = spark.read.parquet(f"{data_root}/{which}/topic_records.parquet")
         dec = decode_records(records)
         assert valid_events(dec).count() + quarantined(dec).count() == records.count()
+
+
+def test_instants_with_and_without_seconds(spark):
+    texts = ["2026-03-01T10:20Z", "2026-03-01T10:20:00Z", "2026-03-01T10:20:00.000+00:00", "2026-03-01T10:20", "2026-03-01T10:20+02:00", "2026-03-01T25:20Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["s"] for r in df.select("t", F.unix_seconds(parse_instant(F.col("t"))).alias("s")).collect()}
+    want = int(dt.datetime(2026, 3, 1, 10, 20, tzinfo=UTC).timestamp())
+    assert [got[t] for t in texts] == [want, want, want, None, None, None]

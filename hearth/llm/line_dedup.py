@@ -112,13 +112,14 @@ def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -
     Different lines that share a segment are compared with each other, copies of one line only once.  The
     join gives out links alone, and Spark splits the keys that many lines share over several tasks.
     """
-    filed = distinct.select("id", "keys", F.explode("keys").alias("key"))
+    filed = distinct.select("id", F.explode("keys").alias("key"))
     met = filed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").drop("n")
     met = stored(met)
     wanted = met.select("id").distinct()
     if met.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = stored(_lines(docs, min_chars).join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
+    texts = _lines(docs, min_chars).join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    texts = stored(texts.withColumn("keys", segment_keys(F.col("line"), edits)))
     full = met.join(texts, "id")
     a, b = full.alias("a"), full.alias("b")
     once = F.array_intersect("a.keys", "b.keys")[0] == F.col("a.key")  # a pair that shares several keys is compared at one

@@ -9,16 +9,19 @@ closed by a final flush over the same input.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.money import money_sum
 from hearth.sources.topic import RECORD_SCHEMA, decode_records, valid_events
-from hearth.streaming.sources import run_until_caught_up, topic_stream, try_read_parquet
+from hearth.streaming.sources import file_stream, run_until_caught_up, topic_stream, try_read_parquet
 
 LATENESS = "10 minutes"
+#: Event time of an end mark, later than any event.
+END = "9999-01-01T00:00:00Z"
 
 
 def counted_copies(records: DataFrame, lateness_s: int = 600) -> DataFrame:
@@ -58,32 +61,52 @@ def refund_windows(events: DataFrame, min_refunds: int = 5) -> DataFrame:
     ).select("window_start", "window_end", "n_refunds", "refund_sum", "state")
 
 
+def topic_partitions(spark: SparkSession, source: str) -> list[tuple[str, int]]:
+    """The (topic, partition) pairs of the records stored at `source`."""
+    pairs = spark.read.schema(RECORD_SCHEMA).parquet(source).select("topic", "partition").dropna().distinct()
+    return sorted(tuple(r) for r in pairs.collect())
+
+
+def _by_partition(records: DataFrame, partitions: Sequence[tuple[str, int]]) -> list[DataFrame]:
+    """`records` parted by topic partition; those of no listed partition go with the first."""
+    listed = [(F.col("topic") == t) & (F.col("partition") == p) for t, p in partitions[1:]]
+    others = ~F.coalesce(reduce(Column.__or__, listed), F.lit(False)) if listed else F.lit(True)
+    return [records.where(c) for c in [others, *listed]]
+
+
 def run_window_alert(
     spark: SparkSession,
     source: str,
     windows: Callable[[DataFrame], DataFrame],
     sink: str,
     checkpoint: str,
+    partitions: Sequence[tuple[str, int]] | None = None,
     max_files_per_trigger: int | None = None,
+    ended: bool = True,
 ) -> DataFrame:
-    """Run a windowed alert stream into `sink` (append mode), then return every window once.
+    """Run a windowed alert stream into `sink` (append mode) and return the windows closed so far, each once.
 
-    The stream emits each window when the 10-minute event-time watermark
-    passes its end.  The input here is bounded, so windows still open when it
-    ends are closed by the same aggregation over the whole input, keeping only
-    windows the stream has not emitted.
+    A window closes when every partition has passed its end by 10 minutes of event time.  With `ended` the
+    input is complete: all open windows close too, and the stream takes no more events.  A stream that goes
+    on later (`ended=False`) needs the same `partitions` on each run; by default those stored now are taken.
     """
+    marks = f"{checkpoint.rstrip('/')}-end"
+    mark = spark.createDataFrame([(END,)], "at string").select(F.col("at").cast("timestamp").alias("event_time"))
+    mark.limit(0).write.mode("append").parquet(marks)
     records = topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
-    copies = counted_copies(records).withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-    writer = windows(copies).writeStream.outputMode("append").format("parquet").option("path", sink)
-    run_until_caught_up(writer, checkpoint)
-    emitted = try_read_parquet(spark, sink)
-    bounded = topic_stream_as_batch(spark, source)
-    closing = windows(counted_copies(bounded).dropDuplicates(["event_id"]))
-    if emitted is None:
-        return closing
-    return emitted.unionByName(closing.join(emitted.select("window_start"), "window_start", "left_anti"))
-
-
-def topic_stream_as_batch(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.schema(RECORD_SCHEMA).parquet(source)
+    ends = file_stream(spark, marks, mark.schema)
+    copies = [
+        counted_copies(part).unionByName(ends, allowMissingColumns=True).withWatermark("event_time", LATENESS)
+        for part in _by_partition(records, partitions or topic_partitions(spark, source))
+    ]
+    events = reduce(DataFrame.unionByName, copies).dropDuplicatesWithinWatermark(["event_id"])
+
+    def run() -> None:
+        run_until_caught_up(windows(events).writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+
+    run()
+    if ended:
+        mark.write.mode("append").parquet(marks)
+        run()
+    closed = try_read_parquet(spark, sink)
+    return windows(counted_copies(spark.createDataFrame([], RECORD_SCHEMA))) if closed is None else closed

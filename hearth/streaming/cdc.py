@@ -1,9 +1,10 @@
 """Change data capture: keep a current table in step with a change feed, and
 publish changes to a topic.
 
-The stored table is bucketed by key and holds the latest change per key,
-deletes included (tombstones), so a lower-sequence change that arrives after
-a delete cannot revive the row.  The current rows are the non-delete ones.
+Each micro-batch adds its latest change per key to the stored table, deletes
+included (tombstones), so a lower-sequence change that arrives after a delete
+cannot revive the row.  Readers take the latest change of each key; the current
+rows are those that are no deletes.
 """
 
 from __future__ import annotations
@@ -12,11 +13,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from hearth.session import stored
 from pyspark.sql import types as T
 
-from hearth.streaming.sources import file_stream, merge_into_buckets, run_continuously, run_until_caught_up, try_read_parquet
+from hearth.session import stored
+from hearth.streaming.sources import (
+    batch_name,
+    file_stream,
+    other_batches,
+    run_continuously,
+    run_until_caught_up,
+    try_read_parquet,
+    write_batch,
+)
 
 KEYS = ["source_table", "row_key"]
 TOPIC = "accounts.changes"
@@ -41,8 +49,8 @@ def current_rows(latest: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(batch: DataFrame, target: str) -> None:
-    merge_into_buckets(batch.select(*KEYS, "seq", "op", "commit_ts", "after"), target, KEYS, latest_changes)
+def apply_batch(batch: DataFrame, target: str, name: str) -> None:
+    write_batch(latest_changes(batch.select(*KEYS, "seq", "op", "commit_ts", "after")), target, name)
 
 
 def apply_changes(
@@ -54,16 +62,16 @@ def apply_changes(
     max_files_per_trigger: int | None = None,
     every: str | None = None,
 ):
-    """Run the apply stream until caught up (or, with `every`, keep it running); each micro-batch is merged into `target`."""
+    """Run the apply stream until caught up (or, with `every`, keep it running); each micro-batch is added to `target`."""
     changes = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    writer = changes.writeStream.foreachBatch(lambda df, bid: apply_batch(df, target))
+    writer = changes.writeStream.foreachBatch(lambda df, bid: apply_batch(df, target, batch_name(spark, bid)))
     if every:
         return run_continuously(writer, checkpoint, every)
     return run_until_caught_up(writer, checkpoint)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return current_rows(spark.read.parquet(target).drop("bucket"))
+    return current_rows(latest_changes(spark.read.parquet(target).drop("batch")))
 
 
 def change_records(changes: DataFrame) -> DataFrame:
@@ -75,34 +83,30 @@ def change_records(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("row_key").cast("string").alias("key"), value.alias("value"), "seq")
 
 
-def publish_batch(batch: DataFrame, batch_id: int, sink: str | Mapping[str, str], index: str) -> None:
+def publish_batch(batch: DataFrame, name: str, sink: str | Mapping[str, str], index: str) -> None:
     """Publish each not-yet-published seq of one micro-batch, at least once.
 
     `sink` is a folder of Kafka-shaped files, or Kafka producer options
     (``kafka.bootstrap.servers``, ...) when the connector is installed.
-    The seq index records the first batch that published each seq; it is
-    updated before the records are written, so a failure between the two
-    republishes on replay (at least once) and never loses a record.
+    The index lists the seqs that each batch publishes; it is written before
+    the records are, so a failure between the two republishes on replay (at
+    least once) and never loses a record.
     """
     spark = batch.sparkSession
-    fresh = stored(batch.dropDuplicates(["seq"]))
-    touched = merge_into_buckets(
-        fresh.select("seq", F.lit(batch_id).alias("first_batch")),
-        index,
-        ["seq"],
-        lambda df: df.groupBy("seq").agg(F.min("first_batch").alias("first_batch")),
-    )
-    if not touched:
-        return
-    mine = spark.read.parquet(index).where(F.col("bucket").isin(touched) & (F.col("first_batch") == batch_id)).select("seq")
-    records = change_records(fresh.join(mine, "seq", "left_semi")).withColumn("topic", F.lit(TOPIC))
+    changes = stored(batch.dropDuplicates(["seq"]))
+    published = other_batches(spark, index, name)
+    if published is not None:
+        span = changes.agg(F.min("seq"), F.max("seq")).first()
+        changes = stored(changes.join(published.where(F.col("seq").between(*span)), "seq", "left_anti"))
+    write_batch(changes.select("seq"), index, name)
+    records = change_records(changes).withColumn("topic", F.lit(TOPIC))
     if isinstance(sink, Mapping):
         writer = records.select("key", "value", "topic").write.format("kafka")
         for k, v in sink.items():
             writer = writer.option(k, v)
         writer.save()
     else:
-        records.write.mode("append").parquet(sink)
+        write_batch(records, sink, name)
 
 
 def publish_changes(
@@ -117,7 +121,7 @@ def publish_changes(
 ):
     """Run the publishing stream until caught up (or, with `every`, keep it running)."""
     changes = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    writer = changes.writeStream.foreachBatch(lambda df, bid: publish_batch(df, bid, sink, index))
+    writer = changes.writeStream.foreachBatch(lambda df, bid: publish_batch(df, batch_name(spark, bid), sink, index))
     if every:
         return run_continuously(writer, checkpoint, every)
     return run_until_caught_up(writer, checkpoint)

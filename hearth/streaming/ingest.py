@@ -1,10 +1,11 @@
 """Topic ingest: decode records by schema id into a clean events table.
 
 Each micro-batch is decoded; bad records go to a quarantine table with their
-reason; valid copies are merged into the events table keyed by event_id, so
-consumer re-reads and producer retries count once and the kept copy is the one
-with the earliest broker time.  Offsets live in the checkpoint: a restart
-resumes after the last committed batch, and replaying a batch is harmless.
+reason; valid copies are added to the events table, whose readers keep one copy
+per event_id, so consumer re-reads and producer retries count once and the kept
+copy is the one with the earliest broker time.  Offsets live in the checkpoint:
+a restart resumes after the last committed batch, and replaying a batch is
+harmless.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.session import stored
-
 from hearth.sources.topic import RECORD_SCHEMA, decode_records, dedup_events, quarantined, valid_events
-from hearth.streaming.sources import merge_into_buckets, run_continuously, run_until_caught_up, topic_stream
+from hearth.streaming.sources import batch_name, run_continuously, run_until_caught_up, topic_stream, write_batch
 
 EVENT_OUTPUT = [
     "event_id",
@@ -34,10 +34,6 @@ EVENT_OUTPUT = [
 ]
 
 
-def _reduce_events(df: DataFrame) -> DataFrame:
-    return dedup_events(df, keep_coordinates=True)
-
-
 def _reduce_progress(df: DataFrame) -> DataFrame:
     return df.groupBy("topic", "partition").agg(
         F.max("max_offset").alias("max_offset"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
@@ -45,29 +41,22 @@ def _reduce_progress(df: DataFrame) -> DataFrame:
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, events_path: str, quarantine_path: str, progress_path: str | None = None
+    batch: DataFrame, name: str, events_path: str, quarantine_path: str, progress_path: str | None = None
 ) -> None:
-    """Apply one micro-batch of raw records to the events, quarantine and progress tables.
+    """Add one micro-batch of raw records to the events, quarantine and progress tables.
 
-    The progress table keeps, per topic partition, the highest offset and the
-    broker time span read so far (merged idempotently, so a replayed batch
-    changes nothing); a consumer that restarts elsewhere resumes after it.
+    The progress table holds, per topic partition, the highest offset and the
+    broker time span of each batch; a consumer that restarts elsewhere resumes
+    after the highest.
     """
     decoded = stored(decode_records(batch))
     if progress_path:
         seen = decoded.groupBy("topic", "partition").agg(
             F.max("offset").alias("max_offset"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
         )
-        merge_into_buckets(seen, progress_path, ["topic", "partition"], _reduce_progress, buckets=8)
-    (
-        quarantined(decoded)
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(quarantine_path)
-    )
-    merge_into_buckets(valid_events(decoded), events_path, ["event_id"], _reduce_events)
+        write_batch(seen, progress_path, name)
+    write_batch(quarantined(decoded), quarantine_path, name)
+    write_batch(dedup_events(valid_events(decoded), keep_coordinates=True), events_path, name)
 
 
 def ingest_topic(
@@ -83,7 +72,7 @@ def ingest_topic(
     """Run the ingest stream until it has caught up with `source` (or, with `every`, keep it running)."""
     records = topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
     writer = records.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, events_path, quarantine_path, progress_path)
+        lambda df, bid: ingest_batch(df, batch_name(spark, bid), events_path, quarantine_path, progress_path)
     )
     if every:
         return run_continuously(writer, checkpoint, every)
@@ -92,9 +81,9 @@ def ingest_topic(
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
     """The clean events table written by the ingest stream."""
-    return spark.read.parquet(events_path).select(*EVENT_OUTPUT)
+    return dedup_events(spark.read.parquet(events_path)).select(*EVENT_OUTPUT)
 
 
 def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
     """Per topic partition: highest offset and broker time span ingested so far."""
-    return spark.read.parquet(progress_path).select("topic", "partition", "max_offset", "first_ts", "last_ts")
+    return _reduce_progress(spark.read.parquet(progress_path))

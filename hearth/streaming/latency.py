@@ -1,10 +1,10 @@
-"""Request/response matching across two queues with a stream-stream join.
+"""Request/response matching across two queues read as streams.
 
-Requests are left-outer-joined to responses on the correlation id within the
-timeout; both sides carry a watermark, so state is dropped once a request can
-no longer be answered, and an unanswered request is emitted as a timeout as
-soon as the watermark passes its deadline.  The earliest response per request
-is then kept.
+Each micro-batch's requests are joined to all responses stored so far, and its
+responses to all requests, within the timeout.  A response that is delivered
+late therefore still finds its request, and the result does not depend on how
+the messages are split over deliveries.  Only stored messages from around the
+batch's own times are read.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.streaming.sources import file_stream, run_until_caught_up, try_read_parquet
+from hearth.session import stored
+from hearth.streaming.sources import batch_name, file_stream, other_batches, run_until_caught_up, try_read_parquet, write_batch
 
-DELAY = "10 minutes"
+#: How much later than its sending a message is waited for before a request counts as unanswered.
+DELAY_S = 600
+PAIR = "req_id bigint, requested_at timestamp, responded_at timestamp, resp_message_id bigint, status string"
 
 
 def _sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,13 +33,13 @@ def _sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return req, resp
 
 
-def _join(req: DataFrame, resp: DataFrame, timeout_s: int) -> DataFrame:
+def _pairs(req: DataFrame, resp: DataFrame, timeout_s: int) -> DataFrame:
     cond = (
         (F.col("req_id") == F.col("resp_id"))
         & (F.col("responded_at") >= F.col("requested_at"))
         & (F.col("responded_at") <= F.col("requested_at") + F.expr(f"INTERVAL {int(timeout_s)} SECONDS"))
     )
-    return req.join(resp, cond, "left_outer").select("req_id", "requested_at", "responded_at", "resp_message_id", "status")
+    return req.join(resp, cond, "inner").select("req_id", "requested_at", "responded_at", "resp_message_id", "status")
 
 
 def earliest_response(pairs: DataFrame) -> DataFrame:
@@ -54,21 +57,46 @@ def earliest_response(pairs: DataFrame) -> DataFrame:
     )
 
 
-def match_requests(spark: SparkSession, source: str, schema, sink: str, checkpoint: str, timeout_s: int = 300) -> DataFrame:
-    """Run the matching stream into `sink`, then reduce to one row per request.
+def match_batch(messages: DataFrame, name: str, store: str, timeout_s: int = 300) -> None:
+    """Store one micro-batch's requests and responses, and the pairs that they complete."""
+    spark = messages.sparkSession
+    req, resp = (stored(side) for side in _sides(messages))
+    asked = req.agg(F.min("requested_at"), F.max("requested_at") + F.make_dt_interval(secs=F.lit(timeout_s))).first()
+    answered = resp.agg(F.min("responded_at") - F.make_dt_interval(secs=F.lit(timeout_s)), F.max("responded_at")).first()
+    pairs = _pairs(req, resp, timeout_s)
+    earlier = other_batches(spark, f"{store}/responses", name)
+    if earlier is not None and asked[0] is not None:
+        pairs = pairs.unionByName(_pairs(req, earlier.where(F.col("responded_at").between(*asked)), timeout_s))
+    earlier = other_batches(spark, f"{store}/requests", name)
+    if earlier is not None and answered[0] is not None:
+        pairs = pairs.unionByName(_pairs(earlier.where(F.col("requested_at").between(*answered)), resp, timeout_s))
+    write_batch(pairs, f"{store}/pairs", name)
+    write_batch(req, f"{store}/requests", name)
+    write_batch(resp, f"{store}/responses", name)
 
-    Requests whose deadline the watermark had not passed when the bounded input
-    ended are resolved by the same join over the whole input.
+
+def read_outcomes(spark: SparkSession, store: str, timeout_s: int = 300, ended: bool = True) -> DataFrame:
+    """One row per request: its earliest response, or a timeout.
+
+    Unless the input has `ended`, requests that may still be answered in time are left out.
     """
-    messages = file_stream(spark, source, schema)
-    req, resp = _sides(messages)
-    joined = _join(req.withWatermark("requested_at", DELAY), resp.withWatermark("responded_at", DELAY), timeout_s)
-    run_until_caught_up(joined.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
-    emitted = try_read_parquet(spark, sink)
-    breq, bresp = _sides(spark.read.schema(schema).parquet(source))
-    if emitted is not None:
-        breq = breq.join(emitted.select("req_id").distinct(), "req_id", "left_anti")
-        pairs = emitted.unionByName(_join(breq, bresp, timeout_s))
-    else:
-        pairs = _join(breq, bresp, timeout_s)
-    return earliest_response(pairs)
+    nothing = spark.createDataFrame([], PAIR)
+    requests, pairs = (try_read_parquet(spark, f"{store}/{part}") for part in ("requests", "pairs"))
+    requests, pairs = (nothing if df is None else df for df in (requests, pairs))
+    keys = ["req_id", "requested_at"]
+    outcomes = earliest_response(requests.select(*keys).distinct().join(pairs.drop("batch"), keys, "left"))
+    if ended:
+        return outcomes
+    newest = requests.agg(F.max("requested_at")).first()[0]
+    deadline = F.col("requested_at") + F.make_dt_interval(secs=F.lit(timeout_s + DELAY_S))
+    return outcomes.where(F.col("responded_at").isNotNull() | (deadline < F.lit(newest)))
+
+
+def match_requests(
+    spark: SparkSession, source: str, schema, store: str, checkpoint: str, timeout_s: int = 300, max_files_per_trigger: int | None = None, ended: bool = True
+) -> DataFrame:
+    """Run the matching stream into the tables under `store` until caught up; return the outcome of each request."""
+    messages = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+    writer = messages.writeStream.foreachBatch(lambda df, bid: match_batch(df, batch_name(spark, bid), store, timeout_s))
+    run_until_caught_up(writer, checkpoint)
+    return read_outcomes(spark, store, timeout_s, ended)

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from hearth.session import stored
-
 
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -83,34 +81,22 @@ def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for the micro-batch being processed: the same if it is replayed, another for every other stream."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
-def merge_into_buckets(updates: DataFrame, target: str, keys: list[str], reduce, buckets: int = 64) -> list[int]:
-    """Merge a micro-batch into a key-bucketed Parquet table; return the touched buckets.
+def write_batch(rows: DataFrame, target: str, name: str) -> None:
+    """Add one micro-batch's rows to the table at `target`, as its partition `batch=name`.
 
-    Only the buckets the batch touches are read, reduced together with the
-    batch by `reduce` (DataFrame -> DataFrame, one row per key), checkpointed
-    and written back with dynamic partition overwrite; other buckets are not
-    rewritten.  `reduce` must be idempotent (a max-by or min-by per key), so
-    reapplying a batch after a failure changes nothing.
+    Earlier batches' files are left alone, so a failure can't lose them, and a replayed batch replaces its
+    own rows only.  Readers reduce the rows of a key, which may come from several batches, to one.
     """
-    spark = updates.sparkSession
-    upd = stored(updates.withColumn("bucket", bucket_of(keys, buckets)))
-    touched = sorted(r["bucket"] for r in upd.select("bucket").distinct().collect())
-    if not touched:
-        return []
-    existing = try_read_parquet(spark, target)
-    combined = upd.drop("bucket")
-    if existing is not None:
-        combined = existing.where(F.col("bucket").isin(touched)).drop("bucket").unionByName(combined)
-    merged = stored(reduce(combined).withColumn("bucket", bucket_of(keys, buckets)))
-    (
-        merged.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-    return touched
+    named = rows.withColumn("batch", F.lit(name))
+    named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
+
+
+def other_batches(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """What batches other than `name` wrote to `target`, or None if there is nothing."""
+    rows = try_read_parquet(spark, target)
+    return None if rows is None else rows.where(F.col("batch") != name).drop("batch")

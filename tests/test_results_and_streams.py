@@ -92,12 +92,12 @@ def test_change_apply_reapply_and_tombstones(spark, tmp_path):
     ]
     batch = spark.createDataFrame(rows, f"source_table string, row_key long, seq long, op string, commit_ts timestamp, after {after}")
     target = str(tmp_path / "state")
-    apply_batch(batch, target)
-    apply_batch(batch, target)
+    apply_batch(batch, target, "first")
+    apply_batch(batch, target, "first")
     cur = read_current(spark, target).collect()
     assert [(r["row_key"], r["plan"], r["last_seq"]) for r in cur] == [(2, " Pro ", 5)]
     late = spark.createDataFrame([("s", 1, 25, "u", t, ("a1", "x", "e", "team", 9.0, t))], batch.schema)
-    apply_batch(late, target)
+    apply_batch(late, target, "second")
     assert read_current(spark, target).count() == 1
 
 
@@ -142,22 +142,67 @@ def test_change_streams_resume_after_stop(spark, sf001, tmp_path):
     assert seqs.count() == seqs.distinct().count()
 
 
+def _same_rows(got, want):
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_window_alerts_resume_after_stop(spark, sf001, tmp_path):
-    from hearth.streaming.alerts import commerce_windows, counted_copies, run_window_alert
+    from hearth.streaming.alerts import commerce_windows, counted_copies, run_window_alert, topic_partitions
 
     records = spark.read.parquet(f"{sf001}/topic_records.parquet")
     cut = records.selectExpr("percentile_approx(timestamp, 0.5)").first()[0]
     src = tmp_path / "in"
     src.mkdir()
+    parts = topic_partitions(spark, f"{sf001}/topic_records.parquet")
+    places = str(tmp_path / "sink"), str(tmp_path / "ck")
     _land(spark, records.where(F.col("timestamp") < F.lit(cut)), src, tmp_path, "a")
-    run_window_alert(spark, str(src), commerce_windows, str(tmp_path / "sink"), str(tmp_path / "ck"))
+    half = run_window_alert(spark, str(src), commerce_windows, *places, parts, ended=False).count()
     _land(spark, records.where(F.col("timestamp") >= F.lit(cut)), src, tmp_path, "b")
-    final = run_window_alert(spark, str(src), commerce_windows, str(tmp_path / "sink"), str(tmp_path / "ck"))
-    batch = commerce_windows(counted_copies(records).dropDuplicates(["event_id"]))
-    assert final.count() == batch.count()
-    assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
-    emitted = spark.read.parquet(str(tmp_path / "sink"))
-    assert emitted.count() == emitted.select("window_start").distinct().count()
+    final = run_window_alert(spark, str(src), commerce_windows, *places, parts)
+    assert 0 < half < final.count() == final.select("window_start").distinct().count()
+    _same_rows(final, commerce_windows(counted_copies(records).dropDuplicates(["event_id"])))
+
+
+def test_window_alerts_lose_nothing_when_partitions_are_out_of_step(spark, sf001, tmp_path):
+    from hearth.streaming.alerts import commerce_windows, counted_copies, run_window_alert
+
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    src = tmp_path / "in"
+    src.mkdir()
+    for p in range(8):
+        _land(spark, records.where(F.col("partition") == p), src, tmp_path, f"p{p}")
+    got = run_window_alert(spark, str(src), commerce_windows, str(tmp_path / "sink"), str(tmp_path / "ck"), max_files_per_trigger=1)
+    _same_rows(got, commerce_windows(counted_copies(records).dropDuplicates(["event_id"])))
+
+
+def test_request_outcomes_do_not_depend_on_deliveries(spark, sf001, tmp_path):
+    from hearth.streaming.latency import match_requests
+
+    messages = spark.read.parquet(f"{sf001}/queue_messages.parquet")
+    src = tmp_path / "in"
+    src.mkdir()
+    for i, part in enumerate(messages.randomSplit([1.0] * 4, seed=5)):
+        _land(spark, part, src, tmp_path, f"d{i}")
+    split = match_requests(spark, str(src), messages.schema, str(tmp_path / "s1"), str(tmp_path / "c1"), max_files_per_trigger=1)
+    whole = match_requests(spark, f"{sf001}/queue_messages.parquet", messages.schema, str(tmp_path / "s2"), str(tmp_path / "c2"))
+    _same_rows(split, whole)
+
+
+def test_a_failed_batch_leaves_stored_rows_and_is_made_good_by_its_replay(spark, tmp_path):
+    from hearth.streaming.sources import write_batch
+
+    target = str(tmp_path / "t")
+    write_batch(spark.range(100), target, "first")
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "t").rglob("*.parquet")}
+    broken = spark.range(100, 200).select(F.when(F.col("id") == 150, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        write_batch(broken, target, "second")
+    assert spark.read.parquet(target).count() == 100
+    write_batch(spark.range(100, 200), target, "second")
+    write_batch(spark.range(100, 200), target, "second")
+    assert spark.read.parquet(target).select("id").distinct().count() == spark.read.parquet(target).count() == 200
+    assert all(f.stat().st_mtime_ns == t for f, t in files.items())
 
 
 def test_published_changes_round_trip(spark, sf001):

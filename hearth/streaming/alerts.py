@@ -1,8 +1,9 @@
 """Continuous threshold alerts over event-time windows.
 
 Events arrive as topic records; a copy is counted only if its event time is
-within the allowed lateness of its broker time, then copies are deduplicated
-within the watermark.  Windows are appended once, when the watermark closes
+within the allowed lateness of its broker time.  Counted copies are decoded once
+into a table by topic partition, and a second stream deduplicates them within
+the watermark.  Windows are appended once, when the watermark closes
 them.  For a bounded replay the windows still open when the input ends are
 closed by a final flush over the same input.
 """
@@ -67,11 +68,11 @@ def topic_partitions(spark: SparkSession, source: str) -> list[tuple[str, int]]:
     return sorted(tuple(r) for r in pairs.collect())
 
 
-def _by_partition(records: DataFrame, partitions: Sequence[tuple[str, int]]) -> list[DataFrame]:
-    """`records` parted by topic partition; those of no listed partition go with the first."""
+def _by_partition(events: DataFrame, partitions: Sequence[tuple[str, int]]) -> list[DataFrame]:
+    """`events` parted by topic partition; those of no listed partition go with the first."""
     listed = [(F.col("topic") == t) & (F.col("partition") == p) for t, p in partitions[1:]]
     others = ~F.coalesce(reduce(Column.__or__, listed), F.lit(False)) if listed else F.lit(True)
-    return [records.where(c) for c in [others, *listed]]
+    return [events.where(c) for c in [others, *listed]]
 
 
 def run_window_alert(
@@ -90,14 +91,19 @@ def run_window_alert(
     input is complete: all open windows close too, and the stream takes no more events.  A stream that goes
     on later (`ended=False`) needs the same `partitions` on each run; by default those stored now are taken.
     """
-    marks = f"{checkpoint.rstrip('/')}-end"
+    at = checkpoint.rstrip("/")
+    arrived = counted_copies(topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger))
+    decoded = arrived.writeStream.partitionBy("topic", "partition").format("parquet").option("path", f"{at}-events")
+    run_until_caught_up(decoded, f"{at}-decoding")
     mark = spark.createDataFrame([(END,)], "at string").select(F.col("at").cast("timestamp").alias("event_time"))
-    mark.limit(0).write.mode("append").parquet(marks)
-    records = topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
-    ends = file_stream(spark, marks, mark.schema)
+    mark.limit(0).write.mode("append").parquet(f"{at}-end")
+    ends = file_stream(spark, f"{at}-end", mark.schema)
     copies = [
-        counted_copies(part).unionByName(ends, allowMissingColumns=True).withWatermark("event_time", LATENESS)
-        for part in _by_partition(records, partitions or topic_partitions(spark, source))
+        part.unionByName(ends, allowMissingColumns=True).withWatermark("event_time", LATENESS)
+        for part in _by_partition(
+            file_stream(spark, f"{at}-events", arrived.schema, max_files_per_trigger=max_files_per_trigger),
+            partitions or topic_partitions(spark, source),
+        )
     ]
     events = reduce(DataFrame.unionByName, copies).dropDuplicatesWithinWatermark(["event_id"])
 
@@ -106,7 +112,7 @@ def run_window_alert(
 
     run()
     if ended:
-        mark.write.mode("append").parquet(marks)
+        mark.write.mode("append").parquet(f"{at}-end")
         run()
     closed = try_read_parquet(spark, sink)
     return windows(counted_copies(spark.createDataFrame([], RECORD_SCHEMA))) if closed is None else closed

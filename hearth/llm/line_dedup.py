@@ -9,16 +9,19 @@ from hearth.llm.components import components
 from hearth.llm.text import fresh
 from hearth.session import stored
 
-#: Lines are the same if so few characters inserted, deleted or replaced turn one into the other.
-MAX_EDITS = 2
+#: Lines are the same if so few characters inserted, deleted or replaced turn one into the other, or, for long
+#: lines, so few for each character of the longer one (a changed word costs about 3 to 10).
+MAX_EDITS, EDIT_SHARE = 2, 0.05
 #: Shorter lines (headings, list marks, short answers) recur in unrelated texts and are left alone.
 MIN_CHARS = 40
 #: Lengths that share one set of segment positions.
 LENGTH_STEP = 16
 #: Candidate lines are sent to all tasks only up to this number; a row takes under 100 bytes.
 BROADCAST_ROWS = 500_000
-#: Characters after which the comparison of two lines is given up if they are too far apart by then.
-OPENING = 12
+#: Long lines are also filed under so many of their runs of three words.
+RUNS = 8
+#: Text with fewer than one space to so many characters has no words to go by; its runs are of as many characters.
+LONG_WORD = 16
 _BITS = 62
 
 
@@ -47,57 +50,48 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _unlike(a: Column, b: Column) -> Column:
-    """Both strings from their first different character on."""
-    steps = lambda top: F.array(*[F.lit(1 << p) for p in range(top, -1, -1)])
-    scale = F.when(F.length(a) < 1 << 10, steps(9)).otherwise(steps(30))
-    same = F.aggregate(scale, F.lit(0), lambda n, s: F.when(F.substring(a, n + 1, s) == F.substring(b, n + 1, s), n + s).otherwise(n))
-    return _let(same, lambda n: F.struct(F.substring(a, n + 1, F.length(a)).alias("a"), F.substring(b, n + 1, F.length(b)).alias("b")))
+def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
+    """Edits by which a line of `length` characters may differ from one no longer."""
+    return F.greatest(F.lit(edits), F.floor(length * EDIT_SHARE).cast("int"))
 
 
-def _reached(a: Column, b: Column, edits: int) -> Column:
-    """Diagonals of the band that are reached at the end of `b` with `edits` edits, as bits.
+def line_keys(line: Column, edits: int = MAX_EDITS) -> Column:
+    """All hashes under which a line is filed.
 
-    One number per count of edits has a bit for each diagonal (2 * edits + 1 of them), and each character of
-    `b` moves all diagonals at once.
+    Segments find every line within `edits` edits.  For lines that may differ by more, the number of segments
+    would grow with the square of the edits.  They are also filed under those of their runs of words that have the
+    smallest hashes: lines with most runs in common nearly always share one of these, wherever the edits are.
     """
-    width = 2 * edits + 1
-    full = (1 << width) - 1
+    def three(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
+        return F.transform(starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
 
-    def banded(chars: Column) -> Column:
-        def matches(char: Column, at: Column) -> Column:
-            hits = [F.when(F.get(chars["a"], at + (d - edits)) == char, F.lit(1 << d)).otherwise(F.lit(0)) for d in range(width)]
-            return sum(hits[1:], hits[0])
+    def runs(words: Column) -> Column:
+        every = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_WORD}}}))"), F.lit(1)), lambda run: F.xxhash64(run))
+        return F.when(F.size(words) * LONG_WORD < F.length(line), every).otherwise(three(words))
 
-        def advance(state: Column, match: Column) -> Column:
-            moved = [state["e0"].bitwiseAND(match)]
-            for e in range(1, edits + 1):
-                less = state[f"e{e - 1}"]
-                reach = state[f"e{e}"].bitwiseAND(match).bitwiseOR(less).bitwiseOR(F.shiftright(less, 1))
-                moved.append(reach.bitwiseOR(F.shiftleft(moved[-1], 1)).bitwiseAND(F.lit(full)))
-            return F.struct(*[m.alias(f"e{e}") for e, m in enumerate(moved)])
+    least = F.slice(F.array_distinct(F.sort_array(_let(F.split(line, " "), runs))), 1, RUNS)
+    segments = segment_keys(line, edits)
+    return F.when(allowed_edits(F.length(line), edits) > edits, F.array_union(segments, least)).otherwise(segments)
 
-        start = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits & full).alias(f"e{e}") for e in range(edits + 1)])
-        return F.aggregate(F.transform(chars["b"], matches), start, advance, lambda s: s[f"e{edits}"])
 
-    chars = lambda s: F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0))
-    return _let(F.struct(chars(a).alias("a"), chars(b).alias("b")), banded)
+def _unlike(a: Column, b: Column) -> Column:
+    """Both strings from their first different character on."""
+    steps = lambda top: F.array(*[F.lit(1 << p) for p in range(top, -1, -1)])
+    scale = F.when(F.length(a) < 1 << 10, steps(9)).otherwise(steps(30))
+    same = F.aggregate(scale, F.lit(0), lambda n, s: F.when(F.substring(a, n + 1, s) == F.substring(b, n + 1, s), n + s).otherwise(n))
+    return _let(same, lambda n: F.struct(F.substring(a, n + 1, F.length(a)).alias("a"), F.substring(b, n + 1, F.length(b)).alias("b")))
 
 
-def within_edits(a: Column, b: Column, edits: int = MAX_EDITS) -> Column:
-    """Whether two strings lie within `edits` edits, by a banded bit-parallel pass over what differs.
+def within_edits(a: Column, b: Column, edits: int | Column = MAX_EDITS) -> Column:
+    """Whether two strings lie within `edits` edits.
 
-    Common beginnings and endings are cut off first.  Unlike strings leave the band after a few characters, so
-    the pass goes over the first ones alone before it goes over all.
+    Common beginnings and endings are cut off first, so near copies cost little.
     """
-    def differing(t: Column) -> Column:
-        opening = _reached(F.substring(t["a"], 1, OPENING + edits), F.substring(t["b"], 1, OPENING), edits)
-        end = F.length(t["a"]) - F.length(t["b"]) + edits
-        whole = F.call_function("shiftright", _reached(t["a"], t["b"], edits), end).bitwiseAND(F.lit(1)) == 1
-        return F.when(opening == 0, F.lit(False)).otherwise(whole)
-
+    limit = F.lit(edits) if isinstance(edits, int) else edits
     tails = _let(_unlike(a, b), lambda t: _unlike(F.reverse(t["a"]), F.reverse(t["b"])))
-    return F.when(F.abs(F.length(a) - F.length(b)) > edits, F.lit(False)).otherwise(_let(tails, differing))
+    near = _let(tails, lambda t: F.call_function("levenshtein", t["a"], t["b"], limit) >= 0)
+    return F.when(F.abs(F.length(a) - F.length(b)) > limit, F.lit(False)).otherwise(near)
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -107,9 +101,9 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Links (a, b) between the ids of different lines within `edits` edits.
+    """Links (a, b) between the ids of different lines within the edits allowed for the longer one.
 
-    Different lines that share a segment are compared with each other, copies of one line only once.  The
+    Different lines that share a key are compared with each other, copies of one line only once.  The
     join gives out links alone, and Spark splits the keys that many lines share over several tasks.
     """
     filed = distinct.select("id", F.explode("keys").alias("key"))
@@ -119,12 +113,13 @@ def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -
     if met.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts = _lines(docs, min_chars).join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    texts = stored(texts.withColumn("keys", segment_keys(F.col("line"), edits)))
+    texts = stored(texts.withColumn("keys", line_keys(F.col("line"), edits)))
     full = met.join(texts, "id")
     a, b = full.alias("a"), full.alias("b")
     once = F.array_intersect("a.keys", "b.keys")[0] == F.col("a.key")  # a pair that shares several keys is compared at one
-    near = F.abs(F.length("a.line") - F.length("b.line")) <= edits
-    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & near & once & within_edits(F.col("a.line"), F.col("b.line"), edits))
+    limit = allowed_edits(F.greatest(F.length("a.line"), F.length("b.line")), edits)
+    near = F.abs(F.length("a.line") - F.length("b.line")) <= limit
+    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & near & once & within_edits(F.col("a.line"), F.col("b.line"), limit))
     return joined.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
@@ -132,12 +127,12 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     """The rows of `docs` with repeated lines taken out of `text`, and how many lines each had and lost.
 
     Lines (parted by line feeds) of `min_chars` characters or more are linked if at most `edits` edits
-    apart; of all lines so connected, the one that comes first by doc_id and position stays.  New columns
+    apart, or edits for at most 5% of the longer line's characters; of all lines so connected, the one that comes first by doc_id and position stays.  New columns
     `n_lines` and `n_removed` follow those of `docs` (their names are lengthened if taken).  A null text
     stays null with no lines; rows that share a doc_id count as one document; an empty table gives an empty
     result.
     """
-    filed = _lines(docs, min_chars).select("id", "doc", "pos", segment_keys(F.col("line"), edits).alias("keys"))
+    filed = _lines(docs, min_chars).select("id", "doc", "pos", line_keys(F.col("line"), edits).alias("keys"))
     distinct = stored(filed.groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("at"), F.first("keys").alias("keys")))
     groups = components(_similar(docs, distinct, edits, min_chars))
     places = groups.join(distinct.select("id", "at"), F.col("node") == F.col("id"))

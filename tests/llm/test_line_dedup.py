@@ -45,7 +45,7 @@ def test_dedup_matches_brute_force(spark):
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            if group[i] != group[j] and distance(a[2], b[2]) <= 2:
+            if group[i] != group[j] and distance(a[2], b[2]) <= max(2, len(a[2]) // 20, len(b[2]) // 20):
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     gone = {lines[i][:2] for i in range(len(lines)) if group[i] != i}
     want = {d: "\n".join(x for p, x in enumerate(t.split("\n")) if (d, p) not in gone) for d, t in docs}
@@ -53,6 +53,21 @@ def test_dedup_matches_brute_force(spark):
     assert got == want
 
 
+def test_long_lines_with_changed_words_are_repeats(spark):
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(3, 9)))
+    docs = []
+    for n in range(0, 400, 2):
+        words = [word() for _ in range(draw.choice([25, 60, 300]))]
+        changed = list(words)
+        for at in draw.sample(range(len(words)), len(words) // 25):
+            changed[at] = changed[at][:1] + "xyz"[: draw.randint(1, 3)] + changed[at][4:]
+        glue = "" if n % 20 == 0 else " "
+        docs += [(n, glue.join(words)), (n + 1, glue.join(changed))]
+    got = {r["doc_id"]: r["n_removed"] for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {n: n % 2 for n in range(400)}
+
+
 def test_long_document_and_emptied_copies(spark):
     lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(20_000)]
     docs = spark.createDataFrame([(1, "\n".join(lines), 0), (2, lines[0], 5), (3, "short", 5)], "doc_id long, text string, n_chars long")

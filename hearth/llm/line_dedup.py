@@ -12,8 +12,10 @@ from hearth.session import stored
 #: Lines are the same if so few characters inserted, deleted or replaced turn one into the other, or, for long
 #: lines, so few for each character of the longer one (a changed word costs about 3 to 10).
 MAX_EDITS, EDIT_SHARE = 2, 0.05
-#: Shorter lines (headings, list marks, short answers) recur in unrelated texts and are left alone.
+#: Shorter lines are the same only if equal: a few edits can make another statement of them.
 MIN_CHARS = 40
+#: Lines shorter still (list marks, brackets, one-word answers) recur in unrelated texts and are left alone.
+MIN_COPY_CHARS = 10
 #: Lengths that share one set of segment positions.
 LENGTH_STEP = 16
 #: Candidate lines are sent to all tasks only up to this number; a row takes under 100 bytes.
@@ -62,13 +64,13 @@ def line_keys(line: Column, edits: int = MAX_EDITS) -> Column:
     would grow with the square of the edits.  They are also filed under those of their runs of words that have the
     smallest hashes: lines with most runs in common nearly always share one of these, wherever the edits are.
     """
-    def three(words: Column) -> Column:
+    def threes(words: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
-        return F.transform(starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+        return F.transform(starts, lambda word, at: F.xxhash64(word, *[F.get(words, at + n) for n in (1, 2)]))
 
     def runs(words: Column) -> Column:
         every = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_WORD}}}))"), F.lit(1)), lambda run: F.xxhash64(run))
-        return F.when(F.size(words) * LONG_WORD < F.length(line), every).otherwise(three(words))
+        return F.when(F.size(words) * LONG_WORD < F.length(line), every).otherwise(threes(words))
 
     least = F.slice(F.array_distinct(F.sort_array(_let(F.split(line, " "), runs))), 1, RUNS)
     segments = segment_keys(line, edits)
@@ -86,11 +88,15 @@ def _unlike(a: Column, b: Column) -> Column:
 def within_edits(a: Column, b: Column, edits: int | Column = MAX_EDITS) -> Column:
     """Whether two strings lie within `edits` edits.
 
-    Common beginnings and endings are cut off first, so near copies cost little.
+    Common beginnings and endings are cut off first, so near copies cost little.  Unlike strings are mostly told by
+    their first quarters, which lie within twice the edits if the whole strings lie within them.
     """
     limit = F.lit(edits) if isinstance(edits, int) else edits
     tails = _let(_unlike(a, b), lambda t: _unlike(F.reverse(t["a"]), F.reverse(t["b"])))
-    near = _let(tails, lambda t: F.call_function("levenshtein", t["a"], t["b"], limit) >= 0)
+    within = lambda x, y, most: F.call_function("levenshtein", x, y, most) >= 0
+    quarter = F.floor(F.length(a) / 4).cast("int")
+    opening = within(F.substring(a, 1, quarter), F.substring(b, 1, quarter), limit * 2)
+    near = F.when(opening, _let(tails, lambda t: within(t["a"], t["b"], limit))).otherwise(F.lit(False))
     return F.when(F.abs(F.length(a) - F.length(b)) > limit, F.lit(False)).otherwise(near)
 
 
@@ -103,12 +109,15 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """Links (a, b) between the ids of different lines within the edits allowed for the longer one.
 
-    Different lines that share a key are compared with each other, copies of one line only once.  The
+    Only lines that share a key with one of about their length are read again.  Different lines that share a key are compared with each other, copies of one line only once.  The
     join gives out links alone, and Spark splits the keys that many lines share over several tasks.
     """
-    filed = distinct.select("id", F.explode("keys").alias("key"))
-    met = filed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1").drop("n")
-    met = stored(met)
+    filed = distinct.select("id", "size", F.explode("keys").alias("key"))
+    by_size = Window.partitionBy("key").orderBy("size")
+    below, above = F.lag("size").over(by_size), F.lead("size").over(by_size)
+    placed = filed.withColumn("below", F.col("size") - below).withColumn("above", above - F.col("size"))
+    reached = (F.col("below") <= allowed_edits(F.col("size"), edits)) | (F.col("above") <= allowed_edits(F.col("size") + F.col("above"), edits))
+    met = stored(placed.where(reached).select("id", "key"))
     wanted = met.select("id").distinct()
     if met.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
@@ -123,17 +132,20 @@ def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -
     return joined.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
-def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_chars: int = MIN_COPY_CHARS) -> DataFrame:
     """The rows of `docs` with repeated lines taken out of `text`, and how many lines each had and lost.
 
-    Lines (parted by line feeds) of `min_chars` characters or more are linked if at most `edits` edits
-    apart, or edits for at most 5% of the longer line's characters; of all lines so connected, the one that comes first by doc_id and position stays.  New columns
+    Lines (parted by line feeds) of `min_chars` characters or more are linked if at most `edits` edits, or 5% of
+    the longer line's length, apart; shorter ones of `copy_chars` or more only if equal.  Of all lines so
+    connected, the one that comes first by doc_id and position stays.  New columns
     `n_lines` and `n_removed` follow those of `docs` (their names are lengthened if taken).  A null text
     stays null with no lines; rows that share a doc_id count as one document; an empty table gives an empty
     result.
     """
-    filed = _lines(docs, min_chars).select("id", "doc", "pos", line_keys(F.col("line"), edits).alias("keys"))
-    distinct = stored(filed.groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("at"), F.first("keys").alias("keys")))
+    shortest = min(min_chars, copy_chars)
+    keys = F.when(F.length("line") >= min_chars, line_keys(F.col("line"), edits))  # none: never compared, only grouped by id
+    filed = _lines(docs, shortest).select("id", "doc", "pos", F.length("line").alias("size"), keys.alias("keys"))
+    distinct = stored(filed.groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")))
     groups = components(_similar(docs, distinct, edits, min_chars))
     places = groups.join(distinct.select("id", "at"), F.col("node") == F.col("id"))
     later = places.withColumn("first", F.min("at").over(Window.partitionBy("component"))).where("at != first")
@@ -147,7 +159,7 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
 
     def stays(line: Column, at: Column) -> Column:
         bits = F.coalesce(F.try_element_at(F.col(found), F.floor(at / _BITS).cast("int")), F.lit(0).cast("long"))
-        return (F.length(line) < min_chars) | (F.call_function("shiftright", bits, at % _BITS).bitwiseAND(F.lit(1).cast("long")) == 1)
+        return (F.length(line) < shortest) | (F.call_function("shiftright", bits, at % _BITS).bitwiseAND(F.lit(1).cast("long")) == 1)
 
     n_lines, n_removed, left = (fresh(docs.columns, n) for n in ("n_lines", "n_removed", "left_lines"))
     joined = docs.join(marks, F.col("doc_id").eqNullSafe(F.col(own)), "left").withColumn(left, F.filter(lines, stays))
@@ -156,10 +168,10 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     return counted.withColumn("text", F.array_join(left, "\n")).select(*docs.columns, n_lines, n_removed)
 
 
-def keep_new_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def keep_new_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_chars: int = MIN_COPY_CHARS) -> DataFrame:
     """`docs` with repeated lines removed; documents that lose all their words go, `n_chars` is counted anew."""
     lost = fresh(docs.columns, "n_removed")
-    cleaned = dedup_lines(docs, edits, min_chars).where((F.col(lost) == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    cleaned = dedup_lines(docs, edits, min_chars, copy_chars).where((F.col(lost) == 0) | F.col("text").rlike(r"[^ \t-\r]"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col(lost) == 0, F.col("n_chars")).otherwise(F.length("text")))
     return cleaned.select(*docs.columns)

@@ -41,11 +41,12 @@ def test_dedup_matches_brute_force(spark):
     for doc in range(60):
         lines = [edited(draw, draw.choice(base), draw.choice([0, 0, 1, 2, 4])) for _ in range(draw.randint(0, 6))]
         docs.append((doc, "\n".join(lines)))
-    lines = [(d, p, line) for d, t in docs for p, line in enumerate(t.split("\n")) if len(line) >= 40]
+    lines = [(d, p, line) for d, t in docs for p, line in enumerate(t.split("\n")) if len(line) >= 10]
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            if group[i] != group[j] and distance(a[2], b[2]) <= max(2, len(a[2]) // 20, len(b[2]) // 20):
+            allowed = max(2, len(a[2]) // 20, len(b[2]) // 20) if min(len(a[2]), len(b[2])) >= 40 else 0
+            if group[i] != group[j] and distance(a[2], b[2]) <= allowed:
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     gone = {lines[i][:2] for i in range(len(lines)) if group[i] != i}
     want = {d: "\n".join(x for p, x in enumerate(t.split("\n")) if (d, p) not in gone) for d, t in docs}
@@ -68,6 +69,12 @@ def test_long_lines_with_changed_words_are_repeats(spark):
     assert got == {n: n % 2 for n in range(400)}
 
 
+def test_copies_of_short_lines_go(spark):
+    docs = [(1, "Released under the MIT License.\n- a\nOne"), (2, "Two\n- a\nReleased under the MIT License."), (3, "Released under the MIT Licence.")]
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: "Two\n- a", 3: docs[2][1]}
+
+
 def test_long_document_and_emptied_copies(spark):
     lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(20_000)]
     docs = spark.createDataFrame([(1, "\n".join(lines), 0), (2, lines[0], 5), (3, "short", 5)], "doc_id long, text string, n_chars long")

@@ -71,6 +71,15 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
+#: Titles that licence files put before these texts.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Expat License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "BSD-2-Clause": (
+        "BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "2-Clause BSD License", "Simplified BSD License",
+        'BSD 2-Clause "Simplified" License', "FreeBSD License", "BSD License",
+    ),
+}
 #: Spellings and words that mean the same in a licence; the right-hand one is used.
 SAME_WORDS = (
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"),
@@ -89,7 +98,7 @@ def canonical_lines(text: Column) -> Column:
 
 def known_licenses(docs: DataFrame) -> DataFrame:
     """(digest, chars, license) of all known texts and notices, in canonical form; a few hundred rows."""
-    rows = list(TEXTS.items())
+    rows = list(TEXTS.items()) + [(name, f"{title}\n{TEXTS[name]}") for name, titles in TITLES.items() for title in titles]
     for name, spoken in NAMES.items():
         for notice in NOTICES:
             rows += [(name, notice.format(s + tail)) for s in spoken for tail in ("", " License")]

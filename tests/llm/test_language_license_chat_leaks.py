@@ -34,6 +34,13 @@ def test_licences_in_other_spellings(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["CC-BY-NC-4.0", "MIT"]), 4: (None, [])}
 
 
+def test_whole_licence_files_with_titles(spark):
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License"}
+    rows = [(name, f"{title}\n\nCopyright (c) 2021, Someone\nAll rights reserved.\n{TEXTS[name]}\n") for name, title in titles.items()]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in got} == {name: name for name in titles}
+
+
 def test_chats_read_back(spark):
     draw = random.Random(3)  # made-up turns full of what the marks are made of
     bits = ["\\", "<|", "end|>", "\n", "<|end|>", "\n<|next|>\n", "<|start|>user\n", "é", " ", "x", "%3C"]

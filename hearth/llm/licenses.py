@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ NOTICES = (
     "This work is licensed under {}", "This work is licensed under the {}", "This project is licensed under the {}",
     "Distributed under the {}", "SPDX-License-Identifier: {}",
 )
-#: Full texts of short licences, without their copyright lines.
+#: Full texts of short licences, without their copyright lines; those of long ones are in license_texts.
 TEXTS = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -71,6 +73,12 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
+TEXTS["BSD-3-Clause"] = TEXTS["BSD-2-Clause"].replace("\n\nTHIS SOFTWARE", """
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+THIS SOFTWARE""")
 #: Titles that licence files put before these texts.
 TITLES = {
     "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "Expat License"),
@@ -79,7 +87,13 @@ TITLES = {
         "BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "2-Clause BSD License", "Simplified BSD License",
         'BSD 2-Clause "Simplified" License', "FreeBSD License", "BSD License",
     ),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "3-Clause BSD License", "New BSD License",
+        'BSD 3-Clause "New" or "Revised" License', "Revised BSD License", "Modified BSD License", "BSD License",
+    ),
 }
+#: After this line, some licences tell how to apply them; many copies leave that out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 #: Spellings and words that mean the same in a licence; the right-hand one is used.
 SAME_WORDS = (
     ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"), ("copyright owner", "copyright holder"),
@@ -96,9 +110,22 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) of all whole licences, in the forms in which they are usually copied."""
+    found = list(TEXTS.items()) + [(name, f"{title}\n{TEXTS[name]}") for name, titles in TITLES.items() for title in titles]
+    for name in NAMES:
+        path = files("hearth.llm") / "license_texts" / f"{name}.txt"
+        if path.is_file():
+            text = path.read_text(encoding="utf-8")
+            terms, end, _ = text.partition(END_OF_TERMS)
+            signed = text.replace("[yyyy] [name of copyright owner]", "2000 Owner")  # a filled-in copyright line, which is not compared
+            found += [(name, form) for form in dict.fromkeys([text, signed, terms, terms + end])]
+    return found
+
+
 def known_licenses(docs: DataFrame) -> DataFrame:
     """(digest, chars, license) of all known texts and notices, in canonical form; a few hundred rows."""
-    rows = list(TEXTS.items()) + [(name, f"{title}\n{TEXTS[name]}") for name, titles in TITLES.items() for title in titles]
+    rows = full_texts()
     for name, spoken in NAMES.items():
         for notice in NOTICES:
             rows += [(name, notice.format(s + tail)) for s in spoken for tail in ("", " License")]
@@ -119,8 +146,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     known = known_licenses(docs)
     lines = docs.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
     whole = lines.select("doc_id", F.sha2(F.array_join("lines", " "), 256).alias("text_digest"))
-    longest = known.agg(F.max("chars")).first()[0]
-    short = lines.select("doc_id", F.explode(F.filter("lines", lambda line: F.length(line) <= longest)).alias("line"))
+    lengths = [r["chars"] for r in known.select("chars").distinct().collect()]
+    short = lines.select("doc_id", F.explode(F.filter("lines", lambda line: F.length(line).isin(lengths))).alias("line"))
     named = short.select("doc_id", F.sha2("line", 256).alias("digest")).join(F.broadcast(known), "digest")
     notices = named.groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("license")).alias("notices"))
     texts = F.broadcast(known.select(F.col("digest").alias("text_digest"), "license"))

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from importlib.resources import files
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ def test_whole_licence_files_with_titles(spark):
     assert {r["doc_id"]: r["license"] for r in got} == {name: name for name in titles}
 
 
+def test_long_licences_are_known_whole(spark):
+    texts = {p.name.removesuffix(".txt"): p.read_text(encoding="utf-8") for p in (files("hearth.llm") / "license_texts").iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"} <= set(texts)
+    rows = list(texts.items()) + [("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Someone"))]
+    rows += [("GPL-3.0", texts["GPL-3.0"].partition("How to Apply")[0]), ("BSD-3-Clause", "BSD 3-Clause License\n" + TEXTS["BSD-3-Clause"])]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r["doc_id"], r["license"]) for r in got if r["doc_id"] != r["license"]] == []
+
+
 def test_chats_read_back(spark):
     draw = random.Random(3)  # made-up turns full of what the marks are made of
     bits = ["\\", "<|", "end|>", "\n", "<|end|>", "\n<|next|>\n", "<|start|>user\n", "é", " ", "x", "%3C"]

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.decontamination import contaminated
+from hearth.llm.fill_middle import fill_in_middle_digests
 from hearth.llm.language_id import identify_languages
 from hearth.llm.licenses import scan_licenses
 from hearth.llm.line_dedup import dedup_lines
 from hearth.llm.packing import pack, read_tokenizer
 from hearth.llm.repetition import text_quality
+from hearth.llm.secrets import secret_digests
 from hearth.llm.sharding import shard_documents
 from hearth.llm.simhash import near_duplicates
 from hearth.llm.token_counts import sentencepiece_vocabulary, token_counts
@@ -67,3 +69,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2,048."""
     return pack(read_table(spark, folder, "documents"), read_tokenizer())
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random strings in every document."""
+    return secret_digests(read_table(spark, folder, "documents"))
+
+
+def document_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and what restoring it gives."""
+    return fill_in_middle_digests(read_table(spark, folder, "documents"))

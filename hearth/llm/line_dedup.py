@@ -18,12 +18,14 @@ MIN_CHARS = 40
 MIN_COPY_CHARS = 10
 #: Lengths that share one set of segment positions.
 LENGTH_STEP = 16
-#: Candidate lines are sent to all tasks only up to this number; a row takes under 100 bytes.
-BROADCAST_ROWS = 500_000
-#: Long lines are also filed under so many of their runs of three words.
-RUNS = 8
+#: Places of lines to read again are sent to all tasks only up to this number; a row takes under 50 bytes.
+BROADCAST_ROWS = 1_000_000
+#: Lines are also filed under runs of two words, or of three if the two have fewer characters.
+RUN_CHARS = 8
 #: Text with fewer than one space to so many characters has no words to go by; its runs are of as many characters.
 LONG_WORD = 16
+#: Letters counted in each line: an edit changes two counts by one at most.
+LETTERS = "etaoinsrld"
 _BITS = 62
 
 
@@ -60,21 +62,30 @@ def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
 def line_keys(line: Column, edits: int = MAX_EDITS) -> Column:
     """All hashes under which a line is filed.
 
-    Segments find every line within `edits` edits.  For lines that may differ by more, the number of segments
-    would grow with the square of the edits.  They are also filed under those of their runs of words that have the
-    smallest hashes: lines with most runs in common nearly always share one of these, wherever the edits are.
+    These are the smallest hashes of its runs of words, one more than so many edits can change: an edit touches two
+    words at most, and with them four runs.  Lines within `edits` edits so share one; lines with more edits spread
+    over them nearly always do.  Lines of few runs, and text without words, are filed under their segments too.
     """
-    def threes(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
-        return F.transform(starts, lambda word, at: F.xxhash64(word, *[F.get(words, at + n) for n in (1, 2)]))
+    most = 4 * edits + 1
+
+    def word_runs(words: Column) -> Column:
+        def run(word: Column, at: Column) -> Column:
+            second = F.get(words, at + 1)
+            short = F.length(word) + F.length(second) < RUN_CHARS
+            return F.when(short, F.xxhash64(word, second, F.get(words, at + 2))).otherwise(F.xxhash64(word, second))
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1))), run)
 
     def runs(words: Column) -> Column:
         every = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_WORD}}}))"), F.lit(1)), lambda run: F.xxhash64(run))
-        return F.when(F.size(words) * LONG_WORD < F.length(line), every).otherwise(threes(words))
+        return F.when(F.size(words) * LONG_WORD < F.length(line), every).otherwise(word_runs(words))
+
+    def filed(words: Column) -> Column:
+        least = F.slice(F.array_distinct(F.sort_array(runs(words))), 1, most)
+        wordy = F.size(words) * LONG_WORD > F.length(line) + LONG_WORD * 2 * edits
+        return _let(least, lambda keys: F.when(wordy & (F.size(keys) == most), keys).otherwise(F.array_union(keys, segment_keys(line, edits))))
 
-    least = F.slice(F.array_distinct(F.sort_array(_let(F.split(line, " "), runs))), 1, RUNS)
-    segments = segment_keys(line, edits)
-    return F.when(allowed_edits(F.length(line), edits) > edits, F.array_union(segments, least)).otherwise(segments)
+    return _let(F.split(line, " "), filed)
 
 
 def _unlike(a: Column, b: Column) -> Column:
@@ -100,36 +111,58 @@ def within_edits(a: Column, b: Column, edits: int | Column = MAX_EDITS) -> Colum
     return F.when(F.abs(F.length(a) - F.length(b)) > limit, F.lit(False)).otherwise(near)
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc, pos, line, id) of the lines compared; id is the line's 128-bit digest."""
-    lines = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("id", F.unhex(F.md5("line")))
+def _places(docs: DataFrame) -> DataFrame:
+    """(doc, pos, line) of all lines."""
+    return docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
+    """(n, line, size and letter counts) of the lines at the places `wanted` (n, doc, pos), stored."""
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    places = wanted.toDF("n", "of_doc", "of_pos", "of_hash")
+    here = (F.col("pos") == F.col("of_pos")) & (F.xxhash64("line") == F.col("of_hash")) & F.col("doc").eqNullSafe(F.col("of_doc"))
+    found = _places(docs).where(F.length("line") >= min_chars).join(places, here)
+    counts = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
+    return stored(found.select("n", "line", F.length("line").alias("size"), *counts))
+
+
+def _may_be_near(a: str, b: str, edits: int) -> Column:
+    """Whether sizes and letter counts let two lines be within the edits allowed: never false if they are."""
+    limit = allowed_edits(F.greatest(F.col(f"{a}.size"), F.col(f"{b}.size")), edits)
+    apart = sum((F.abs(F.col(f"{a}.n_{c}") - F.col(f"{b}.n_{c}")) for c in LETTERS), F.lit(0))
+    return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= limit) & (apart <= limit * 2)
+
+
+def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Those of the pairs (a, b) whose lines lie within the edits allowed for the longer one."""
+    x, y = texts.alias("x"), texts.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.n")).join(y, (F.col("b") == F.col("y.n")) & _may_be_near("x", "y", edits))
+    limit = allowed_edits(F.greatest(F.col("x.size"), F.col("y.size")), edits)
+    return both.where(within_edits(F.col("x.line"), F.col("y.line"), limit)).select("a", "b")
 
 
 def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Links (a, b) between the ids of different lines within the edits allowed for the longer one.
+    """Links (a, b) that connect the different lines within the edits allowed for the longer one.
 
-    Only lines that share a key with one of about their length are read again.  Different lines that share a key are compared with each other, copies of one line only once.  The
-    join gives out links alone, and Spark splits the keys that many lines share over several tasks.
+    Only lines that share a key with one of about their length are read again.  Under each key, all are compared
+    with the first line; what that connects needs no more links, so only lines of different groups are compared then.
+    Keys are joined with numbers and counts alone; texts follow for the pairs that these leave.
     """
-    filed = distinct.select("id", "size", F.explode("keys").alias("key"))
-    by_size = Window.partitionBy("key").orderBy("size")
+    filed = distinct.select("n", "size", F.explode("keys").alias("key"))
+    by_size, same = Window.partitionBy("key").orderBy("size"), Window.partitionBy("key")
     below, above = F.lag("size").over(by_size), F.lead("size").over(by_size)
     placed = filed.withColumn("below", F.col("size") - below).withColumn("above", above - F.col("size"))
     reached = (F.col("below") <= allowed_edits(F.col("size"), edits)) | (F.col("above") <= allowed_edits(F.col("size") + F.col("above"), edits))
-    met = stored(placed.where(reached).select("id", "key"))
-    wanted = met.select("id").distinct()
-    if met.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = _lines(docs, min_chars).join(wanted, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    texts = stored(texts.withColumn("keys", line_keys(F.col("line"), edits)))
-    full = met.join(texts, "id")
-    a, b = full.alias("a"), full.alias("b")
-    once = F.array_intersect("a.keys", "b.keys")[0] == F.col("a.key")  # a pair that shares several keys is compared at one
-    limit = allowed_edits(F.greatest(F.length("a.line"), F.length("b.line")), edits)
-    near = F.abs(F.length("a.line") - F.length("b.line")) <= limit
-    joined = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & near & once & within_edits(F.col("a.line"), F.col("b.line"), limit))
-    return joined.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    met = stored(placed.where(reached).select("n", "key", F.min("n").over(same).alias("first")))
+    texts = _texts(docs, distinct.join(met.select("n").distinct(), "n", "left_semi").select("n", "at.*"), min_chars)
+    to_first = stored(_near(met.where("n != first").select(F.col("n").alias("a"), F.col("first").alias("b")).distinct(), texts, edits))
+    groups = components(to_first).withColumnRenamed("node", "n")
+    others = met.select("n", "key").join(texts.drop("line"), "n").join(groups, "n", "left").withColumn("group", F.coalesce("component", "n"))
+    a, b = others.alias("a"), others.alias("b")
+    apart = F.col("a.group") != F.col("b.group")
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.n") < F.col("b.n")) & apart & _may_be_near("a", "b", edits))
+    return to_first.unionByName(_near(rest.select(F.col("a.n").alias("a"), F.col("b.n").alias("b")).distinct(), texts, edits))
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_chars: int = MIN_COPY_CHARS) -> DataFrame:
@@ -144,14 +177,18 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     """
     shortest = min(min_chars, copy_chars)
     keys = F.when(F.length("line") >= min_chars, line_keys(F.col("line"), edits))  # none: never compared, only grouped by id
-    filed = _lines(docs, shortest).select("id", "doc", "pos", F.length("line").alias("size"), keys.alias("keys"))
-    distinct = stored(filed.groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys")))
+    lines = _places(docs).where(F.length("line") >= shortest)
+    filed = lines.select(F.unhex(F.md5("line")).alias("id"), "doc", "pos", F.xxhash64("line").alias("hash"), F.length("line").alias("size"), keys.alias("keys"))
+    place = F.min(F.struct("doc", "pos", "hash")).alias("at")
+    distinct = filed.groupBy("id").agg(place, F.first("size").alias("size"), F.first("keys").alias("keys"))
+    distinct = stored(distinct.drop("id").withColumn("n", F.monotonically_increasing_id()))
     groups = components(_similar(docs, distinct, edits, min_chars))
-    places = groups.join(distinct.select("id", "at"), F.col("node") == F.col("id"))
-    later = places.withColumn("first", F.min("at").over(Window.partitionBy("component"))).where("at != first")
-    kept = distinct.select("id", "at.*").join(later.select("id"), "id", "left_anti")
+    places = groups.join(distinct.select("n", "at"), F.col("node") == F.col("n"))
+    first = places.groupBy("component").agg(F.min("at").alias("first"))
+    later = places.join(first, "component").where("at != first")
+    kept = distinct.select("n", "at.*").join(later.select("n"), "n", "left_anti")
     blocks = kept.groupBy("doc", F.floor(F.col("pos") / _BITS).cast("int").alias("block")).agg(
-        F.sum(F.expr(f"shiftleft(1L, pos % {_BITS})")).alias("bits")
+        F.bit_or(F.expr(f"shiftleft(1L, pos % {_BITS})")).alias("bits")
     )
     own, found = fresh(docs.columns, "kept_doc"), fresh(docs.columns, "kept_lines")
     marks = blocks.groupBy(F.col("doc").alias(own)).agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias(found))

@@ -82,3 +82,22 @@ def test_long_document_and_emptied_copies(spark):
     assert set(got) == {1, 3}
     assert got[3]["text"] == "short"
     assert got[1]["text"].startswith(lines[0] + "\n")
+
+
+def test_evenly_spread_edits_are_found(spark):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(2, 9)))
+    docs = []
+    for n in range(0, 600, 2):
+        line = " ".join(word() for _ in range(draw.randint(20, 120)))
+        changed = "".join("#" if at % 20 == 7 and at < len(line) // 20 * 20 else c for at, c in enumerate(line))
+        docs += [(n, line), (n + 1, changed)]
+    got = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).agg(F.sum("n_removed")).first()[0]
+    assert got >= 0.9 * 300
+
+
+def test_rows_sharing_an_id_lose_no_new_line(spark):
+    docs = [(1, "first line of one row\nsecond line of it"), (1, "first line of another row"), (None, "a line without an id" * 5), (None, "a line without an id" * 4 + "a line without an ID")]
+    got = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in got if r["doc_id"]) == sorted(text for doc, text in docs if doc)
+    assert sum(r["n_removed"] for r in got) <= 1

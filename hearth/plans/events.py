@@ -189,26 +189,11 @@ def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_payload_versions_union(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid payloads of both schema versions unioned by name, amount widened to double."""
+    """Valid payloads of both schema versions in one table, amount as double; fields that version 1 lacks are null."""
     use_utc(spark)
-    dec = decode_records(read_table(spark, folder, "topic_records")).where(F.col("error").isNull())
-    v1 = dec.where(F.col("schema_id") == 1).select(
-        "schema_id", "event_id", "account", "kind", F.col("amount_v1").alias("amount"), "event_time"
-    )
-    v2 = dec.where(F.col("schema_id") == 2).select(
-        "schema_id",
-        "event_id",
-        "account",
-        "kind",
-        "amount",
-        F.col("currency_raw").alias("currency"),
-        "region",
-        "tags",
-        "event_time",
-    )
-    merged = v1.unionByName(v2, allowMissingColumns=True)
-    return merged.select(
-        "schema_id", "event_id", "account", "kind", F.col("amount").cast("double"), "currency", "region", "tags", "event_time"
+    valid = decode_records(read_table(spark, folder, "topic_records")).where(F.col("error").isNull())
+    return valid.select(
+        "schema_id", "event_id", "account", "kind", "amount", F.col("currency_raw").alias("currency"), "region", "tags", "event_time"
     )
 
 

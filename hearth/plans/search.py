@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.text import tokens
 from hearth.operators.search import (
     bm25_scores,
     build_postings,
@@ -32,7 +33,7 @@ def catalog_search_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_scores(docs: DataFrame, queries: DataFrame) -> DataFrame:
     """(query_id, asset_key, score) of documents with a positive BM25 score."""
     postings = build_postings(docs.select("asset_key", "text"), ["asset_key"])
-    lengths = docs.select("asset_key", F.size(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)).alias("doc_len"))
+    lengths = docs.select("asset_key", F.size(tokens(F.col("text"))).alias("doc_len"))
     return bm25_scores(postings, lengths, queries, ["asset_key"]).where(F.col("score") > 0)
 
 

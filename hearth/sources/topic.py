@@ -1,9 +1,8 @@
 """Decoding message-bus records (Kafka row shape) into typed events.
 
 A record's value is UTF-8 JSON ``{"schema_id": N, "payload": {...}}``.  Two
-payload versions are registered; each is decoded with its own schema and the
-two are merged by name, so unknown ids and unreadable values are set aside
-with a reason instead of failing the job.
+payload versions are registered and read with one schema, in one parse; unknown
+ids and unreadable values are set aside with a reason instead of failing the job.
 """
 
 from __future__ import annotations
@@ -23,17 +22,8 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# Registered payload versions, as JSON schemas of the envelope.
-PAYLOAD_V1 = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("account", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("event_time", T.StringType()),
-    ]
-)
-PAYLOAD_V2 = T.StructType(
+# The payload fields of all registered versions.  Version 1 has whole amounts and neither currency, region nor tags.
+PAYLOAD = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
         T.StructField("account", T.StringType()),
@@ -45,10 +35,12 @@ PAYLOAD_V2 = T.StructType(
         T.StructField("event_time", T.StringType()),
     ]
 )
-SCHEMAS = {1: PAYLOAD_V1, 2: PAYLOAD_V2}
+VERSIONS = (1, 2)
+SECOND_VERSION_FIELDS = ("currency", "region", "tags")
 
-# The envelope; the payload object is kept as JSON text for the versioned parse.
-ENVELOPE = T.StructType([T.StructField("schema_id", T.LongType()), T.StructField("payload", T.StringType())])
+ENVELOPE = T.StructType([T.StructField("schema_id", T.LongType()), T.StructField("payload", PAYLOAD)])
+# Put after a record's text to see that nothing else follows its object.
+END = '{"schema_id":-1}'
 
 # An ISO-8601 instant in UTC: date, 'T', time with optional seconds and fraction, then Z or a zero offset.
 ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]00:?00)$"
@@ -81,51 +73,36 @@ def decode_records(records: DataFrame) -> DataFrame:
     keeps the record's coordinates (topic, partition, offset, timestamp).
     """
     text = F.col("value").cast("string")
-    df = records.select(
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
-        text.alias("_text"),
-    ).withColumn("_is_object", F.json_object_keys("_text").isNotNull())
-    env = F.when(F.col("_is_object"), F.from_json("_text", ENVELOPE))
-    df = df.withColumn("_env", env).withColumn("_sid", F.col("_env.schema_id"))
-    v1 = F.from_json(F.col("_env.payload"), PAYLOAD_V1)
-    v2 = F.from_json(F.col("_env.payload"), PAYLOAD_V2)
-    df = df.select(
-        "*",
-        F.when(F.col("_sid") == 1, v1).alias("_p1"),
-        F.when(F.col("_sid") == 2, v2).alias("_p2"),
-    )
+    # The parser stops at the end of an object, whatever comes next.  As a list's element with another behind it, a
+    # text is read only if it is one value.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{END}]")), T.ArrayType(ENVELOPE))
+    whole = (F.size("_list") == 2) & (F.get("_list", F.lit(1))["schema_id"] == -1)
+    df = records.select("topic", "partition", "offset", "timestamp", text.alias("_text"), listed.alias("_list"))
+    df = df.withColumn("_env", F.when(whole, F.get("_list", F.lit(0)))).withColumn("_sid", F.col("_env.schema_id"))
 
-    def pick(field: str) -> Column:
-        return F.coalesce(F.col(f"_p2.{field}"), F.col(f"_p1.{field}"))
+    def field(name: str) -> Column:
+        value = F.col(f"_env.payload.{name}")
+        return F.when(F.col("_sid") != 1, value) if name in SECOND_VERSION_FIELDS else value
 
-    event_time_text = pick("event_time")
     df = df.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "_text",
-        "_is_object",
+        F.col("_env").isNotNull().alias("_is_object"),
         F.col("_sid").try_cast("int").alias("schema_id"),
-        pick("event_id").alias("event_id"),
-        pick("account").alias("account"),
-        pick("kind").alias("kind"),
-        F.coalesce(F.col("_p2.amount").cast("double"), F.col("_p1.amount").cast("double")).alias("amount"),
-        F.upper(F.trim(F.col("_p2.currency"))).alias("currency"),
-        F.col("_p2.currency").alias("currency_raw"),
-        F.col("_p1.amount").alias("amount_v1"),
-        F.col("_p2.region").alias("region"),
-        F.col("_p2.tags").alias("tags"),
-        event_time_text.alias("_event_time_text"),
-        parse_instant(event_time_text).alias("event_time"),
+        *[field(name).alias(name) for name in ("event_id", "account", "kind", "amount")],
+        F.upper(F.trim(field("currency"))).alias("currency"),
+        field("currency").alias("currency_raw"),
+        field("region").alias("region"),
+        field("tags").alias("tags"),
+        parse_instant(field("event_time")).alias("event_time"),
     )
     error = (
         F.when(F.col("_text").isNull(), F.lit("null_value"))
         .when(~F.col("_is_object"), F.lit("not_object"))
-        .when(F.col("schema_id").isNull() | ~F.col("schema_id").isin(1, 2), F.lit("unknown_schema"))
+        .when(F.col("schema_id").isNull() | ~F.col("schema_id").isin(*VERSIONS), F.lit("unknown_schema"))
         .when(
             F.col("event_id").isNull()
             | F.col("account").isNull()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearth.session import stored
 from hearth.sources.topic import RECORD_SCHEMA, decode_records, dedup_events, quarantined, valid_events
-from hearth.streaming.sources import batch_name, run_continuously, run_until_caught_up, topic_stream, write_batch
+from hearth.streaming.sources import batch_name, read_batches, run_continuously, run_until_caught_up, topic_stream, write_batch
 
 EVENT_OUTPUT = [
     "event_id",
@@ -32,6 +32,11 @@ EVENT_OUTPUT = [
     "event_time",
     "record_ts",
 ]
+STORED_EVENTS = (
+    "event_id bigint, schema_id int, topic string, account string, kind string, amount double, currency string, "
+    "region string, tags array<string>, event_time timestamp, partition int, offset bigint, record_ts timestamp"
+)
+PROGRESS = "topic string, partition int, max_offset bigint, first_ts timestamp, last_ts timestamp"
 
 
 def _reduce_progress(df: DataFrame) -> DataFrame:
@@ -80,10 +85,10 @@ def ingest_topic(
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
-    """The clean events table written by the ingest stream."""
-    return dedup_events(spark.read.parquet(events_path)).select(*EVENT_OUTPUT)
+    """The clean events table written by the ingest stream; empty if no valid record has come yet."""
+    return dedup_events(read_batches(spark, events_path, STORED_EVENTS)).select(*EVENT_OUTPUT)
 
 
 def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
     """Per topic partition: highest offset and broker time span ingested so far."""
-    return _reduce_progress(spark.read.parquet(progress_path))
+    return _reduce_progress(read_batches(spark, progress_path, PROGRESS))

@@ -96,6 +96,14 @@ def write_batch(rows: DataFrame, target: str, name: str) -> None:
     named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
 
 
+def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """All rows that micro-batches added to `target`; none if no batch has written yet."""
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def other_batches(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """What batches other than `name` wrote to `target`, or None if there is nothing."""
     rows = try_read_parquet(spark, target)

@@ -64,3 +64,28 @@ def test_instants_with_and_without_seconds(spark):
     got = {r["t"]: r["s"] for r in df.select("t", F.unix_seconds(parse_instant(F.col("t"))).alias("s")).collect()}
     want = int(dt.datetime(2026, 3, 1, 10, 20, tzinfo=UTC).timestamp())
     assert [got[t] for t in texts] == [want, want, want, None, None, None]
+
+
+def test_only_whole_objects_with_object_payloads_are_valid(spark):
+    # Records made up for the test: a valid one, then the same with something wrong around or inside it.
+    payload = {"event_id": 1, "account": "a", "kind": "order_placed", "amount": 1, "event_time": "2026-03-05T11:59:00Z"}
+    good = json.dumps({"schema_id": 1, "payload": payload})
+    bad = [f"{good} x", good + good, f"{good},{good}", f"{good}] x", f"[{good}]", json.dumps(good), "", "null", "{}"]
+    texts = [good, f"  {good}\n", good.replace('"amount": 1', '"amount": 1.0'), json.dumps({"schema_id": 1, "payload": json.dumps(payload)}), *bad]
+    df = spark.createDataFrame([rec(t, n) for n, t in enumerate(texts)], RECORD_SCHEMA)
+    got = {r["offset"]: r for r in decode_records(df).collect()}
+    assert [got[n]["error"] for n in range(4)] == [None, None, None, "bad_payload"]
+    assert [got[n]["amount"] for n in range(3)] == [1.0, 1.0, 1.0]
+    assert [got[n]["error"] for n in range(4, len(texts))] == ["not_object"] * (len(bad) - 1) + ["unknown_schema"]
+
+
+def test_empty_topic_gives_empty_tables(spark, tmp_path):
+    from hearth.streaming.ingest import EVENT_OUTPUT, ingest_topic, read_events, read_progress
+
+    for name, rows in (("none", []), ("invalid", [rec("no JSON", 1)])):
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{tmp_path}/{name}/in")
+        out = f"{tmp_path}/{name}/out"
+        ingest_topic(spark, f"{tmp_path}/{name}/in", f"{out}/events", f"{out}/bad", f"{out}/offsets", progress_path=f"{out}/progress")
+        events = read_events(spark, f"{out}/events")
+        assert events.columns == EVENT_OUTPUT and events.count() == 0
+        assert read_progress(spark, f"{out}/progress").count() == len(rows)

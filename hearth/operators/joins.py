@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.session import stored
@@ -45,3 +45,33 @@ def range_join(
         & (spans[end].isNull() | (keyed[time] < spans[end]))
     )
     return keyed.join(spans, cond, how).drop(keyed["_bucket"]).drop(spans["_bucket"])
+
+
+def asof_join(
+    points: DataFrame, versions: DataFrame, keys: list[str], time: str, since: str, found: str, bucket: str = "hour", prefer: str | None = None
+) -> DataFrame:
+    """Each row of `points` with the latest of its keys' `versions` made at or before its `time`.
+
+    The version becomes the struct `found` of all its columns but the keys, null if there is none; `since` is when
+    it was made.  Of versions made at one instant the greatest counts, by column `prefer` first if given.  Null
+    keys, and null times on either side, match nothing.  Every point stays, once.
+
+    No task gets all rows of a key.  Rows are ordered within a key's time buckets, and a small table of each
+    bucket's last version carries it on to later buckets.
+    """
+    known = versions.where(F.col(since).isNotNull()).dropna(subset=keys)
+    fields = [F.col(c) for c in known.columns if c not in keys]
+    order = F.struct(F.col(since).alias("_at"), *([F.col(prefer).alias("_prefer")] if prefer else []), F.struct(*fields).alias("_version"))
+    cut = lambda name: F.date_trunc(bucket, F.col(name)).alias("_bucket")
+    rows = points.select(*keys, F.col(time).alias("_at"), cut(time), F.struct(*[F.col(c) for c in points.columns]).alias("_point"))
+    made = known.select(*keys, F.col(since).alias("_at"), cut(since), order.alias("_last"))
+    last = made.groupBy(*keys, "_bucket").agg(F.max("_last").alias("_last"))
+    both = rows.unionByName(made, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(F.unix_micros("_at")).rangeBetween(Window.unboundedPreceding, 0)
+    seen = both.withColumn("_here", F.max("_last").over(within)).where("_point is not null")
+    times = rows.select(*keys, "_bucket").distinct()
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = times.join(last, [*keys, "_bucket"], "full").select(*keys, "_bucket", F.max("_last").over(across).alias("_before"))
+    joined = seen.join(carried, [*keys, "_bucket"], "left")
+    version = F.when(F.col("_at").isNotNull(), F.coalesce("_here", "_before"))
+    return joined.select("_point.*", version["_version"].alias(found))

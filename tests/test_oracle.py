@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from hearth.plans import access, accounts, catalog, embeddings, events, lineage, quality, reports, sales, search, streams, uploads, workbench
+from hearth.plans import access, accounts, activity, catalog, embeddings, events, lineage, quality, reports, sales, search, streams, uploads, usage, workbench
 
 PAIRS = {
     "region_monthly_revenue": (sales.region_monthly_revenue, sales.REGION_MONTHLY_REVENUE_DUCKDB),
@@ -87,6 +87,11 @@ PAIRS = {
     "sql_text_fingerprint": (workbench.sql_text_fingerprint, workbench.SQL_TEXT_FINGERPRINT_DUCKDB),
     "table_profile_exact": (quality.table_profile_exact, quality.TABLE_PROFILE_EXACT_DUCKDB),
     "catalog_type_families": (catalog.catalog_type_families, catalog.CATALOG_TYPE_FAMILIES_DUCKDB),
+    "query_log_asof_role": (usage.query_log_asof_role, usage.QUERY_LOG_ASOF_ROLE_DUCKDB),
+    "workbench_concurrency_hourly": (usage.workbench_concurrency_hourly, usage.WORKBENCH_CONCURRENCY_DUCKDB),
+    "workbench_table_lineage": (usage.workbench_table_lineage, usage.WORKBENCH_TABLE_LINEAGE_DUCKDB),
+    "account_sessionised_activity": (activity.account_sessionised_activity, activity.ACCOUNT_SESSIONS_DUCKDB),
+    "account_retention_weekly": (activity.account_retention_weekly, activity.ACCOUNT_RETENTION_DUCKDB),
 }
 
 

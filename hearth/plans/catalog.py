@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators.search import build_postings
+from hearth.operators.stored_index import open_index, update_index
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import read_table
 
@@ -81,6 +82,24 @@ def document_text(docs: DataFrame) -> Column:
     )
 
 
+def load_documents(rows: DataFrame) -> DataFrame:
+    """(asset_key, text) of each table in one extraction: its distinct names, descriptions, columns and tags, a line each."""
+    key = asset_key(F.col("cluster"), F.col("schema_name"), F.col("table_name"))
+    fields = [F.collect_set(F.trim(c)).alias(c) for c in ("table_name", "table_description", "column_name")]
+    tags = F.array_distinct(F.transform(F.flatten(F.collect_set("tags")), F.trim)).alias("tags")
+    tables = rows.groupBy(key.alias("asset_key")).agg(*fields, tags)
+    values = F.concat(*[F.array_sort(F.array_compact(c)) for c in ("table_name", "table_description", "column_name", "tags")])
+    return tables.select("asset_key", F.array_join(values, "\n").alias("text"))
+
+
+def catalog_index_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored search index up to date with one extraction after the other; return its postings."""
+    rows, store = catalog_rows(spark, folder), work_dir(spark, "catalog_index")
+    for load in sorted(r[0] for r in rows.select("load_id").distinct().collect()):
+        update_index(load_documents(rows.where(F.col("load_id") == load)), store, load, ["asset_key"])
+    return open_index(spark, store, ["asset_key"]).postings.select("term", "asset_key", "tf", "doc_len")
+
+
 def graph_nodes(columns: DataFrame, lineage: DataFrame) -> DataFrame:
     """Distinct (node_key, label, name) of schemas, tables, columns, owners, tags and lineage assets."""
     latest = latest_load(columns)
@@ -415,3 +434,14 @@ CATALOG_TYPE_FAMILIES_DUCKDB = (
     + " ELSE 'other' END AS family FROM catalog_columns WHERE data_type IS NOT NULL) "
     + "SELECT load_id, family, list_sort(list(DISTINCT data_type)) AS spellings, count(*) AS n_columns FROM t GROUP BY 1, 2"
 )
+
+CATALOG_INDEX_DUCKDB = r"""
+WITH latest AS (
+  SELECT 'warehouse://' || cluster || '.' || schema_name || '/' || table_name AS asset_key, *
+  FROM catalog_columns WHERE load_id = (SELECT max(load_id) FROM catalog_columns)),
+parts AS (
+  SELECT asset_key, 'n' AS part, trim(table_name) AS v FROM latest UNION SELECT asset_key, 'd', trim(table_description) FROM latest
+  UNION SELECT asset_key, 'c', trim(column_name) FROM latest UNION SELECT asset_key, 't', trim(unnest(tags)) FROM latest),
+terms AS (SELECT asset_key, lower(unnest(regexp_extract_all(v, '[\p{L}\p{N}]+'))) AS term FROM parts)
+SELECT term, asset_key, count(*), sum(count(*)) OVER (PARTITION BY asset_key) FROM terms GROUP BY 1, 2
+"""

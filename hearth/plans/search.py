@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.text import tokens
 from hearth.operators.search import (
     bm25_scores,
-    build_postings,
     facet_counts,
     hash_embeddings,
     reciprocal_rank_fusion,
     top_k,
 )
+from hearth.operators.stored_index import SearchIndex, open_index, update_index
 from hearth.operators.vectors import collect_queries, query_top_k
 from hearth.plans.catalog import catalog_documents, catalog_rows, document_text
+from hearth.session import work_dir
 from hearth.sources.tables import read_table
 
 
@@ -30,23 +30,32 @@ def catalog_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("asset_key", "owner", document_text(docs).alias("text"))
 
 
-def keyword_scores(docs: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, asset_key, score) of documents with a positive BM25 score."""
-    postings = build_postings(docs.select("asset_key", "text"), ["asset_key"])
-    lengths = docs.select("asset_key", F.size(tokens(F.col("text"))).alias("doc_len"))
-    return bm25_scores(postings, lengths, queries, ["asset_key"]).where(F.col("score") > 0)
+def _with_vectors(docs: DataFrame) -> DataFrame:
+    return docs.join(hash_embeddings(docs, "asset_key"), "asset_key", "left")
 
 
-def keyword_search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """(query_id, rank, asset_key, score): the best k documents per query."""
-    ranked = top_k(keyword_scores(docs, queries), "query_id", "score", ["asset_key"], k)
-    return ranked.select(F.col("query_id").cast("bigint"), "rank", "asset_key", "score")
+def catalog_search_index(spark: SparkSession, folder: str) -> SearchIndex:
+    """The stored index of the latest extraction's documents, with their owners and hash vectors."""
+    store = work_dir(spark, "catalog_search")
+    update_index(catalog_search_documents(spark, folder), store, 1, ["asset_key"], _with_vectors)
+    return open_index(spark, store, ["asset_key"])
 
 
-def search_facets(docs: DataFrame, queries: DataFrame, query_id: int, prefix: str) -> DataFrame:
+def keyword_scores(index: SearchIndex, queries: DataFrame) -> DataFrame:
+    """(query_id, *ids, score) of documents with a positive BM25 score."""
+    return bm25_scores(index.postings, index.documents, queries, index.ids).where(F.col("score") > 0)
+
+
+def keyword_search(index: SearchIndex, queries: DataFrame, k: int = 10) -> DataFrame:
+    """(query_id, rank, *ids, score): the best k documents per query."""
+    ranked = top_k(keyword_scores(index, queries), "query_id", "score", index.ids, k)
+    return ranked.select(F.col("query_id").cast("bigint"), "rank", *index.ids, "score")
+
+
+def search_facets(index: SearchIndex, queries: DataFrame, query_id: int, prefix: str) -> DataFrame:
     """Schema and owner counts over every match of one query (no top-k cut) under a key prefix."""
-    scores = keyword_scores(docs, queries.where(F.col("query_id") == query_id))
-    matches = scores.join(docs.select("asset_key", "owner"), "asset_key").where(F.col("asset_key").startswith(prefix))
+    scores = keyword_scores(index, queries.where(F.col("query_id") == query_id))
+    matches = scores.join(index.documents.select("asset_key", "owner"), "asset_key").where(F.col("asset_key").startswith(prefix))
     schema = F.regexp_extract("asset_key", r"^warehouse://[^.]*\.([^/]*)/", 1)
     return facet_counts(matches, {"schema": schema, "owner": F.col("owner")})
 
@@ -66,12 +75,10 @@ def vector_search(doc_vectors: DataFrame, query_vectors: DataFrame, k: int) -> D
     return query_top_k(doc_vectors, queries, "asset_key", "embedding", k, exclude_self=False, positive_only=True)
 
 
-def hybrid_search(docs: DataFrame, queries: DataFrame, k: int = 10, depth: int = 50, c: int = 60) -> DataFrame:
+def hybrid_search(index: SearchIndex, queries: DataFrame, k: int = 10, depth: int = 50, c: int = 60) -> DataFrame:
     """Reciprocal-rank fusion of the keyword and hash-vector rankings, best k per query."""
-    kw = top_k(keyword_scores(docs, queries), "query_id", "score", ["asset_key"], depth)
-    dvec = hash_embeddings(docs, "asset_key")
-    qvec = hash_embeddings(queries, "query_id")
-    vec = vector_search(dvec, qvec, depth)
+    kw = top_k(keyword_scores(index, queries), "query_id", "score", ["asset_key"], depth)
+    vec = vector_search(index.documents.select("asset_key", "embedding"), hash_embeddings(queries, "query_id"), depth)
     fused = reciprocal_rank_fusion([kw, vec], "query_id", "asset_key", c)
     return top_k(fused, "query_id", "fused", ["asset_key"], k).select(
         F.col("query_id").cast("bigint"), "rank", "asset_key", "fused"

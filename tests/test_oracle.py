@@ -87,6 +87,7 @@ PAIRS = {
     "sql_text_fingerprint": (workbench.sql_text_fingerprint, workbench.SQL_TEXT_FINGERPRINT_DUCKDB),
     "table_profile_exact": (quality.table_profile_exact, quality.TABLE_PROFILE_EXACT_DUCKDB),
     "catalog_type_families": (catalog.catalog_type_families, catalog.CATALOG_TYPE_FAMILIES_DUCKDB),
+    "catalog_index_update": (catalog.catalog_index_update, catalog.CATALOG_INDEX_DUCKDB),
     "query_log_asof_role": (usage.query_log_asof_role, usage.QUERY_LOG_ASOF_ROLE_DUCKDB),
     "workbench_concurrency_hourly": (usage.workbench_concurrency_hourly, usage.WORKBENCH_CONCURRENCY_DUCKDB),
     "workbench_table_lineage": (usage.workbench_table_lineage, usage.WORKBENCH_TABLE_LINEAGE_DUCKDB),

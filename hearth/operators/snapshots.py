@@ -1,7 +1,7 @@
 """Run logs and snapshots in partitioned Parquet folders.
 
-A rerun replaces only its own partition (dynamic partition overwrite), and a
-pruned log is published as a complete new snapshot folder.
+A rerun replaces only its own run, and a pruned log is published as a complete
+new snapshot folder.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.sources.results import fetch_results, store_result
+
 
 def write_run(df: DataFrame, target: str, partition_by: list[str]) -> None:
     """Write `df` into `target`, replacing exactly the partitions its rows fall in."""
@@ -24,8 +26,16 @@ def write_run(df: DataFrame, target: str, partition_by: list[str]) -> None:
 
 
 def report_snapshot(df: DataFrame, target: str, run_date: dt.date) -> None:
-    """Store one day's run of a report under ``run_date``; a rerun, even one without rows, replaces only that day."""
-    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/run_date={run_date.isoformat()}")
+    """Store one day's run of a report; a rerun, even one without rows, replaces only that day.
+
+    The day's earlier run is read until the new one is complete, so a rerun that fails loses nothing.
+    """
+    store_result(df, target, run_date.isoformat())
+
+
+def read_snapshots(spark: SparkSession, target: str) -> DataFrame:
+    """The latest run of every day, with its run_date."""
+    return fetch_results(spark, target, "run_date").withColumn("run_date", F.to_date("run_date"))
 
 
 def log_prune(log: DataFrame, time_col: str, as_of: dt.datetime, keep_days: int, snapshots: str) -> str:

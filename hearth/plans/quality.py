@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators.expectations import expect_quarantine, expect_suite, load_rules
+from hearth.operators.expectations import Rule, expect_quarantine, expect_suite, load_rules
 from hearth.operators.profile import profile_table
+from hearth.operators.release import release_checked
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import read_table
 
@@ -32,18 +33,32 @@ def table_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     return _profiles(spark, folder, exact=False)
 
 
-def quality_suite_run(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=UTC)) -> DataFrame:
-    """Bind the rule template to its tables, run it as of `as_of` and write the results table."""
+AS_OF = dt.datetime(2026, 4, 1, tzinfo=UTC)
+
+
+def rules_and_tables(spark: SparkSession, folder: str) -> tuple[list[Rule], dict[str, DataFrame]]:
+    """The rule template and the tables that it names."""
     use_utc(spark)
     rules = load_rules(read_table(spark, folder, "expectation_rules"))
     names = {r.dataset for r in rules} | {r.params["parent"] for r in rules if r.kind == "reference"}
-    tables = {n: read_table(spark, folder, n) for n in names}
+    return rules, {n: read_table(spark, folder, n) for n in names}
+
+
+def quality_suite_run(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Bind the rule template to its tables, run it as of `as_of` and write the results table."""
+    rules, tables = rules_and_tables(spark, folder)
     results = expect_suite(tables, rules, as_of)
     path = work_dir(spark, "quality_results")
     results.withColumn("as_of", F.lit(as_of).cast("timestamp")).write.parquet(path)
     return spark.read.parquet(path).drop("as_of")
 
 
+def dataset_release_gate(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Release each table that passes all its quality rules; readers of the others keep the last good version."""
+    rules, tables = rules_and_tables(spark, folder)
+    return release_checked(spark, tables, rules, as_of, work_dir(spark, "releases"))
+
+
 def query_history_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Tag each query-log row with the value rules it breaks; clean and quarantined rows are written apart."""
     use_utc(spark)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hearth.functions.times import seconds_between
 from hearth.operators.alerts import alert_evaluate
-from hearth.operators.snapshots import log_prune, report_snapshot, write_run
+from hearth.operators.snapshots import log_prune, read_snapshots, report_snapshot
 from hearth.operators.windows import neighbours_in_order
 from hearth.plans.events import EVENTS_DUCKDB, topic_events
 from hearth.session import use_utc, work_dir
+from hearth.sources.results import fetch_result, store_result
 from hearth.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -40,7 +41,7 @@ def report_run_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     target = work_dir(spark, "report_health")
     for day in (dt.date(2026, 3, 5), dt.date(2026, 3, 6), dt.date(2026, 3, 5)):
         report_snapshot(daily_run_counts(runs, day), target, day)
-    return spark.read.parquet(target).select("run_date", "report_id", "state", "n_runs")
+    return read_snapshots(spark, target).select("run_date", "report_id", "state", "n_runs")
 
 
 def report_log_prune(
@@ -92,21 +93,13 @@ def alert_check_run(
 ) -> DataFrame:
     """Scheduled entry point: evaluate every active rule as of `as_of` (dry run) and log the outcome.
 
-    The outcome is appended to a log partitioned by run date and as_of, so a
-    rerun for the same as_of replaces its own rows only.
+    The log holds a stored result for each as_of, so a rerun for the same as_of, even one that finds no active
+    rule, replaces its own rows only.
     """
-    events = topic_events(spark, folder)
-    rules = read_table(spark, folder, "alert_rules")
-    outcome = alert_evaluate(events, rules, as_of)
-    log = work_dir(spark, "alert_log")
-    stamp = as_of.astimezone(UTC).strftime("%Y%m%dT%H%M%S")
-    write_run(
-        outcome.withColumn("run_date", F.lit(as_of.astimezone(UTC).date())).withColumn("run_key", F.lit(stamp)),
-        log,
-        ["run_date", "run_key"],
-    )
-    stored = spark.read.parquet(log).where(F.col("run_key") == stamp)
-    return stored.select("rule_id", "as_of", "observed", "state")
+    outcome = alert_evaluate(topic_events(spark, folder), read_table(spark, folder, "alert_rules"), as_of)
+    log, stamp = work_dir(spark, "alert_log"), as_of.astimezone(UTC).strftime("%Y%m%dT%H%M%S")
+    store_result(outcome, log, stamp)
+    return fetch_result(spark, log, stamp).select("rule_id", "as_of", "observed", "state")
 
 
 # DuckDB SQL stating the same results over the stored tables, used as independent checks.

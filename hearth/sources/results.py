@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = "_manifest"
@@ -33,12 +34,19 @@ def _write_manifest(spark: SparkSession, folder: str, entry: Mapping[str, Any])
 
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    newest = _newest_manifests(spark, folder)
+    return newest[0] if newest else None
+
+
+def _newest_manifests(spark: SparkSession, folder: str) -> list[dict[str, Any]]:
+    """The newest manifest of each result folder that `folder` (a path or pattern) names."""
     try:
-        rows = spark.read.text(f"{folder}/{MANIFEST}-*").collect()
+        entries = spark.read.text(f"{folder}/{MANIFEST}-*").select("value", F.col("_metadata.file_path").alias("file"))
     except AnalysisException:
-        return None
-    entries = [json.loads(r[0]) for r in rows]
-    return max(entries, key=lambda e: e.get("written_at", "")) if entries else None
+        return []
+    result = F.regexp_extract("file", f"^(.*)/{MANIFEST}-", 1)
+    newest = entries.groupBy(result).agg(F.max_by("value", F.get_json_object("value", "$.written_at")).alias("entry"))
+    return [json.loads(r["entry"]) for r in newest.select("entry").collect()]
 
 
 def store_result(df: DataFrame, root: str, result_id: str) -> str:
@@ -60,6 +68,20 @@ def fetch_result(spark: SparkSession, root: str, result_id: str) -> DataFrame:
     return spark.read.schema(schema).parquet(entry["data"])
 
 
+def fetch_results(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All results stored under `root`, which share one schema, with their ids as first column `name`.
+
+    One line per result reaches the driver.  Raises ResultNotFound if there is none.
+    """
+    entries = _newest_manifests(spark, f"{root.rstrip('/')}/*")
+    if not entries:
+        raise ResultNotFound(f"no stored result under {root}")
+    schema = T.StructType.fromJson(json.loads(entries[0]["schema"]))
+    rows = spark.read.schema(schema).parquet(*[e["data"] for e in entries])
+    result_id = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/data-[^/]+/[^/]+$", 1))
+    return rows.select(result_id.alias(name), *schema.names)
+
+
 def create_table_as(spark: SparkSession, name: str, sql: str, location: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Save the full result of `sql` as table `name`, replacing any earlier table of that name.
 

@@ -12,7 +12,7 @@ from hearth.operators.expectations import RULES_PER_SCAN as SUITE_BLOCK
 from hearth.operators.expectations import Rule, expect_suite
 from hearth.operators.models import model_generate
 from hearth.operators.profile import profile_table
-from hearth.operators.snapshots import report_snapshot
+from hearth.operators.snapshots import read_snapshots, report_snapshot
 from hearth.operators.vectors import QUERY_BLOCK, query_top_k
 from hearth.operators.windows import group_ranks
 from hearth.plans.access import role_view
@@ -66,7 +66,7 @@ def test_snapshot_rerun_without_rows(spark, tmp_path):
     rows, target = spark.createDataFrame([(1,)], "n int"), str(tmp_path / "report")
     for day, df in ((5, rows), (6, rows), (5, rows.limit(0))):
         report_snapshot(df, target, dt.date(2026, 3, day))
-    assert [r["run_date"] for r in spark.read.parquet(target).collect()] == [dt.date(2026, 3, 6)]
+    assert [r["run_date"] for r in read_snapshots(spark, target).collect()] == [dt.date(2026, 3, 6)]
 
 
 def test_csv_with_lone_carriage_returns_and_a_large_field(spark):

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from hearth.functions.times import seconds_between
 from hearth.operators.alerts import alert_evaluate
+from hearth.operators.backtest import backtest_alerts
 from hearth.operators.snapshots import log_prune, read_snapshots, report_snapshot
 from hearth.operators.windows import neighbours_in_order
 from hearth.plans.events import EVENTS_DUCKDB, topic_events
+from hearth.plans.streams import topic_ingest_events
 from hearth.session import use_utc, work_dir
 from hearth.sources.results import fetch_result, store_result
 from hearth.sources.tables import read_table
@@ -102,6 +104,17 @@ def alert_check_run(
     return fetch_result(spark, log, stamp).select("rule_id", "as_of", "observed", "state")
 
 
+def alert_rule_backtest(
+    spark: SparkSession,
+    folder: str,
+    first: dt.datetime = dt.datetime(2026, 3, 1, 0, 1, tzinfo=UTC),
+    last: dt.datetime = dt.datetime(2026, 4, 1, tzinfo=UTC),
+) -> DataFrame:
+    """When each active rule would have fired, had it been checked every minute over the stored events."""
+    events = topic_ingest_events(spark, folder)
+    return backtest_alerts(events, read_table(spark, folder, "alert_rules"), first, last)
+
+
 # DuckDB SQL stating the same results over the stored tables, used as independent checks.
 REPORT_SLA_MISSES_DUCKDB = """
 WITH r AS (SELECT DISTINCT ON (run_id) * FROM report_runs ORDER BY run_id)

@@ -26,14 +26,15 @@ class ResultNotFound(LookupError):
     """No complete stored result exists under the requested id."""
 
 
-def _write_manifest(spark: SparkSession, folder: str, entry: Mapping[str, Any]) -> None:
+def write_manifest(spark: SparkSession, folder: str, entry: Mapping[str, Any]) -> None:
     """Add a manifest version; earlier versions stay, the newest by write time wins."""
     stamped = dict(entry, written_at=dt.datetime.now(dt.timezone.utc).isoformat())
     name = f"{MANIFEST}-{uuid.uuid4().hex}"
     spark.createDataFrame([(json.dumps(stamped, sort_keys=True),)], "entry string").coalesce(1).write.text(f"{folder}/{name}")
 
 
-def _read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+def latest_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The newest manifest of a result folder, or None."""
     newest = _newest_manifests(spark, folder)
     return newest[0] if newest else None
 
@@ -54,14 +55,14 @@ def store_result(df: DataFrame, root: str, result_id: str) -> str:
     folder = f"{root.rstrip('/')}/{result_id}"
     data = f"{folder}/data-{uuid.uuid4().hex[:8]}"
     df.write.parquet(data)
-    _write_manifest(df.sparkSession, folder, {"data": data, "schema": df.schema.json()})
+    write_manifest(df.sparkSession, folder, {"data": data, "schema": df.schema.json()})
     return folder
 
 
 def fetch_result(spark: SparkSession, root: str, result_id: str) -> DataFrame:
     """Read back a stored result by id, with its stored names and types."""
     folder = f"{root.rstrip('/')}/{result_id}"
-    entry = _read_manifest(spark, folder)
+    entry = latest_manifest(spark, folder)
     if entry is None:
         raise ResultNotFound(f"no stored result {result_id!r} under {root}")
     schema = T.StructType.fromJson(json.loads(entry["schema"]))
@@ -118,7 +119,7 @@ def cached_query(
     """Serve `sql` from a stored result younger than `ttl_s` at `now`, else recompute and store it."""
     key = cache_key(sql, args, role)
     folder = f"{root.rstrip('/')}/{key}"
-    entry = _read_manifest(spark, folder)
+    entry = latest_manifest(spark, folder)
     if entry is not None:
         stored_at = dt.datetime.fromisoformat(entry["stored_at"])
         if dt.timedelta(0) <= now - stored_at < dt.timedelta(seconds=ttl_s):
@@ -127,5 +128,5 @@ def cached_query(
     result = spark.sql(sql, args=dict(args or {}))
     data = f"{folder}/data-{uuid.uuid4().hex[:8]}"
     result.write.parquet(data)
-    _write_manifest(spark, folder, {"data": data, "schema": result.schema.json(), "stored_at": now.isoformat()})
+    write_manifest(spark, folder, {"data": data, "schema": result.schema.json(), "stored_at": now.isoformat()})
     return spark.read.schema(result.schema).parquet(data)

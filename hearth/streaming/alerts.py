@@ -1,31 +1,36 @@
 """Continuous threshold alerts over event-time windows.
 
 Events arrive as topic records; a copy is counted only if its event time is
-within the allowed lateness of its broker time.  Counted copies are decoded once
-into a table by topic partition, and a second stream deduplicates them within
-the watermark.  Windows are appended once, when the watermark closes
-them.  For a bounded replay the windows still open when the input ends are
-closed by a final flush over the same input.
+within the allowed lateness of its broker time.  Each micro-batch stores its
+counted copies and the latest broker time of each topic partition.  Within a
+partition broker times only grow, so a window is complete once all partitions
+have passed its end by the allowed lateness; it is then worked out from the stored
+copies and added to the result, once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.money import money_sum
 from hearth.sources.topic import RECORD_SCHEMA, decode_records, valid_events
-from hearth.streaming.sources import file_stream, run_until_caught_up, topic_stream, try_read_parquet
+from hearth.streaming.sources import batch_name, other_batches, read_batches, run_until_caught_up, topic_stream, write_batch
 
-LATENESS = "10 minutes"
-#: Event time of an end mark, later than any event.
-END = "9999-01-01T00:00:00Z"
+LATENESS_S = 600
+#: Later than any window.
+END = dt.datetime(9000, 1, 1)
+#: Counted copies as they are stored.
+COPIES = (
+    "event_id bigint, schema_id int, topic string, account string, kind string, amount double, currency string, region string, "
+    "tags array<string>, event_time timestamp, record_ts timestamp, partition int, offset bigint"
+)
 
 
-def counted_copies(records: DataFrame, lateness_s: int = 600) -> DataFrame:
+def counted_copies(records: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
     """Valid event copies that arrived within the allowed lateness of their event time."""
     ev = valid_events(decode_records(records))
     return ev.where(F.col("event_time") >= F.col("record_ts") - F.make_dt_interval(secs=F.lit(lateness_s)))
@@ -68,11 +73,33 @@ def topic_partitions(spark: SparkSession, source: str) -> list[tuple[str, int]]:
     return sorted(tuple(r) for r in pairs.collect())
 
 
-def _by_partition(events: DataFrame, partitions: Sequence[tuple[str, int]]) -> list[DataFrame]:
-    """`events` parted by topic partition; those of no listed partition go with the first."""
-    listed = [(F.col("topic") == t) & (F.col("partition") == p) for t, p in partitions[1:]]
-    others = ~F.coalesce(reduce(Column.__or__, listed), F.lit(False)) if listed else F.lit(True)
-    return [events.where(c) for c in [others, *listed]]
+def _close_windows(spark: SparkSession, store: str, sink: str, name: str, windows, until: dt.datetime, longest_s: int) -> None:
+    """Add to `sink` the windows that end after those closed before and not after `until`."""
+    closed = other_batches(spark, f"{store}/closed", name)
+    since = closed.agg(F.max("until")).first()[0] if closed is not None else None
+    if since is not None and since >= until:
+        return
+    events = read_batches(spark, f"{store}/events", COPIES)
+    ends = F.col("window_end") <= F.lit(until)
+    if since is not None:
+        events = events.where(F.col("event_time") >= F.lit(since - dt.timedelta(seconds=longest_s)))
+        ends = ends & (F.col("window_end") > F.lit(since))
+    write_batch(windows(events.drop("batch").dropDuplicates(["event_id"])).where(ends), sink, name)
+    write_batch(spark.createDataFrame([(until,)], "until timestamp"), f"{store}/closed", name)
+
+
+def _alert_batch(records: DataFrame, name: str, store: str, sink: str, windows, partitions: Sequence[tuple[str, int]], longest_s: int) -> None:
+    """Store one micro-batch's counted copies and how far each partition has come; close what all have passed."""
+    spark = records.sparkSession
+    reached = records.dropna(subset=["topic", "partition"]).groupBy("topic", "partition").agg(F.max("timestamp").alias("reached"))
+    write_batch(reached, f"{store}/reached", name)
+    write_batch(counted_copies(records), f"{store}/events", name)
+    every = read_batches(spark, f"{store}/reached", "topic string, partition int, reached timestamp")
+    awaited = spark.createDataFrame(list(partitions), "topic string, partition int")
+    come = awaited.join(every.groupBy("topic", "partition").agg(F.max("reached").alias("reached")), ["topic", "partition"], "left")
+    waiting, slowest = come.agg(F.count_if(F.col("reached").isNull()), F.min("reached")).first()
+    if not waiting and slowest is not None:
+        _close_windows(spark, store, sink, name, windows, slowest - dt.timedelta(seconds=LATENESS_S), longest_s)
 
 
 def run_window_alert(
@@ -84,35 +111,25 @@ def run_window_alert(
     partitions: Sequence[tuple[str, int]] | None = None,
     max_files_per_trigger: int | None = None,
     ended: bool = True,
+    longest_s: int = 600,
 ) -> DataFrame:
-    """Run a windowed alert stream into `sink` (append mode) and return the windows closed so far, each once.
+    """Run a windowed alert stream into `sink` and return the windows closed so far, each once.
 
-    A window closes when every partition has passed its end by 10 minutes of event time.  With `ended` the
-    input is complete: all open windows close too, and the stream takes no more events.  A stream that goes
-    on later (`ended=False`) needs the same `partitions` on each run; by default those stored now are taken.
+    A window closes when the broker times of every partition have passed its end by 10 minutes: what comes later is
+    too late to count.  With `ended` the input is complete: all open windows close too, and later events open none.
+    A stream that goes on later (`ended=False`) needs the same `partitions` on each run; by default those stored now
+    are taken.  `longest_s` is the length of the windows, at least.
     """
-    at = checkpoint.rstrip("/")
-    arrived = counted_copies(topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger))
-    decoded = arrived.writeStream.partitionBy("topic", "partition").format("parquet").option("path", f"{at}-events")
-    run_until_caught_up(decoded, f"{at}-decoding")
-    mark = spark.createDataFrame([(END,)], "at string").select(F.col("at").cast("timestamp").alias("event_time"))
-    mark.limit(0).write.mode("append").parquet(f"{at}-end")
-    ends = file_stream(spark, f"{at}-end", mark.schema)
-    copies = [
-        part.unionByName(ends, allowMissingColumns=True).withWatermark("event_time", LATENESS)
-        for part in _by_partition(
-            file_stream(spark, f"{at}-events", arrived.schema, max_files_per_trigger=max_files_per_trigger),
-            partitions or topic_partitions(spark, source),
-        )
-    ]
-    events = reduce(DataFrame.unionByName, copies).dropDuplicatesWithinWatermark(["event_id"])
-
-    def run() -> None:
-        run_until_caught_up(windows(events).writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
-
-    run()
+    store = f"{checkpoint.rstrip('/')}-store"
+    awaited = partitions or topic_partitions(spark, source)
+    records = topic_stream(spark, source, RECORD_SCHEMA, max_files_per_trigger)
+    run_until_caught_up(
+        records.writeStream.foreachBatch(
+            lambda df, bid: _alert_batch(df, batch_name(spark, bid), store, sink, windows, awaited, longest_s)
+        ),
+        checkpoint,
+    )
     if ended:
-        mark.write.mode("append").parquet(f"{at}-end")
-        run()
-    closed = try_read_parquet(spark, sink)
-    return windows(counted_copies(spark.createDataFrame([], RECORD_SCHEMA))) if closed is None else closed
+        _close_windows(spark, store, sink, "end", windows, END, longest_s)
+    closed = read_batches(spark, sink)
+    return windows(counted_copies(spark.createDataFrame([], RECORD_SCHEMA))) if closed is None else closed.drop("batch")

@@ -20,9 +20,9 @@ from hearth.streaming.sources import (
     batch_name,
     file_stream,
     other_batches,
+    read_batches,
     run_continuously,
     run_until_caught_up,
-    try_read_parquet,
     write_batch,
 )
 
@@ -71,7 +71,7 @@ def apply_changes(
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return current_rows(latest_changes(spark.read.parquet(target).drop("batch")))
+    return current_rows(latest_changes(read_batches(spark, target).drop("batch")))
 
 
 def change_records(changes: DataFrame) -> DataFrame:
@@ -128,4 +128,4 @@ def publish_changes(
 
 
 def read_published(spark: SparkSession, sink: str) -> DataFrame | None:
-    return try_read_parquet(spark, sink)
+    return read_batches(spark, sink)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.session import stored
-from hearth.streaming.sources import batch_name, file_stream, other_batches, run_until_caught_up, try_read_parquet, write_batch
+from hearth.streaming.sources import batch_name, file_stream, other_batches, read_batches, run_until_caught_up, write_batch
 
 #: How much later than its sending a message is waited for before a request counts as unanswered.
 DELAY_S = 600
@@ -81,7 +81,7 @@ def read_outcomes(spark: SparkSession, store: str, timeout_s: int = 300, ended:
     Unless the input has `ended`, requests that may still be answered in time are left out.
     """
     nothing = spark.createDataFrame([], PAIR)
-    requests, pairs = (try_read_parquet(spark, f"{store}/{part}") for part in ("requests", "pairs"))
+    requests, pairs = (read_batches(spark, f"{store}/{part}") for part in ("requests", "pairs"))
     requests, pairs = (nothing if df is None else df for df in (requests, pairs))
     keys = ["req_id", "requested_at"]
     outcomes = earliest_response(requests.select(*keys).distinct().join(pairs.drop("batch"), keys, "left"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+import json
+import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from hearth.sources.results import latest_manifest, write_manifest
+
 
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -74,13 +78,6 @@ def run_continuously(writer: DataStreamWriter, checkpoint: str, every: str = "1
     return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
 
 
-def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def batch_name(spark: SparkSession, batch_id: int) -> str:
     """A name for the micro-batch being processed: the same if it is replayed, another for every other stream."""
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
@@ -96,15 +93,54 @@ def write_batch(rows: DataFrame, target: str, name: str) -> None:
     named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
 
 
-def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All rows that micro-batches added to `target`; none if no batch has written yet."""
-    try:
-        return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _batch_folders(spark: SparkSession, target: str) -> list[str]:
+    """The names of the batches that have a partition at `target`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(n.removeprefix("batch=") for n in names if n.startswith("batch="))
+
+
+def read_batches(spark: SparkSession, target: str, schema: str | None = None, only: list[str] | None = None) -> DataFrame | None:
+    """All rows that micro-batches (or, of those since the last compaction, `only` some) added to `target`, each with its `batch`.
+
+    These are the rows of the last compaction and of the batches since.  While there is none, the result is empty if
+    a `schema` is given, else None.
+    """
+    merged = latest_manifest(spark, f"{target}-compacted")
+    covered = set(merged["batches"]) if merged else set()
+    folders = [f"{target}/batch={name}" for name in (_batch_folders(spark, target) if only is None else only) if name not in covered]
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, batch string")
+    parts = [spark.read.schema(T.StructType.fromJson(json.loads(merged["schema"]))).parquet(merged["data"])] if merged else []
+    if folders:
+        parts.append(reader.option("basePath", target).parquet(*folders))
+    if parts:
+        return functools.reduce(DataFrame.unionByName, parts)
+    return None if schema is None else spark.createDataFrame([], f"{schema}, batch string")
+
+
+def compact(spark: SparkSession, target: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> list[str]:
+    """Write the rows of the stream table at `target` anew, in files of the session's usual size.
+
+    `reduce` may leave out rows that readers would drop anyway; it keeps the `batch` column.  Streams and readers go
+    on meanwhile: a line that names the new files and the batches in them is written last, and only then do readers
+    turn to it.  A stop before that changes nothing.  Returns the folders that no new reader opens; whoever runs the
+    platform removes them once the readers of before have ended.
+    """
+    batches = _batch_folders(spark, target)
+    before = latest_manifest(spark, f"{target}-compacted")
+    covered = set(before["batches"]) if before else set()
+    if set(batches) <= covered:
+        return []
+    rows = read_batches(spark, target, only=batches)
+    data = f"{target}-compacted/data-{uuid.uuid4().hex[:12]}"
+    rows = (reduce(rows) if reduce else rows).select(*rows.columns)
+    rows.hint("rebalance").write.parquet(data)
+    write_manifest(spark, f"{target}-compacted", {"data": data, "schema": rows.schema.json(), "batches": batches})
+    return [f"{target}/batch={name}" for name in batches if name not in covered] + ([before["data"]] if before else [])
 
 
 def other_batches(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """What batches other than `name` wrote to `target`, or None if there is nothing."""
-    rows = try_read_parquet(spark, target)
+    rows = read_batches(spark, target)
     return None if rows is None else rows.where(F.col("batch") != name).drop("batch")

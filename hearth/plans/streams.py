@@ -14,9 +14,10 @@ from hearth.plans.events import EVENTS_DUCKDB
 from hearth.session import use_utc, work_dir
 from hearth.sources.tables import table_path
 from hearth.streaming.alerts import commerce_windows, refund_windows, run_window_alert
-from hearth.streaming.cdc import apply_changes, publish_changes, read_current, read_published
+from hearth.streaming.cdc import apply_changes, latest_changes, publish_changes, read_current, read_published
 from hearth.streaming.ingest import ingest_topic, read_events
-from hearth.streaming.latency import match_requests
+from hearth.streaming.latency import match_requests, read_outcomes
+from hearth.streaming.sources import compact
 
 
 def _schema(spark: SparkSession, folder: str, name: str):
@@ -82,6 +83,30 @@ def catalog_request_latency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+COMPACTION = "table_name string, n_rows bigint, n_files_before bigint, n_files_after bigint"
+
+
+def compacted_tables(spark: SparkSession, events: str, accounts: str, changes: str, requests: str) -> DataFrame:
+    """Compact the tables that the streams keep at these places; per table, its rows and the files that a read opens.
+
+    Of the accounts' changes only each key's latest is kept, so reads no longer go through the whole history.
+    """
+    jobs = {
+        "topic_ingest_events": (lambda: read_events(spark, events), {events: None}),
+        "account_cdc_apply": (lambda: read_current(spark, accounts), {accounts: latest_changes}),
+        "account_changes_publish": (lambda: read_published(spark, changes), {changes: None}),
+        "catalog_request_latency": (lambda: read_outcomes(spark, requests), {f"{requests}/{part}": None for part in ("requests", "responses", "pairs")}),
+    }
+    report = []
+    for name, (read, tables) in jobs.items():
+        before = len(read().inputFiles())
+        for target, reduce in tables.items():
+            compact(spark, target, reduce)
+        rows = read()
+        report.append((name, rows.count(), before, len(rows.inputFiles())))
+    return spark.createDataFrame(report, COMPACTION)
+
+
 # DuckDB SQL stating the same results over the stored tables, used as independent checks.
 CATALOG_REQUEST_LATENCY_DUCKDB = """
 WITH req AS (SELECT correlation_id, sent_at FROM queue_messages WHERE queue = 'catalog_requests'),

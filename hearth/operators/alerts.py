@@ -1,22 +1,15 @@
 """Threshold alert rules evaluated together in one scan of the events.
 
-Rules are brought to the driver and evaluated in blocks, one scan for each; each
-becomes a boolean Column.  Every event is tagged with the rules it matches and
-exploded only over those, then one grouped aggregate per rule_id gives all
-metrics at once.  No notification is ever sent: the result is the outcome log.
+No notification is ever sent: the result is the outcome log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rules evaluated in one scan of the events.
-RULES_PER_SCAN = 500
-METRICS = ("count", "sum", "avg", "min", "max", "count_distinct")
 COMPARATORS = {
     ">": lambda o, t: o > t,
     ">=": lambda o, t: o >= t,
@@ -27,74 +20,42 @@ COMPARATORS = {
 }
 
 
-def _rule_condition(rule, as_of: dt.datetime, filter_fields: set[str]) -> Column:
-    start = as_of - dt.timedelta(seconds=int(rule["lookback_s"]))
-    cond = (F.col("topic") == rule["topic"]) & (F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(as_of))
-    field = rule["filter_field"]
-    if field is not None:
-        if field not in filter_fields or rule["filter_value"] is None:
-            return F.lit(False)
-        cond = cond & (F.col(field) == F.lit(rule["filter_value"]))
-    return cond
+def under_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each event under each of the `rules` whose topic and filter it meets, with the rule's columns and its `value`.
+
+    Events are joined to rules by topic, filtered field and its value, so the number of rules doesn't matter.  A null
+    field never matches.  `value` is the event's value of the rule's value_field, as text.
+    """
+    filters = [r[0] for r in rules.select("filter_field").distinct().collect() if r[0] in events.columns]
+    keys = [F.struct(F.lit(name).alias("_field"), value.alias("_value")) for name, value in [("", F.lit("")), *((f, F.col(f).cast("string")) for f in filters)]]
+    wanted = rules.withColumn("_field", F.coalesce("filter_field", F.lit(""))).withColumn(
+        "_value", F.when(F.col("filter_field").isNull(), "").otherwise(F.col("filter_value"))
+    )
+    fields = [c for c, kind in events.dtypes if not kind.startswith(("array", "timestamp"))]
+    value = F.coalesce(*[F.when(F.col("value_field") == c, F.col(f"_event.{c}").cast("string")) for c in fields])
+    keyed = events.select("topic", F.struct(*events.columns).alias("_event"), F.inline(F.array(*keys)))
+    return keyed.join(wanted, ["topic", "_field", "_value"]).select(*[c for c in rules.columns], "_event.event_time", value.alias("value"))
 
 
 def alert_evaluate(events: DataFrame, rules: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """(rule_id, as_of, observed, state) for every active rule.
+    """(rule_id, as_of, observed, state) for every active rule, from one pass over the events.
 
     state is ``no_data`` when the metric is null, ``firing`` when
     ``observed <comparator> threshold`` holds, else ``ok``.
     """
-    active = rules.where(F.col("active")).collect()
-    blocks = [active[at : at + RULES_PER_SCAN] for at in range(0, len(active), RULES_PER_SCAN)] or [[]]
-    return functools.reduce(DataFrame.unionByName, [_evaluate(events, block, as_of) for block in blocks])
-
-
-def _evaluate(events: DataFrame, rule_rows: list, as_of: dt.datetime) -> DataFrame:
-    """The outcomes of one block of rules, from one scan of the events."""
-    spark = events.sparkSession
-    fields = set(events.columns)
-    matches = F.array_compact(
-        F.array(*[F.when(_rule_condition(r, as_of, fields), F.lit(r["rule_id"])) for r in rule_rows])
-        if rule_rows
-        else F.array().cast("array<string>")
-    )
-    value_fields = sorted({r["value_field"] for r in rule_rows if r["value_field"]} & fields)
-    tagged = events.select(F.explode(matches).alias("rule_id"), *value_fields)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for f in value_fields:
-        num = F.col(f).try_cast("double")
-        aggs += [
-            F.sum(num).alias(f"sum__{f}"),
-            F.avg(num).alias(f"avg__{f}"),
-            F.min(num).alias(f"min__{f}"),
-            F.max(num).alias(f"max__{f}"),
-            F.count_distinct(F.col(f)).alias(f"cd__{f}"),
-        ]
-    per_rule = tagged.groupBy("rule_id").agg(*aggs)
-    spec = spark.createDataFrame(
-        [(r["rule_id"], r["metric"], r["value_field"], r["comparator"], float(r["threshold"])) for r in rule_rows],
-        "rule_id string, metric string, value_field string, comparator string, threshold double",
-    )
-    joined = F.broadcast(spec).join(per_rule, "rule_id", "left")
-
-    def metric_of(metric: str, prefix: str) -> Column:
-        options = [(F.col("value_field") == f, F.col(f"{prefix}__{f}")) for f in value_fields]
-        out = F.lit(None).cast("double")
-        for cond, val in reversed(options):
-            out = F.when(cond, val).otherwise(out)
-        return out
-
-    observed = (
-        F.when(F.col("metric") == "count", F.coalesce(F.col("n"), F.lit(0)).cast("double"))
-        .when(F.col("metric") == "sum", metric_of("sum", "sum"))
-        .when(F.col("metric") == "avg", metric_of("avg", "avg"))
-        .when(F.col("metric") == "min", metric_of("min", "min"))
-        .when(F.col("metric") == "max", metric_of("max", "max"))
-        .when(F.col("metric") == "count_distinct", F.coalesce(metric_of("count_distinct", "cd"), F.lit(0)).cast("double"))
+    active, now = rules.where("active"), F.lit(as_of)
+    recent = events.where((F.col("event_time") < now))
+    number = F.col("value").try_cast("double")
+    since = now - F.make_dt_interval(secs=F.col("lookback_s"))
+    per_rule = under_rules(recent, active).where(F.col("event_time") >= since).groupBy("rule_id").agg(
+        F.count(F.lit(1)).cast("double").alias("count"), F.sum(number).alias("sum"), F.avg(number).alias("avg"),
+        F.min(number).alias("min"), F.max(number).alias("max"), F.count_distinct("value").cast("double").alias("count_distinct"),
     )
-    with_obs = joined.select("rule_id", "comparator", "threshold", observed.alias("observed"))
+    observed = F.coalesce(*[F.when(F.col("metric") == m, F.col(m)) for m in ("count", "sum", "avg", "min", "max", "count_distinct")])
+    observed = F.when(F.col("metric").isin("count", "count_distinct"), F.coalesce(observed, F.lit(0.0))).otherwise(observed)
+    outcome = active.select("rule_id", "metric", "comparator", "threshold").join(per_rule, "rule_id", "left").withColumn("observed", observed)
     holds = F.lit(False)
-    for op, fn in reversed(list(COMPARATORS.items())):
-        holds = F.when(F.col("comparator") == op, fn(F.col("observed"), F.col("threshold"))).otherwise(holds)
+    for name, compare in COMPARATORS.items():
+        holds = F.when(F.col("comparator") == name, compare(F.col("observed"), F.col("threshold"))).otherwise(holds)
     state = F.when(F.col("observed").isNull(), "no_data").when(holds, "firing").otherwise("ok")
-    return with_obs.select("rule_id", F.lit(as_of).cast("timestamp").alias("as_of"), "observed", state.alias("state"))
+    return outcome.select("rule_id", now.cast("timestamp").alias("as_of"), "observed", state.alias("state"))

@@ -14,11 +14,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearth.operators.alerts import under_rules
 from hearth.session import stored
 
 MINUTE_US = 60_000_000
-#: Fields by which rules filter events.
-FILTERS = ("kind", "region", "currency")
 #: Exact sums, and thresholds times counts that are compared with them.
 SUM, THRESHOLD, COUNT = "decimal(38,10)", "decimal(27,10)", "decimal(10,0)"
 STATES = {">": "> 0", ">=": ">= 0", "<": "< 0", "<=": "<= 0", "==": "= 0", "!=": "!= 0"}
@@ -30,17 +29,9 @@ def _minute(time: dt.datetime) -> int:
 
 def _seen(events: DataFrame, rules: DataFrame, first: int, last: int) -> DataFrame:
     """(rule_id, value, start, stop): each event under each rule it counts for, with its first and last check's minute."""
-    none = F.struct(F.lit("").alias("filter_field"), F.lit("").alias("filter_value"))
-    own = [F.struct(F.lit(f).alias("filter_field"), F.col(f).alias("filter_value")) for f in FILTERS]
-    keyed = events.select("*", F.inline(F.array(none, *own)))
-    wanted = rules.select(
-        "rule_id", "topic", "value_field", "lookback_s", F.coalesce("filter_field", F.lit("")).alias("filter_field"),
-        F.when(F.col("filter_field").isNull(), "").otherwise(F.col("filter_value")).alias("filter_value"),
-    )
-    value = F.coalesce(*[F.when(F.col("value_field") == c, F.col(c).cast("string")) for c in events.columns if c not in ("tags", "event_time")])
     at = F.unix_micros("event_time")
     start, stop = F.floor(at / MINUTE_US) + 1, F.floor((at + F.col("lookback_s") * 1_000_000) / MINUTE_US)
-    found = keyed.join(wanted, ["topic", "filter_field", "filter_value"]).select("rule_id", value.alias("value"), start.alias("start"), stop.alias("stop"))
+    found = under_rules(events, rules).select("rule_id", "value", start.alias("start"), stop.alias("stop"))
     return found.where((F.col("start") <= F.col("stop")) & (F.col("stop") >= first) & (F.col("start") <= last))
 
 

@@ -148,13 +148,17 @@ def unique_rule(df: DataFrame, rule: Rule) -> DataFrame:
 
 
 def reference_rule(child: DataFrame, parent: DataFrame, rule: Rule) -> DataFrame:
-    """Child rows whose value is absent from the parent column (after the parent filter) fail."""
+    """Child rows whose value is absent from the parent column (after the parent filter) fail.
+
+    They are counted per value first, so a value that many rows share is joined once."""
     p = rule.params
     parent_rows = parent.where(F.expr(p["parent_filter"])) if p.get("parent_filter") else parent
     pcols = p.get("parent_columns") or list(rule.columns)
     keys = parent_rows.select(*[F.col(pc).alias(c) for pc, c in zip(pcols, rule.columns)]).distinct().withColumn("_found", F.lit(True))
-    rows = child.where(_present(rule)).select(*rule.columns).join(keys, list(rule.columns), "left")
-    one = rows.agg(F.count(F.lit(1)).alias("e"), F.count_if(F.col("_found").isNull()).alias("f"))
+    values = child.where(_present(rule)).groupBy(*rule.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    found = values.join(keys, list(rule.columns), "left")
+    missing = F.when(F.col("_found").isNull(), F.col("_rows"))
+    one = found.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("e"), F.coalesce(F.sum(missing), F.lit(0)).alias("f"))
     e, f = F.col("e"), F.col("f")
     return one.select(F.inline(F.array(_result(rule.rule_id, e, f, F.try_divide(f.cast("double"), e), f <= F.lit(rule.tolerance) * e))))
 

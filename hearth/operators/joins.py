@@ -22,29 +22,24 @@ def range_join(
 
     A null `end` is open.  A plain equi-join on the key would pair every point
     of a key with every interval of that key before filtering, which is
-    quadratic for a busy key.  Here each interval is listed once per time
-    bucket it overlaps (up to the last point's bucket) and the join is on
+    quadratic for a busy key.  Here each interval is listed once for each of its
+    key's time buckets that it overlaps and that has points, and the join is on
     (key, bucket), so a point meets only the intervals of its own bucket.
     `how` is the join type with the points on the left.
     """
-    # The points are read twice (their last time, then the join): store them once.
-    points = stored(points)
-    horizon = points.agg(F.max(time).alias("_hi")).first()["_hi"]
-    hi = F.lit(horizon).cast("timestamp")
-    last = F.least(F.coalesce(F.col(end), hi), hi)
-    live = (F.col(start) <= hi) & (F.col(end).isNull() | (F.col(end) > F.col(start)))
-    spans = intervals.where(live if horizon is not None else F.lit(False)).withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.date_trunc(bucket, F.col(start)), F.date_trunc(bucket, last), F.expr(f"INTERVAL 1 {bucket.upper()}"))),
-    )
-    keyed = points.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
+    # The points are read twice (their buckets, then the join): store them once.
+    keyed = stored(points.withColumn("_bucket", F.date_trunc(bucket, F.col(time))))
+    used = keyed.select(F.col(key).alias("_key"), F.col("_bucket").alias("_used")).distinct()
+    after = F.col("_used") + F.expr(f"INTERVAL 1 {bucket.upper()}")
+    overlaps = (F.col(start) < after) & (F.col(end).isNull() | (F.col(end) > F.col("_used")))
+    spans = intervals.join(used, (F.col(key) == F.col("_key")) & overlaps).drop("_key")
     cond = (
         (keyed[key] == spans[key])
-        & (keyed["_bucket"] == spans["_bucket"])
+        & (keyed["_bucket"] == spans["_used"])
         & (keyed[time] >= spans[start])
         & (spans[end].isNull() | (keyed[time] < spans[end]))
     )
-    return keyed.join(spans, cond, how).drop(keyed["_bucket"]).drop(spans["_bucket"])
+    return keyed.join(spans, cond, how).drop("_bucket", "_used")
 
 
 def asof_join(

@@ -15,8 +15,10 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
         plain = F.regexp_replace(F.regexp_replace(c.try_cast(PLAIN_DECIMAL).cast("string"), r"0+$", ""), r"\.$", ".0")
         scientific = (F.abs(c) >= 1e7) | ((F.abs(c) < 1e-3) & (c != 0))
         large = F.format_string("%.0f.0", c.cast("double"))
+        part = lambda n: F.regexp_extract(c.cast("string"), r"^(-?)(\d)\.(?:0|(\d+))E-(\d+)$", n)
+        small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), part(4).try_cast("int") - 1), part(2), part(3))
         finite = F.abs(c) < float("inf")  # not so for infinities and NaN
-        return F.when(finite & (F.abs(c) >= 1e19), large).when(finite & scientific, plain).otherwise(c.cast("string"))
+        return F.when(finite & (F.abs(c) >= 1e19), large).when((F.abs(c) < 1e-3) & (c != 0), small).when(finite & scientific, plain).otherwise(c.cast("string"))
     if isinstance(dtype, (T.DecimalType,)):
         return c.cast("string")
     return c.cast("string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,14 +30,9 @@ def ingest_incremental(source: DataFrame, target: str, cursor: str) -> int:
     current = try_read(spark, target)
     high = current.agg(F.max(cursor)).first()[0] if current is not None else None
     new_rows = source if high is None else source.where(F.col(cursor) > F.lit(high))
-    new_rows = new_rows.cache()
-    try:
-        n = new_rows.count()
-        if n or current is None:
-            new_rows.write.mode("append").parquet(target)
-    finally:
-        new_rows.unpersist()
-    return n
+    counted = Observation()
+    new_rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target)
+    return counted.get["n"]
 
 
 def ingest_upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str], version: str, tiebreak: Sequence[str] = ()) -> DataFrame:

@@ -55,3 +55,14 @@ def test_role_view_grants(spark):
     )
     got = sorted((r["role"], r["c_custkey"]) for r in role_view(customers, grants, "c_mktsegment", ["c_custkey"]).collect())
     assert got == [("a", 1), ("admin", 1), ("admin", 2), ("admin", 3)]
+
+
+def test_very_small_numbers_print_in_full(spark):
+    values = [1e-20, -2.5e-7, 1e-3, 0.00012345, 0.0, 3.0]
+    from pyspark.sql import functions as F
+
+    from hearth.operators.profile import as_text
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(as_text(F.col("v"), df.schema["v"].dataType)).collect()]
+    assert got == ["0.00000000000000000001", "-0.00000025", "0.001", "0.00012345", "0.0", "3.0"]

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hearth.functions.text import tokens
-from hearth.operators.alerts import RULES_PER_SCAN, alert_evaluate
+from hearth.operators.alerts import alert_evaluate
 from hearth.operators.expectations import RULES_PER_SCAN as SUITE_BLOCK
 from hearth.operators.expectations import Rule, expect_suite
 from hearth.operators.models import model_generate
@@ -84,7 +84,7 @@ def test_more_queries_than_a_block(spark):
 
 def test_more_alert_rules_than_a_block(spark):
     events = spark.createDataFrame([("t", AS_OF - dt.timedelta(seconds=5), 2.0)], "topic string, event_time timestamp, amount double")
-    n = RULES_PER_SCAN + 5
+    n = 505
     rules = [(f"r{i}", "t", "count", None, None, None, 60, ">", float(i % 2), True) for i in range(n)]
     schema = "rule_id string, topic string, metric string, value_field string, filter_field string, filter_value string, lookback_s long, comparator string, threshold double, active boolean"
     got = alert_evaluate(events, spark.createDataFrame(rules, schema), AS_OF).collect()

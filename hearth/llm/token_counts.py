@@ -28,11 +28,15 @@ def zipf_scores(pieces: list[str]) -> list[tuple[str, float]]:
 
 
 def sentencepiece_vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """The pieces of a SentencePiece model in their order, scored by rank (see `zipf_scores`)."""
+    """The pieces of a SentencePiece model in their order, scored by rank (see `zipf_scores`).
+
+    Control and unknown pieces are left out: text that spells them is ordinary text.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return zipf_scores([model.id_to_piece(i) for i in range(model.get_piece_size())])
+    scored = zipf_scores([model.id_to_piece(i) for i in range(model.get_piece_size())])
+    return [pair for i, pair in enumerate(scored) if not (model.is_control(i) or model.is_unknown(i))]
 
 
 class UnigramCounter:
@@ -42,20 +46,20 @@ class UnigramCounter:
     end at each character, and one pass keeps, per character, the best score up to there and its number of
     pieces.  Of equal scores the one whose last piece is longest wins.  A character that no one-character
     piece covers may also stand alone, `UNKNOWN_PENALTY` below the lowest score: it counts as its UTF-8
-    bytes if the vocabulary has a piece for each byte (<0x00> to <0xFF>); else a run of such characters
-    counts as one.
+    bytes if the vocabulary has a piece for each byte (<0x00> to <0xFF>), which then match no text; else a
+    run of such characters counts as one.
     """
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
+        pieces, of_bytes = {piece for piece, _ in vocabulary}, {f"<0x{b:02X}>" for b in range(256)}
+        self.by_bytes = of_bytes <= pieces
         self.found = ahocorasick.Automaton()
         for piece, score in vocabulary:
-            if piece:
+            if piece and not (self.by_bytes and piece in of_bytes):
                 self.found.add_word(piece, (len(piece), score))
         self.found.make_automaton()
-        pieces = {piece for piece, _ in vocabulary}
         self.single = {piece for piece in pieces if len(piece) == 1}
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        self.by_bytes = all(f"<0x{b:02X}>" in pieces for b in range(256))
         self.remembered = functools.lru_cache(REMEMBERED)(self.count_word)
 
     def count_word(self, word: str) -> int:

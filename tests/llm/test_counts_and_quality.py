@@ -8,7 +8,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from hearth.llm.repetition import measure
 from hearth.llm.token_counts import UnigramCounter, sentencepiece_vocabulary, zipf_scores
 
-SAMPLES = ["", " ", "a", " a  b ", "Hello, world", "tab\tand\nline", "▁▁x", "ünï 漢字 🙂🙂", "<0x0A> <s>", "x" * 200, "aaaa aaab"]
+SAMPLES = ["", " ", "a", " a  b ", "Hello, world", "tab\tand\nline", "▁▁x", "ünï 漢字 🙂🙂", "<s> </s>", "x" * 200, "aaaa aaab"]
 
 
 def library_count(vocabulary, text, by_bytes):
@@ -65,3 +65,11 @@ def test_measures_match_brute_force():
 )
 def test_verdict(text, kept):
     assert measure(text)[6] is kept
+
+
+def test_text_that_spells_special_pieces_is_ordinary():
+    letters = ["▁", *"<0x41>s/"]
+    counter = UnigramCounter(zipf_scores([f"<0x{b:02X}>" for b in range(256)] + letters))
+    assert counter.count("<0x41>") == 1 + len("<0x41>")
+    pieces = {piece for piece, _ in sentencepiece_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))}
+    assert not pieces & {"<s>", "</s>", "<unk>"} and "▁the" in pieces

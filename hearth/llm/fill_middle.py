@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.text import fresh
 from hearth.session import make_importable
 
 #: What stands before the prefix, the suffix and the middle in the output.

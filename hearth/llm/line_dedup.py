@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.components import components
+from hearth.llm.edit_distance import within_edits
 from hearth.llm.text import fresh
-from hearth.session import stored
+from hearth.session import make_importable, stored
 
 #: Lines are the same if so few characters inserted, deleted or replaced turn one into the other, or, for long
 #: lines, so few for each character of the longer one (a changed word costs about 3 to 10).
@@ -17,41 +23,104 @@ MIN_CHARS = 40
 #: Lines shorter still (list marks, brackets, one-word answers) recur in unrelated texts and are left alone.
 MIN_COPY_CHARS = 10
 #: Lengths that share one set of segment positions.
-LENGTH_STEP = 16
+LENGTH_STEP = 4
+#: Longer lines are also filed under runs of so many characters: for each of so many orders, the run that comes first.
+RUN, ORDERS = 12, 10
 #: Places of lines to read again are sent to all tasks only up to this number; a row takes under 50 bytes.
 BROADCAST_ROWS = 1_000_000
-#: Lines are also filed under runs of two words, or of three if the two have fewer characters.
-RUN_CHARS = 8
-#: Text with fewer than one space to so many characters has no words to go by; its runs are of as many characters.
-LONG_WORD = 16
+#: Characters whose keys are worked out at once: bounds the memory that long texts take.
+BLOCK_CHARS = 1 << 19
 #: Letters counted in each line: an edit changes two counts by one at most.
 LETTERS = "etaoinsrld"
 _BITS = 62
+_SEED = 42  # that of Spark's xxhash64
+_ODD = np.random.default_rng(7).integers(1 << 62, 1 << 63, ORDERS + 4).astype(np.uint64) | np.uint64(1)
+
+
+def _mixed(*parts: np.ndarray | int) -> np.ndarray:
+    """One hash of several numbers."""
+    total = np.uint64(0)
+    for part, odd in zip(parts, _ODD[ORDERS:]):
+        total = (total ^ np.asarray(part).astype(np.uint64)) * odd
+        total = total ^ (total >> np.uint64(31))
+    return total
 
 
-def segment_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """Hashes under which a line is filed so that lines within `edits` edits share at least one.
+def _segment_keys(eights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key) of the segments of lines, such that lines within `edits` edits share at least one.
 
     A line is cut into edits + 1 separate segments, of which as many edits leave one whole.  The first is
     counted from the line's start, the last from its end, and those between are also read a little to
     either side, as edits before them move them.  Segment lengths follow the line's length in steps; a line
-    just above a step is filed under the one below too.
+    just above a step is filed under the one below too.  A key is made of a segment's first and last eight
+    characters, its number and the step.
     """
-    length = F.length(line)
-
-    def keys(base: Column) -> Column:
-        size = F.floor(base * LENGTH_STEP / (edits + 1)).cast("int")
-        spots = [F.lit(1)] + [size * i + 1 + s for i in range(1, edits) for s in range(1 - edits, edits)] + [length - size + 1]
-        slots = [0] + [i for i in range(1, edits) for _ in range(1 - edits, edits)] + [edits]
-        return F.array(*[F.xxhash64(base, F.lit(slot), F.substring(line, at, size)) for slot, at in zip(slots, spots)])
-
-    step, below = F.floor(length / LENGTH_STEP), F.floor((length - edits) / LENGTH_STEP)
-    return F.array_distinct(F.when(step == below, keys(step)).otherwise(F.concat(keys(step), keys(below))))
-
-
-def _let(value: Column, body) -> Column:
-    """`body(value)`, with `value` computed once."""
-    return F.transform(F.array(value), body)[0]
+    step, below = sizes // LENGTH_STEP, np.maximum(sizes - edits, 0) // LENGTH_STEP
+    lines, keys = [], []
+    for lower in range(edits // LENGTH_STEP + 2):
+        own = np.flatnonzero(step - lower >= below)
+        base = step[own] - lower
+        size = np.maximum(base * LENGTH_STEP // (edits + 1), 1)
+        mask = ~np.uint64(0) >> (64 - 8 * np.minimum(size, 8)).astype(np.uint64)
+        moves = [(0, 0)] + [(i, s) for i in range(1, edits) for s in range(1 - edits, edits)] + [(edits, 0)]
+        for slot, move in moves:
+            at = starts[own] + (sizes[own] - size if slot == edits else np.maximum(size * slot + move, 0))
+            lines.append(own)
+            keys.append(_mixed(eights[at] & mask, eights[at + np.maximum(size - 8, 0)] & mask, base * (edits + 1) + slot))
+    return np.concatenate(lines), np.concatenate(keys)
+
+
+def _block_keys(pieces: list[str], edits: int, sure: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """For each piece of a line its first run in each order, and (piece, key) of the segments of those under `sure` characters."""
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    starts = np.cumsum(sizes) - sizes
+    codes = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), "<u4")
+    chars = np.concatenate([codes ^ codes >> 8, np.zeros(RUN + 8, np.uint32)]).astype(np.uint8)
+    eights = np.lib.stride_tricks.sliding_window_view(chars, 8).copy().view("<u8")[:, 0]
+    runs = _mixed(eights[: len(codes) + 1], eights[RUN - 8 : len(codes) + RUN - 7])
+    bounds = np.stack([starts, starts + np.maximum(sizes - RUN + 1, 0)], axis=1).ravel()
+    firsts = np.stack([np.minimum.reduceat(runs * odd, bounds)[::2] for odd in _ODD[:ORDERS]], axis=1)
+    short = np.flatnonzero(sizes < sure)
+    lines, keys = _segment_keys(eights, starts[short], sizes[short], edits)
+    return firsts, (short[lines], keys)
+
+
+def line_keys(lines: list[str], edits: int = MAX_EDITS) -> tuple[np.ndarray, np.ndarray]:
+    """(line number, key), by line, of all hashes under which lines are filed.
+
+    Lines in which `edits` edits could touch most runs are filed under segments, one of which such edits leave whole.
+    Those long enough to be allowed more edits, or too long for segments, are filed under the runs of characters that
+    come first in several orders: the more runs two lines share, the surer they meet.  Even an edit at every 20th
+    character leaves two lines a chance of over nine in ten.
+    """
+    sure = 5 * edits * RUN
+    pieces, owner = [], []
+    for k, line in enumerate(lines):
+        for at in range(0, max(len(line) - RUN + 1, 1), BLOCK_CHARS):
+            pieces.append(line[at : at + BLOCK_CHARS + RUN - 1] if len(line) > BLOCK_CHARS else line)
+            owner.append(k)
+    firsts, of, keys, at = [], [], [], 0
+    while at < len(pieces):
+        end, chars = at, 0
+        while end < len(pieces) and (end == at or chars + len(pieces[end]) <= BLOCK_CHARS):
+            chars, end = chars + len(pieces[end]), end + 1
+        least, (piece, key) = _block_keys(pieces[at:end], edits, sure)
+        firsts.append(least)
+        of.append(piece + at)
+        keys.append(key)
+        at = end
+    if not lines:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    owner = np.array(owner)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    least = np.minimum.reduceat(np.concatenate(firsts), np.flatnonzero(np.diff(owner, prepend=-1)), axis=0)
+    piece, key = np.concatenate(of), np.concatenate(keys)
+    whole = sizes[owner[piece]] < sure  # not the last piece of a longer line
+    many = np.flatnonzero((sizes * EDIT_SHARE >= edits + 1) | (sizes >= sure))
+    of = np.concatenate([owner[piece[whole]], np.repeat(many, ORDERS)])
+    key = np.concatenate([key[whole], least[many].ravel()])
+    order = np.argsort(of, kind="stable")
+    return of[order], key[order]
 
 
 def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
@@ -59,56 +128,45 @@ def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
     return F.greatest(F.lit(edits), F.floor(length * EDIT_SHARE).cast("int"))
 
 
-def line_keys(line: Column, edits: int = MAX_EDITS) -> Column:
-    """All hashes under which a line is filed.
+def _filed(docs: DataFrame, edits: int, min_chars: int, shortest: int) -> DataFrame:
+    """(doc, pos, hash, tail, size, keys) of all lines of `shortest` characters or more.
 
-    These are the smallest hashes of its runs of words, one more than so many edits can change: an edit touches two
-    words at most, and with them four runs.  Lines within `edits` edits so share one; lines with more edits spread
-    over them nearly always do.  Lines of few runs, and text without words, are filed under their segments too.
+    `hash` and `tail` together tell different lines apart; lines under `min_chars` characters get no keys.
     """
-    most = 4 * edits + 1
-
-    def word_runs(words: Column) -> Column:
-        def run(word: Column, at: Column) -> Column:
-            second = F.get(words, at + 1)
-            short = F.length(word) + F.length(second) < RUN_CHARS
-            return F.when(short, F.xxhash64(word, second, F.get(words, at + 2))).otherwise(F.xxhash64(word, second))
 
-        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1))), run)
-
-    def runs(words: Column) -> Column:
-        every = F.transform(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{LONG_WORD}}}))"), F.lit(1)), lambda run: F.xxhash64(run))
-        return F.when(F.size(words) * LONG_WORD < F.length(line), every).otherwise(word_runs(words))
-
-    def filed(words: Column) -> Column:
-        least = F.slice(F.array_distinct(F.sort_array(runs(words))), 1, most)
-        wordy = F.size(words) * LONG_WORD > F.length(line) + LONG_WORD * 2 * edits
-        return _let(least, lambda keys: F.when(wordy & (F.size(keys) == most), keys).otherwise(F.array_union(keys, segment_keys(line, edits))))
-
-    return _let(F.split(line, " "), filed)
-
-
-def _unlike(a: Column, b: Column) -> Column:
-    """Both strings from their first different character on."""
-    steps = lambda top: F.array(*[F.lit(1 << p) for p in range(top, -1, -1)])
-    scale = F.when(F.length(a) < 1 << 10, steps(9)).otherwise(steps(30))
-    same = F.aggregate(scale, F.lit(0), lambda n, s: F.when(F.substring(a, n + 1, s) == F.substring(b, n + 1, s), n + s).otherwise(n))
-    return _let(same, lambda n: F.struct(F.substring(a, n + 1, F.length(a)).alias("a"), F.substring(b, n + 1, F.length(b)).alias("b")))
-
-
-def within_edits(a: Column, b: Column, edits: int | Column = MAX_EDITS) -> Column:
-    """Whether two strings lie within `edits` edits.
-
-    Common beginnings and endings are cut off first, so near copies cost little.  Unlike strings are mostly told by
-    their first quarters, which lie within twice the edits if the whole strings lie within them.
-    """
-    limit = F.lit(edits) if isinstance(edits, int) else edits
-    tails = _let(_unlike(a, b), lambda t: _unlike(F.reverse(t["a"]), F.reverse(t["b"])))
-    within = lambda x, y, most: F.call_function("levenshtein", x, y, most) >= 0
-    quarter = F.floor(F.length(a) / 4).cast("int")
-    opening = within(F.substring(a, 1, quarter), F.substring(b, 1, quarter), limit * 2)
-    near = F.when(opening, _let(tails, lambda t: within(t["a"], t["b"], limit))).otherwise(F.lit(False))
-    return F.when(F.abs(F.length(a) - F.length(b)) > limit, F.lit(False)).otherwise(near)
+    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(docs: pa.Array, rows: list[int], places: list[int], lines: list[str]) -> pa.RecordBatch:
+            encoded = [line.encode("utf-8", "surrogatepass") for line in lines]
+            hashes = np.array([xxhash.xxh64_intdigest(e, _SEED) for e in encoded], np.uint64).view(np.int64)
+            tails = np.array([xxhash.xxh3_64_intdigest(e) for e in encoded], np.uint64).view(np.int64)
+            sizes = np.fromiter(map(len, lines), np.int32, len(lines))
+            long = np.flatnonzero(sizes >= min_chars)
+            of, keys = line_keys([lines[k] for k in long], edits)
+            counts = np.zeros(len(lines), np.int64)
+            counts[long] = np.bincount(of, minlength=len(long))
+            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+            keys = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))
+            columns = [docs.take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(hashes), pa.array(tails), pa.array(sizes), keys]
+            return pa.RecordBatch.from_arrays(columns, ["doc", "pos", "hash", "tail", "size", "keys"])
+
+        for batch in batches:
+            rows, places, lines, chars = [], [], [], 0
+            for row, text in enumerate(batch.column(1)):
+                for place, line in enumerate((text.as_py() or "").split("\n")):
+                    if len(line) < shortest:
+                        continue
+                    rows.append(row)
+                    places.append(place)
+                    lines.append(line)
+                    chars += len(line)
+                    if chars >= BLOCK_CHARS:
+                        yield block(batch.column(0), rows, places, lines)
+                        rows, places, lines, chars = [], [], [], 0
+            if lines:
+                yield block(batch.column(0), rows, places, lines)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(filed, f"doc {kind}, pos int, hash long, tail long, size int, keys array<long>")
 
 
 def _places(docs: DataFrame) -> DataFrame:
@@ -176,12 +234,11 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     result.
     """
     shortest = min(min_chars, copy_chars)
-    keys = F.when(F.length("line") >= min_chars, line_keys(F.col("line"), edits))  # none: never compared, only grouped by id
-    lines = _places(docs).where(F.length("line") >= shortest)
-    filed = lines.select(F.unhex(F.md5("line")).alias("id"), "doc", "pos", F.xxhash64("line").alias("hash"), F.length("line").alias("size"), keys.alias("keys"))
+    make_importable(docs.sparkSession)
+    filed = _filed(docs, edits, min_chars, shortest)
     place = F.min(F.struct("doc", "pos", "hash")).alias("at")
-    distinct = filed.groupBy("id").agg(place, F.first("size").alias("size"), F.first("keys").alias("keys"))
-    distinct = stored(distinct.drop("id").withColumn("n", F.monotonically_increasing_id()))
+    distinct = filed.groupBy("hash", "tail").agg(place, F.first("size").alias("size"), F.first("keys").alias("keys"))
+    distinct = stored(distinct.drop("hash", "tail").withColumn("n", F.monotonically_increasing_id()))
     groups = components(_similar(docs, distinct, edits, min_chars))
     places = groups.join(distinct.select("n", "at"), F.col("node") == F.col("n"))
     first = places.groupBy("component").agg(F.min("at").alias("first"))

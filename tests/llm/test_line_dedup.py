@@ -3,7 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from hearth.llm.line_dedup import dedup_lines, keep_new_lines, within_edits
+from hearth.llm.edit_distance import within_edits
+from hearth.llm.line_dedup import dedup_lines, keep_new_lines
 
 
 def distance(a, b):
@@ -28,7 +29,8 @@ def test_within_edits_matches_brute_force(spark):
     for _ in range(400):
         a = "".join(draw.choice("abé") for _ in range(draw.randint(0, 40)))
         pairs.append((a, edited(draw, a, draw.randint(0, 5))))
-    for k in (1, 2, 3):
+    pairs += [(a * 30, b * 30) for a, b in pairs[:40]]
+    for k in (1, 2, 3, 31, 40):
         got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", within_edits(F.col("a"), F.col("b"), k).alias("near"))
         for r in got.collect():
             assert r["near"] == (distance(r["a"], r["b"]) <= k), (r, k)

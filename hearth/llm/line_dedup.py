@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearth.llm.components import components
 from hearth.llm.edit_distance import within_edits
 from hearth.llm.text import fresh
-from hearth.session import make_importable, stored
+from hearth.session import make_importable, stored, work_dir
 
 #: Lines are the same if so few characters inserted, deleted or replaced turn one into the other, or, for long
 #: lines, so few for each character of the longer one (a changed word costs about 3 to 10).
@@ -25,7 +25,7 @@ MIN_COPY_CHARS = 10
 #: Lengths that share one set of segment positions.
 LENGTH_STEP = 4
 #: Longer lines are also filed under runs of so many characters: for each of so many orders, the run that comes first.
-RUN, ORDERS = 12, 10
+RUN, ORDERS = 10, 8
 #: Places of lines to read again are sent to all tasks only up to this number; a row takes under 50 bytes.
 BROADCAST_ROWS = 1_000_000
 #: Characters whose keys are worked out at once: bounds the memory that long texts take.
@@ -93,7 +93,7 @@ def line_keys(lines: list[str], edits: int = MAX_EDITS) -> tuple[np.ndarray, np.
     come first in several orders: the more runs two lines share, the surer they meet.  Even an edit at every 20th
     character leaves two lines a chance of over nine in ten.
     """
-    sure = 5 * edits * RUN
+    sure = 6 * edits * RUN
     pieces, owner = [], []
     for k, line in enumerate(lines):
         for at in range(0, max(len(line) - RUN + 1, 1), BLOCK_CHARS):
@@ -169,6 +169,13 @@ def _filed(docs: DataFrame, edits: int, min_chars: int, shortest: int) -> DataFr
     return docs.select("doc_id", "text").mapInArrow(filed, f"doc {kind}, pos int, hash long, tail long, size int, keys array<long>")
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """`df` as a table in the shared working folder: compressed, and read by column."""
+    path = work_dir(df.sparkSession, "lines")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _places(docs: DataFrame) -> DataFrame:
     """(doc, pos, line) of all lines."""
     return docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
@@ -182,7 +189,7 @@ def _texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
     here = (F.col("pos") == F.col("of_pos")) & (F.xxhash64("line") == F.col("of_hash")) & F.col("doc").eqNullSafe(F.col("of_doc"))
     found = _places(docs).where(F.length("line") >= min_chars).join(places, here)
     counts = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
-    return stored(found.select("n", "line", F.length("line").alias("size"), *counts))
+    return _written(found.select("n", "line", F.length("line").alias("size"), *counts))
 
 
 def _may_be_near(a: str, b: str, edits: int) -> Column:
@@ -204,23 +211,27 @@ def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -
     """Links (a, b) that connect the different lines within the edits allowed for the longer one.
 
     Only lines that share a key with one of about their length are read again.  Under each key, all are compared
-    with the first line; what that connects needs no more links, so only lines of different groups are compared then.
-    Keys are joined with numbers and counts alone; texts follow for the pairs that these leave.
+    with the first line, or the next shorter one if the first is of another length; what that connects needs no more
+    links, so only lines of different groups are compared then.  Keys are joined with numbers and counts alone; texts
+    follow for the pairs that these leave.
     """
     filed = distinct.select("n", "size", F.explode("keys").alias("key"))
     by_size, same = Window.partitionBy("key").orderBy("size"), Window.partitionBy("key")
-    below, above = F.lag("size").over(by_size), F.lead("size").over(by_size)
-    placed = filed.withColumn("below", F.col("size") - below).withColumn("above", above - F.col("size"))
-    reached = (F.col("below") <= allowed_edits(F.col("size"), edits)) | (F.col("above") <= allowed_edits(F.col("size") + F.col("above"), edits))
-    met = stored(placed.where(reached).select("n", "key", F.min("n").over(same).alias("first")))
+    line = F.struct("n", "size")
+    placed = filed.withColumn("before", F.lag(line).over(by_size)).withColumn("above", F.lead("size").over(by_size))
+    alike = lambda a, b: F.abs(a - b) <= allowed_edits(F.greatest(a, b), edits)
+    near_before, near_above = (F.coalesce(alike(F.col("size"), F.col(c)), F.lit(False)) for c in ("before.size", "above"))
+    reached = placed.where(near_before | near_above).withColumn("first", F.min(line).over(same))
+    partner = F.when(alike(F.col("size"), F.col("first.size")), F.col("first.n")).when(near_before, F.col("before.n"))
+    met = stored(reached.select("n", "key", partner.alias("partner")))
     texts = _texts(docs, distinct.join(met.select("n").distinct(), "n", "left_semi").select("n", "at.*"), min_chars)
-    to_first = stored(_near(met.where("n != first").select(F.col("n").alias("a"), F.col("first").alias("b")).distinct(), texts, edits))
-    groups = components(to_first).withColumnRenamed("node", "n")
+    to_partner = stored(_near(met.where("n != partner").select(F.greatest("n", "partner").alias("a"), F.least("n", "partner").alias("b")).distinct(), texts, edits))
+    groups = components(to_partner).withColumnRenamed("node", "n")
     others = met.select("n", "key").join(texts.drop("line"), "n").join(groups, "n", "left").withColumn("group", F.coalesce("component", "n"))
     a, b = others.alias("a"), others.alias("b")
     apart = F.col("a.group") != F.col("b.group")
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.n") < F.col("b.n")) & apart & _may_be_near("a", "b", edits))
-    return to_first.unionByName(_near(rest.select(F.col("a.n").alias("a"), F.col("b.n").alias("b")).distinct(), texts, edits))
+    return to_partner.unionByName(_near(rest.select(F.col("a.n").alias("a"), F.col("b.n").alias("b")).distinct(), texts, edits))
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_chars: int = MIN_COPY_CHARS) -> DataFrame:
@@ -238,7 +249,7 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     filed = _filed(docs, edits, min_chars, shortest)
     place = F.min(F.struct("doc", "pos", "hash")).alias("at")
     distinct = filed.groupBy("hash", "tail").agg(place, F.first("size").alias("size"), F.first("keys").alias("keys"))
-    distinct = stored(distinct.drop("hash", "tail").withColumn("n", F.monotonically_increasing_id()))
+    distinct = _written(distinct.drop("hash", "tail").withColumn("n", F.monotonically_increasing_id()))
     groups = components(_similar(docs, distinct, edits, min_chars))
     places = groups.join(distinct.select("n", "at"), F.col("node") == F.col("n"))
     first = places.groupBy("component").agg(F.min("at").alias("first"))

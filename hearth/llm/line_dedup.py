@@ -25,13 +25,14 @@ MIN_COPY_CHARS = 10
 #: Lengths that share one set of segment positions.
 LENGTH_STEP = 4
 #: Longer lines are also filed under runs of so many characters: for each of so many orders, the run that comes first.
-RUN, ORDERS = 10, 8
+RUN, ORDERS = 12, 10
 #: Places of lines to read again are sent to all tasks only up to this number; a row takes under 50 bytes.
 BROADCAST_ROWS = 1_000_000
 #: Characters whose keys are worked out at once: bounds the memory that long texts take.
 BLOCK_CHARS = 1 << 19
 #: Letters counted in each line: an edit changes two counts by one at most.
 LETTERS = "etaoinsrld"
+COUNTS = [f"n_{c}" for c in LETTERS]
 _BITS = 62
 _SEED = 42  # that of Spark's xxhash64
 _ODD = np.random.default_rng(7).integers(1 << 62, 1 << 63, ORDERS + 4).astype(np.uint64) | np.uint64(1)
@@ -93,7 +94,7 @@ def line_keys(lines: list[str], edits: int = MAX_EDITS) -> tuple[np.ndarray, np.
     come first in several orders: the more runs two lines share, the surer they meet.  Even an edit at every 20th
     character leaves two lines a chance of over nine in ten.
     """
-    sure = 6 * edits * RUN
+    sure = 5 * edits * RUN
     pieces, owner = [], []
     for k, line in enumerate(lines):
         for at in range(0, max(len(line) - RUN + 1, 1), BLOCK_CHARS):
@@ -123,13 +124,18 @@ def line_keys(lines: list[str], edits: int = MAX_EDITS) -> tuple[np.ndarray, np.
     return of[order], key[order]
 
 
+def letter_counts(encoded: list[bytes]) -> list[np.ndarray]:
+    """How often each of LETTERS occurs in each line, up to 32,767 times."""
+    return [np.array([min(line.count(letter.encode()), 32767) for line in encoded], np.int16) for letter in LETTERS]
+
+
 def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
     """Edits by which a line of `length` characters may differ from one no longer."""
     return F.greatest(F.lit(edits), F.floor(length * EDIT_SHARE).cast("int"))
 
 
 def _filed(docs: DataFrame, edits: int, min_chars: int, shortest: int) -> DataFrame:
-    """(doc, pos, hash, tail, size, keys) of all lines of `shortest` characters or more.
+    """(doc, pos, hash, tail, size, keys, letter counts) of all lines of `shortest` characters or more.
 
     `hash` and `tail` together tell different lines apart; lines under `min_chars` characters get no keys.
     """
@@ -147,7 +153,8 @@ def _filed(docs: DataFrame, edits: int, min_chars: int, shortest: int) -> DataFr
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
             keys = pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64)))
             columns = [docs.take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(hashes), pa.array(tails), pa.array(sizes), keys]
-            return pa.RecordBatch.from_arrays(columns, ["doc", "pos", "hash", "tail", "size", "keys"])
+            columns += map(pa.array, letter_counts(encoded))
+            return pa.RecordBatch.from_arrays(columns, ["doc", "pos", "hash", "tail", "size", "keys", *COUNTS])
 
         for batch in batches:
             rows, places, lines, chars = [], [], [], 0
@@ -166,7 +173,7 @@ def _filed(docs: DataFrame, edits: int, min_chars: int, shortest: int) -> DataFr
                 yield block(batch.column(0), rows, places, lines)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(filed, f"doc {kind}, pos int, hash long, tail long, size int, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(filed, f"doc {kind}, pos int, hash long, tail long, size int, keys array<long>, " + ", ".join(f"{c} smallint" for c in COUNTS))
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -182,14 +189,13 @@ def _places(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
-    """(n, line, size and letter counts) of the lines at the places `wanted` (n, doc, pos), stored."""
+    """(n, line) of the lines at the places `wanted` (n, doc, pos, hash), stored."""
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     places = wanted.toDF("n", "of_doc", "of_pos", "of_hash")
     here = (F.col("pos") == F.col("of_pos")) & (F.xxhash64("line") == F.col("of_hash")) & F.col("doc").eqNullSafe(F.col("of_doc"))
     found = _places(docs).where(F.length("line") >= min_chars).join(places, here)
-    counts = [(F.length("line") - F.length(F.replace("line", F.lit(c), F.lit("")))).alias(f"n_{c}") for c in LETTERS]
-    return _written(found.select("n", "line", F.length("line").alias("size"), *counts))
+    return _written(found.select("n", "line"))
 
 
 def _may_be_near(a: str, b: str, edits: int) -> Column:
@@ -199,12 +205,13 @@ def _may_be_near(a: str, b: str, edits: int) -> Column:
     return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= limit) & (apart <= limit * 2)
 
 
-def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Those of the pairs (a, b) whose lines lie within the edits allowed for the longer one."""
-    x, y = texts.alias("x"), texts.alias("y")
-    both = pairs.join(x, F.col("a") == F.col("x.n")).join(y, (F.col("b") == F.col("y.n")) & _may_be_near("x", "y", edits))
-    limit = allowed_edits(F.greatest(F.col("x.size"), F.col("y.size")), edits)
-    return both.where(within_edits(F.col("x.line"), F.col("y.line"), limit)).select("a", "b")
+def _near(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Those of the pairs (a, b), which sizes and letter counts allow, whose lines lie within the edits allowed, stored."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("n")).distinct()
+    texts = _texts(docs, distinct.join(wanted, "n", "left_semi").select("n", "at.*"), min_chars)
+    x, y = (texts.toDF(side, f"{side}_line") for side in ("a", "b"))
+    limit = allowed_edits(F.greatest(F.length("a_line"), F.length("b_line")), edits)
+    return stored(pairs.join(x, "a").join(y, "b").where(within_edits(F.col("a_line"), F.col("b_line"), limit)).select("a", "b"))
 
 
 def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -> DataFrame:
@@ -224,14 +231,17 @@ def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -
     reached = placed.where(near_before | near_above).withColumn("first", F.min(line).over(same))
     partner = F.when(alike(F.col("size"), F.col("first.size")), F.col("first.n")).when(near_before, F.col("before.n"))
     met = stored(reached.select("n", "key", partner.alias("partner")))
-    texts = _texts(docs, distinct.join(met.select("n").distinct(), "n", "left_semi").select("n", "at.*"), min_chars)
-    to_partner = stored(_near(met.where("n != partner").select(F.greatest("n", "partner").alias("a"), F.least("n", "partner").alias("b")).distinct(), texts, edits))
+    counts = distinct.select("n", "size", *COUNTS)
+    partners = met.where("n != partner").select(F.greatest("n", "partner").alias("a"), F.least("n", "partner").alias("b")).distinct()
+    paired = partners.join(counts.alias("x"), F.col("a") == F.col("x.n")).join(counts.alias("y"), (F.col("b") == F.col("y.n")) & _may_be_near("x", "y", edits))
+    to_partner = _near(docs, distinct, stored(paired.select("a", "b")), edits, min_chars)
     groups = components(to_partner).withColumnRenamed("node", "n")
-    others = met.select("n", "key").join(texts.drop("line"), "n").join(groups, "n", "left").withColumn("group", F.coalesce("component", "n"))
+    others = met.select("n", "key").join(counts, "n").join(groups, "n", "left").withColumn("group", F.coalesce("component", "n"))
     a, b = others.alias("a"), others.alias("b")
     apart = F.col("a.group") != F.col("b.group")
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.n") < F.col("b.n")) & apart & _may_be_near("a", "b", edits))
-    return to_partner.unionByName(_near(rest.select(F.col("a.n").alias("a"), F.col("b.n").alias("b")).distinct(), texts, edits))
+    rest = stored(rest.select(F.col("a.n").alias("a"), F.col("b.n").alias("b")).distinct())
+    return to_partner.unionByName(_near(docs, distinct, rest, edits, min_chars))
 
 
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, copy_chars: int = MIN_COPY_CHARS) -> DataFrame:
@@ -248,7 +258,7 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     make_importable(docs.sparkSession)
     filed = _filed(docs, edits, min_chars, shortest)
     place = F.min(F.struct("doc", "pos", "hash")).alias("at")
-    distinct = filed.groupBy("hash", "tail").agg(place, F.first("size").alias("size"), F.first("keys").alias("keys"))
+    distinct = filed.groupBy("hash", "tail").agg(place, F.first("size").alias("size"), F.first("keys").alias("keys"), *[F.first(c).alias(c) for c in COUNTS])
     distinct = _written(distinct.drop("hash", "tail").withColumn("n", F.monotonically_increasing_id()))
     groups = components(_similar(docs, distinct, edits, min_chars))
     places = groups.join(distinct.select("n", "at"), F.col("node") == F.col("n"))

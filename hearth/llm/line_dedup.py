@@ -230,7 +230,7 @@ def _similar(docs: DataFrame, distinct: DataFrame, edits: int, min_chars: int) -
     near_before, near_above = (F.coalesce(alike(F.col("size"), F.col(c)), F.lit(False)) for c in ("before.size", "above"))
     reached = placed.where(near_before | near_above).withColumn("first", F.min(line).over(same))
     partner = F.when(alike(F.col("size"), F.col("first.size")), F.col("first.n")).when(near_before, F.col("before.n"))
-    met = stored(reached.select("n", "key", partner.alias("partner")))
+    met = _written(reached.select("n", "key", partner.alias("partner")))
     counts = distinct.select("n", "size", *COUNTS)
     partners = met.where("n != partner").select(F.greatest("n", "partner").alias("a"), F.least("n", "partner").alias("b")).distinct()
     paired = partners.join(counts.alias("x"), F.col("a") == F.col("x.n")).join(counts.alias("y"), (F.col("b") == F.col("y.n")) & _may_be_near("x", "y", edits))

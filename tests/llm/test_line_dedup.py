@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from hearth.llm import line_dedup
 from hearth.llm.edit_distance import within_edits
 from hearth.llm.line_dedup import dedup_lines, keep_new_lines
 
@@ -103,3 +104,20 @@ def test_rows_sharing_an_id_lose_no_new_line(spark):
     got = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted(r["text"] for r in got if r["doc_id"]) == sorted(text for doc, text in docs if doc)
     assert sum(r["n_removed"] for r in got) <= 1
+
+
+def test_passages_at_other_places_make_no_pairs_to_compare(spark, monkeypatch):
+    draw = random.Random(8)
+    text = lambda size: "".join(draw.choice("abcdefghijklmnop ") for _ in range(size))
+    passage = text(120)
+    docs = [(n, text(20 + 40 * n) + passage + text(20 + 40 * (9 - n))) for n in range(10)]
+    compared, near = [], line_dedup._near
+
+    def counted(docs, distinct, pairs, *rest):
+        compared.append(pairs.count())
+        return near(docs, distinct, pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_near", counted)
+    got = dedup_lines(spark.createDataFrame(docs + [(10, "x" + docs[3][1])], "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["n_removed"]} == {10}
+    assert sum(compared) == 1

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hearth.operators.windows import group_ranks
 from hearth.plans.access import role_view
 from hearth.sources.results import cache_key
 from hearth.sources.topic import decode_records
-from hearth.sources.uploads import csv_records
+from hearth.sources.uploads import _csv_records, csv_records
 
 AS_OF = dt.datetime(2026, 3, 2, tzinfo=dt.UTC)
 
@@ -101,3 +102,11 @@ def test_many_roles_with_all_rows(spark):
     rows = spark.createDataFrame([("x", 1)], "c string, n int")
     assert role_view(rows, grants, "c", ["n"]).count() == 10_001
     assert role_view(rows, grants.limit(0), "c", ["n"]).count() == 0
+
+
+def test_csv_records_leave_a_task_in_blocks_of_bounded_size():
+    text = "a,b\n" + "".join(f"{n},{'x' * 100}\n" for n in range(20_000))
+    files = pa.RecordBatch.from_pydict({"path": [f"f{n}" for n in range(8)], "text": [text] * 8})
+    blocks = list(_csv_records(iter([files])))
+    assert sum(len(block) for block in blocks) == 8 * 20_001
+    assert max(block.nbytes for block in blocks) < len(text) * 4

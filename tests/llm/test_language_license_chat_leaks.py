@@ -5,6 +5,7 @@ from importlib.resources import files
 import numpy as np
 from pyspark.sql import functions as F
 
+from hearth.llm import decontamination
 from hearth.llm.chat import chat_digests, format_chats
 from hearth.llm.decontamination import Item, common_subsequence, contaminated, plain_words, word_places
 from hearth.llm.language_id import identify_languages
@@ -108,3 +109,18 @@ def test_copied_and_reworded_items_are_found(spark):
 
 def test_items_know_their_answer():
     assert Item(1, "What is it? It is a cat.").answer == plain_words("it is a cat")
+
+
+def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
+    fitted, fit = [], decontamination.latent_space
+
+    def counted(docs, weights):
+        fitted.append(docs.count())
+        return fit(docs, weights)
+
+    monkeypatch.setattr(decontamination, "latent_space", counted)
+    item = "which river runs through the old town and under the seven stone bridges. the amber river"
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, f"so {item} it is").otherwise(F.concat(F.lit("old stone "), "id")).alias("text"))
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(7, 1)]
+    assert fitted == [20_000]

@@ -1,6 +1,7 @@
 """Single unusual values among good ones, and inputs larger than one block."""
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,7 @@ from hearth.operators.snapshots import read_snapshots, report_snapshot
 from hearth.operators.vectors import QUERY_BLOCK, query_top_k
 from hearth.operators.windows import group_ranks
 from hearth.plans.access import role_view
+from hearth.sources import uploads
 from hearth.sources.results import cache_key
 from hearth.sources.topic import decode_records
 from hearth.sources.uploads import _csv_records, csv_records
@@ -110,3 +112,14 @@ def test_csv_records_leave_a_task_in_blocks_of_bounded_size():
     blocks = list(_csv_records(iter([files])))
     assert sum(len(block) for block in blocks) == 8 * 20_001
     assert max(block.nbytes for block in blocks) < len(text) * 4
+
+
+def test_csv_files_reach_a_task_one_at_a_time(spark, monkeypatch):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pa.array([[]], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array(["f"]), pa.array([len(batch)]), words, words], uploads.CSV_RECORD.fieldNames())
+
+    monkeypatch.setattr(uploads, "_csv_records", counted)
+    files = spark.range(40).coalesce(1).select(F.concat(F.lit("f"), "id").alias("path"), F.lit("a\n1\n").cast("binary").alias("content"))
+    assert [r["record_no"] for r in csv_records(files).collect()] == [1] * 40

@@ -121,3 +121,43 @@ def test_passages_at_other_places_make_no_pairs_to_compare(spark, monkeypatch):
     got = dedup_lines(spark.createDataFrame(docs + [(10, "x" + docs[3][1])], "doc_id long, text string")).collect()
     assert {r["doc_id"] for r in got if r["n_removed"]} == {10}
     assert sum(compared) == 1
+
+
+def counted_pairs(monkeypatch):
+    compared, near = [], line_dedup._near
+
+    def counted(docs, distinct, pairs, *rest):
+        compared.append(pairs.count())
+        return near(docs, distinct, pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_near", counted)
+    return compared
+
+
+def test_a_common_phrase_at_one_place_makes_no_pairs_to_compare(spark, monkeypatch):
+    draw = random.Random(9)
+    text = lambda size, letters: "".join(draw.choice(letters) for _ in range(size))
+    passage = text(120, "abcdefghijklmnop ")
+    docs = [(n, text(200, letters) + passage + text(200, letters)) for n, letters in enumerate(["abcd", "efgh", "aceg", "bdfh", "abef", "cdgh"])]
+    compared = counted_pairs(monkeypatch)
+    got = dedup_lines(spark.createDataFrame(docs + [(10, "x" + docs[3][1])], "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["n_removed"]} == {10}
+    assert sum(compared) == 1
+
+
+def test_versions_are_compared_with_the_most_copied_line(spark, monkeypatch):
+    draw = random.Random(10)
+    line = "".join(draw.choice("abcdefghijklmnop ") for _ in range(400))
+    versions = [line[: 20 * n] + "#" * 15 + line[20 * n + 15 :] for n in range(20)]  # 15 edits from the line, 30 from each other
+    docs = list(enumerate(versions + [line] * 5))
+    compared = counted_pairs(monkeypatch)
+    got = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if not r["n_removed"]} == {0}
+    assert compared[0] < 40 and compared[1] == 0
+
+
+def test_letter_counts_tell_lines_apart_over_blocks(monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 7)
+    lines = ["abc" * 9, "", "é\U0001f600h", "h" * 300]
+    want = [[sum(ord(c) % 8 == k for c in line) % 256 for k in range(8)] for line in lines]
+    assert line_dedup.letter_counts(lines).view("u1").reshape(-1, 8).tolist() == want

@@ -4,10 +4,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from hearth.llm.packing import pack, plan, read_tokenizer
+from hearth.llm.packing import pack, plan, read_tokenizer, slices
 from hearth.llm.sharding import balanced, best_fit, shard_documents
 
 
@@ -82,3 +83,8 @@ def test_shards_are_even_and_keep_groups_whole(spark):
     assert len(got) == len(rows) and all(len(h) == 1 for h in homes.values())
     assert len(sizes) == 7 and max(sizes.values()) - min(sizes.values()) <= 0.001 * max(sizes.values()) + 8
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_few_megabytes_of_text_are_encoded_at_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["a" * (3 << 20)] * 3})
+    assert [part.num_rows for part in slices(batch)] == [1, 1, 1]

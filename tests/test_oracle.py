@@ -123,7 +123,7 @@ def coarse(v):
 
 
 def rows_of(values):
-    return sorted((tuple(norm(x) for x in r) for r in values), key=lambda r: repr(coarse(r)))
+    return sorted((tuple(norm(x) for x in r) for r in values), key=lambda r: (repr(coarse(r)), repr(r)))
 
 
 def same(a, b):

@@ -124,3 +124,18 @@ def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
     found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(7, 1)]
     assert fitted == [20_000]
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        reads.add(1)
+        return text
+
+    item = "which river runs through the old town and under the seven stone bridges. the amber river"
+    docs = spark.createDataFrame([(k, item if k == 3 else f"old stone {k}") for k in range(50)], "doc_id long, text string")
+    found = contaminated(docs.withColumn("text", seen("text")), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(3, 1)]
+    assert reads.value == 50
